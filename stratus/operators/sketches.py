@@ -1,0 +1,59 @@
+"""Bounded-memory frequency summaries (mergeable Misra-Gries counters).
+
+Each task keeps at most k counters per group while it streams through its
+rows: after adding a batch it subtracts the (k+1)-th largest counter from all
+counters and drops the ones that reach zero.  Summaries of all tasks are then
+added up by a normal aggregation.  Every estimate is at most the true count
+and at least the true count minus N/(k+1), where N is the group's row count
+(Agarwal et al., "Mergeable Summaries", PODS 2012).  The shuffle carries at
+most k rows per group and task instead of every distinct item.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _prune(counts, group: str, k: int):
+    """Subtract each group's (k+1)-th largest counter and keep positive ones."""
+    frame = counts.rename("c").reset_index()
+    frame["r"] = frame.groupby(group)["c"].rank(method="first", ascending=False)
+    cut = frame[frame["r"] == k + 1].set_index(group)["c"]
+    frame["c"] = frame["c"] - frame[group].map(cut).fillna(0)
+    frame = frame[frame["c"] > 0]
+    return frame.set_index([group, "item"])["c"]
+
+
+def frequent_items(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    """Approximate per-group item counts: columns (group, item, count_lower).
+
+    ``group`` must be an integer column and ``item`` a string column.
+    """
+    schema = T.StructType([
+        T.StructField(group, T.LongType()),
+        T.StructField(item, T.StringType()),
+        T.StructField("_c", T.LongType()),
+    ])
+
+    def summarize(batches):
+        import pandas as pd
+
+        running = None
+        for b in batches:
+            if len(b) == 0:
+                continue
+            counts = b.groupby([group, item], dropna=False).size()
+            counts.index = counts.index.set_names([group, "item"])
+            running = counts if running is None else running.add(counts, fill_value=0)
+            running = _prune(running, group, k)
+        if running is not None and len(running):
+            out = running.reset_index()
+            out.columns = [group, item, "_c"]
+            out["_c"] = out["_c"].astype("int64")
+            yield out
+
+    partial = (df.select(F.col(group).cast("bigint").alias(group), F.col(item).cast("string").alias(item))
+                 .mapInPandas(summarize, schema))
+    return partial.groupBy(group, item).agg(F.sum("_c").alias("count_lower"))
