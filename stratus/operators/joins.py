@@ -66,18 +66,25 @@ def interval_join(left: DataFrame, right: DataFrame, by: list[tuple[str, str]],
                   left_ts: str, right_ts: str, width_seconds: int, how: str = "inner") -> DataFrame:
     """Pairs with equal keys and left_ts <= right_ts < left_ts + width.
 
-    Time is cut into width-sized buckets; a right row can only match left rows
-    of its own bucket or the previous one, so it is copied to both and the join
-    runs on (key, bucket).  Hot keys therefore spread over many buckets.
+    Time is cut into width-sized buckets.  A left interval covers at most two
+    buckets, so each left row is copied to both and the join runs on
+    (key, bucket): right rows are neither copied nor compared with rows of
+    other buckets, and a hot key spreads over many buckets.
     Column names of the two sides must not overlap.
     """
     width = int(width_seconds * MICROS)
-    l = left.withColumn("_lb", F.floor(F.unix_micros(F.col(left_ts)) / F.lit(width)))
-    rb = F.floor(F.unix_micros(F.col(right_ts)) / F.lit(width))
-    r = right.withColumn("_rb", F.explode(F.array(rb, rb - 1)))
+    lb = F.floor(F.unix_micros(F.col(left_ts)) / F.lit(width))
+    l = left.withColumn("_lb", F.explode(F.array(lb, lb + 1)))
+    r = right.withColumn("_rb", F.floor(F.unix_micros(F.col(right_ts)) / F.lit(width)))
     cond = F.col("_lb") == F.col("_rb")
     for lc, rc in by:
         cond = cond & (F.col(lc) == F.col(rc))
     cond = cond & (F.col(right_ts) >= F.col(left_ts)) & (
         F.unix_micros(F.col(right_ts)) < F.unix_micros(F.col(left_ts)) + width)
-    return l.join(r, cond, how).drop("_lb", "_rb")
+    if how == "inner":
+        return l.join(r, cond, "inner").drop("_lb", "_rb")
+    # An outer variant must not emit the copy of a left row whose bucket found nothing
+    # when the other copy matched; keep matched pairs, then add unmatched left rows.
+    pairs = l.join(r, cond, "inner").drop("_lb", "_rb")
+    lone = left.join(pairs.select(*left.columns).distinct(), left.columns, "left_anti")
+    return pairs.unionByName(lone, allowMissingColumns=True)

@@ -16,16 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prune(counts, group: str, k: int):
-    """Subtract each group's (k+1)-th largest counter and keep positive ones."""
-    frame = counts.rename("c").reset_index()
-    frame["r"] = frame.groupby(group)["c"].rank(method="first", ascending=False)
-    cut = frame[frame["r"] == k + 1].set_index(group)["c"]
-    frame["c"] = frame["c"] - frame[group].map(cut).fillna(0)
-    frame = frame[frame["c"] > 0]
-    return frame.set_index([group, "item"])["c"]
-
-
 def frequent_items(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     """Approximate per-group item counts: columns (group, item, count_lower).
 
@@ -38,7 +28,14 @@ def frequent_items(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     ])
 
     def summarize(batches):
-        import pandas as pd
+        # Self-contained so that it ships to Python workers by value.
+        def prune(counts):
+            frame = counts.rename("c").reset_index()
+            frame["r"] = frame.groupby(group)["c"].rank(method="first", ascending=False)
+            cut = frame[frame["r"] == k + 1].set_index(group)["c"]
+            frame["c"] = frame["c"] - frame[group].map(cut).fillna(0)
+            frame = frame[frame["c"] > 0]
+            return frame.set_index([group, "item"])["c"]
 
         running = None
         for b in batches:
@@ -47,7 +44,7 @@ def frequent_items(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
             counts = b.groupby([group, item], dropna=False).size()
             counts.index = counts.index.set_names([group, "item"])
             running = counts if running is None else running.add(counts, fill_value=0)
-            running = _prune(running, group, k)
+            running = prune(running)
         if running is not None and len(running):
             out = running.reset_index()
             out.columns = [group, item, "_c"]
