@@ -71,7 +71,9 @@ def merge_keyed(spark: SparkSession, table: str, incoming: DataFrame, keys: list
     table.
     """
     snaps = _snapshots(spark, table)
-    inc = incoming.withColumn("_deleted", deleted if deleted is not None else F.lit(False))
+    inc = incoming.withColumn("_deleted", F.coalesce(deleted, F.lit(False)) if deleted is not None
+                              else F.lit(False))
+    inc = inc.drop(*[c for c in inc.columns if c.startswith("_") and c != "_deleted"])
     if snaps:
         cur = spark.read.parquet(f"{table.rstrip('/')}/snapshot={snaps[-1]}")
         both = cur.unionByName(inc.select(*cur.columns))
