@@ -33,9 +33,10 @@ def test_sessionize_gap_boundaries(spark):
 
 def test_trailing_counts_ties_and_both_ends(spark):
     rows = [(1, "a", ts(0), 1), (2, "a", ts(60), 2), (3, "a", ts(60), 4), (4, "a", ts(121), 8), (5, "b", ts(1), 16)]
+    # Row 4 looks back to minute 61, so the two rows at minute 60 fall outside its hour.
     df = spark.createDataFrame(rows, "id INT, k STRING, ts TIMESTAMP, v INT")
     out = {r.id: (r.n, r.s) for r in trailing(df, ["k"], "ts", 3600, {"n": F.count(F.lit(1)), "s": F.sum("v")}).collect()}
-    assert out == {1: (1, 1), 2: (3, 7), 3: (3, 7), 4: (3, 14), 5: (1, 16)}
+    assert out == {1: (1, 1), 2: (3, 7), 3: (3, 7), 4: (1, 8), 5: (1, 16)}
 
 
 def test_exact_quantiles_match_linear_interpolation(spark):
