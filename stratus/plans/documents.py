@@ -46,3 +46,23 @@ SELECT doc_a, doc_b, common / (sa.n + sb.n - common) AS jaccard
 FROM c JOIN s sa ON sa.doc_id = doc_a JOIN s sb ON sb.doc_id = doc_b
 WHERE 5 * common >= 4 * (sa.n + sb.n - common)
 """
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most similar vectors of every valid vector, by exact cosine similarity."""
+    from stratus.operators.vectors import nearest_neighbours
+    emb = table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(emb, "vec_id", "embedding", 5)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH v AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
+           WHERE embedding IS NOT NULL AND len(embedding) > 0 AND list_count(embedding) = len(embedding)),
+n AS (SELECT vec_id, e, sqrt(list_sum(list_transform(e, lambda t: t * t))) AS nr FROM v),
+g AS (SELECT * FROM n WHERE nr > 0),
+p AS (SELECT a.vec_id, b.vec_id AS neighbor_id,
+        list_dot_product(a.e, b.e) / (a.nr * b.nr) AS similarity
+      FROM g a JOIN g b ON a.vec_id <> b.vec_id AND len(a.e) = len(b.e)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY vec_id ORDER BY similarity DESC, neighbor_id) AS INTEGER) AS rank FROM p)
+SELECT vec_id, rank, neighbor_id, similarity FROM r WHERE rank <= 5
+"""
