@@ -548,3 +548,61 @@ SELECT sequence_number, event_id, event_time, arrival_ts, (epoch_us(arrival_ts)
   (epoch_us(arrival_ts) - epoch_us(event_time)) / 1e6 > 300 AS late
 FROM p WHERE event_id IS NOT NULL AND t IS NOT NULL AND o IS NOT NULL AND event_time IS NOT NULL
 """
+
+
+ERROR_LIMIT = 20.0
+
+
+def _alarm_batch(root: str, tasks: DataFrame, metric: str, limit: float):
+    """foreachBatch body of the error alarm.
+
+    The batch's points (latest received per series and minute within the batch)
+    are logged under their batch id; then every (service, minute) that the batch
+    touches is recomputed from the points of all batches so far (pruned to the
+    touched days and minutes) and its alert state is logged.  Replaying batch k
+    reads only batches up to k, so a retry rewrites the same output.
+    """
+    def body(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pts = batch.where((F.col("metric") == metric) & F.col("value").isNotNull())
+        best = F.max(F.struct("received_ts", "value"))
+        pts = (pts.groupBy("resource_id", "ts").agg(best.alias("_b"))
+                  .select("resource_id", "ts", F.col("_b.received_ts").alias("received_ts"),
+                          F.col("_b.value").alias("value"), F.to_date("ts").alias("day")).persist())
+        pts.write.mode("overwrite").partitionBy("day").parquet(f"{root}/points/_batch={batch_id}")
+        touched = pts.select("ts", "day").distinct().persist()
+        days = [r[0] for r in touched.select("day").distinct().collect()]
+        if days:
+            log = (spark.read.option("basePath", f"{root}/points").parquet(f"{root}/points")
+                        .where((F.col("_batch") <= batch_id) & F.col("day").isin(days))
+                        .join(touched.select("ts"), "ts", "left_semi"))
+            cur = log.groupBy("resource_id", "ts").agg(F.max(F.struct("received_ts", "value")).alias("_b"))
+            per = (cur.join(tasks, "resource_id")
+                      .groupBy("service", F.col("ts").alias("minute"))
+                      .agg(F.sum("_b.value").alias("errors")))
+            per.withColumn("alive", F.col("errors") > limit).write.mode("overwrite").parquet(
+                f"{root}/alerts/_batch={batch_id}")
+        pts.unpersist()
+        touched.unpersist()
+    return body
+
+
+def stream_error_alarm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute alerts where a service's summed task error count exceeds 20, kept current
+    as corrected metric points arrive (a correction to 20 or below removes the alert)."""
+    tasks = table(spark, base_dir, "tasks").select(F.col("task_id").alias("resource_id"), "service")
+
+    def start(stream, root):
+        run_available(stream.writeStream.foreachBatch(_alarm_batch(root, tasks, "ErrorCount", ERROR_LIMIT)),
+                      f"{root}/checkpoint")
+    root = _replay(spark, base_dir, "metric_points", "received_ts", "stream_error_alarm", start)
+    latest = latest_per_key(read_log(spark, f"{root}/alerts"), ["service", "minute"])
+    return latest.where(F.col("alive")).select("service", "minute", "errors")
+
+
+STREAM_ERROR_ALARM_SQL = """
+WITH p AS (SELECT resource_id, ts, arg_max(value, (received_ts, value)) AS value FROM metric_points
+           WHERE metric = 'ErrorCount' AND value IS NOT NULL GROUP BY resource_id, ts)
+SELECT t.service, p.ts AS minute, sum(p.value) AS errors FROM p JOIN tasks t ON t.task_id = p.resource_id
+GROUP BY ALL HAVING sum(p.value) > 20
+"""
