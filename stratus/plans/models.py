@@ -83,3 +83,36 @@ def held_out_auc(spark: SparkSession, base_dir: str, scores: DataFrame) -> float
     ev = scores.join(labels, "client_ip").where(is_held_out(F.col("client_ip"))).select(
         F.col("p_bot").alias("rawPrediction"), F.col("is_bot").cast("double").alias("label"))
     return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(ev)
+
+
+ANOMALY_Z = 5.0
+MAD_SCALE = 1.4826
+
+
+def metric_anomaly_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score every current metric point against its service's normal level at that hour of day.
+
+    The model is, per (service, metric, hour of day), the exact median and median
+    absolute deviation of the current points of the service's tasks; it is written
+    as a table and read back for scoring.  score = (value - median) / (1.4826 * MAD),
+    a robust z-score (null when the MAD is 0); anomaly when |score| > 5.
+    Columns: resource_id, service, metric, ts, value, expected, spread, score, anomaly.
+    """
+    from stratus.operators.quantiles import median_absolute_deviation
+    from stratus.plans.metrics import current_points
+    from stratus.sources.sinks import job_folder
+
+    tasks = table(spark, base_dir, "tasks").select(F.col("task_id").alias("resource_id"), "service")
+    pts = (current_points(spark, base_dir).join(tasks, "resource_id")
+           .withColumn("hour_of_day", F.hour("ts")))
+    model = median_absolute_deviation(pts.select("service", "metric", "hour_of_day", "value"),
+                                      ["service", "metric", "hour_of_day"], "value")
+    path = f"{out_dir or job_folder(spark, 'metric_anomaly_model')}/model"
+    model.write.mode("overwrite").parquet(path)
+    model = spark.read.parquet(path)
+    spread = F.col("mad") * F.lit(MAD_SCALE)
+    scored = pts.join(model, ["service", "metric", "hour_of_day"], "left")
+    score = F.when(spread > 0, (F.col("value") - F.col("median")) / spread)
+    return scored.select("resource_id", "service", "metric", "ts", "value", F.col("median").alias("expected"),
+                         spread.alias("spread"), score.alias("score"),
+                         F.coalesce(F.abs(score) > ANOMALY_Z, F.lit(False)).alias("anomaly"))
