@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 
 def distinct_by(df: DataFrame, key: str, cols: list[str] | None = None) -> DataFrame:
-    """One row per key for inputs whose equal keys are exact copies.
+    """One row per key for inputs whose rows with equal keys are exact copies.
 
-    Projecting first lets Catalyst prune the scan to the needed columns.
+    Because copies are whole-row equal, a plain DISTINCT over the projected
+    columns keeps one row per key.  It plans as a hash aggregation with map-side
+    combining, and filters written after it are pushed below it into the scan
+    (a key-only dedup would block that); projecting first prunes the scan.
     """
     if cols is not None:
         df = df.select(key, *[c for c in cols if c != key])
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:

@@ -17,18 +17,23 @@ from pyspark.sql import types as T
 
 
 def frequent_items(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
-    """Approximate per-group item counts: columns (group, item, count_lower).
+    """Approximate per-group item counts: columns (group, item, count_lower, group_rows).
 
-    ``group`` must be an integer column and ``item`` a string column.
+    ``group`` must be an integer column and ``item`` a string column.  Each task
+    also reports how many rows of each group it saw, so the exact group size
+    (``group_rows``) comes from the same single pass over the input.
     """
     schema = T.StructType([
         T.StructField(group, T.LongType()),
         T.StructField(item, T.StringType()),
         T.StructField("_c", T.LongType()),
+        T.StructField("_total", T.BooleanType()),
     ])
 
     def summarize(batches):
         # Self-contained so that it ships to Python workers by value.
+        import pandas as pd
+
         def prune(counts):
             frame = counts.rename("c").reset_index()
             frame["r"] = frame.groupby(group)["c"].rank(method="first", ascending=False)
@@ -38,9 +43,12 @@ def frequent_items(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
             return frame.set_index([group, "item"])["c"]
 
         running = None
+        totals = None
         for b in batches:
             if len(b) == 0:
                 continue
+            sizes = b.groupby(group).size()
+            totals = sizes if totals is None else totals.add(sizes, fill_value=0)
             counts = b.groupby([group, item], dropna=False).size()
             counts.index = counts.index.set_names([group, "item"])
             running = counts if running is None else running.add(counts, fill_value=0)
@@ -49,8 +57,16 @@ def frequent_items(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
             out = running.reset_index()
             out.columns = [group, item, "_c"]
             out["_c"] = out["_c"].astype("int64")
-            yield out
+            out["_total"] = False
+            tot = totals.rename("_c").reset_index()
+            tot[item] = None
+            tot["_c"] = tot["_c"].astype("int64")
+            tot["_total"] = True
+            yield pd.concat([out, tot[[group, item, "_c", "_total"]]], ignore_index=True)
 
     partial = (df.select(F.col(group).cast("bigint").alias(group), F.col(item).cast("string").alias(item))
                  .mapInPandas(summarize, schema))
-    return partial.groupBy(group, item).agg(F.sum("_c").alias("count_lower"))
+    summed = partial.groupBy(group, item, "_total").agg(F.sum("_c").alias("_n"))
+    sizes = summed.where(F.col("_total")).select(group, F.col("_n").alias("group_rows"))
+    counts = summed.where(~F.col("_total")).select(group, item, F.col("_n").alias("count_lower"))
+    return counts.join(sizes, group)

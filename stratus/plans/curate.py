@@ -21,7 +21,7 @@ def is_malformed(df: DataFrame) -> F.Column:
 
 def curate_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(curated rows, malformed rows) of raw load balancer records, one per trace_id."""
-    d = raw.dropDuplicates(["trace_id"])
+    d = raw.distinct()  # rows with equal trace_id are exact copies
     bad = d.where(is_malformed(d))
     good = d.where(~is_malformed(d))
     latency = F.when(F.col("target_time") >= 0,
@@ -90,7 +90,7 @@ FROM {REQUESTS_SQL} WHERE url <> '-' AND method <> '-' GROUP BY ALL
 def access_log_pii_mask(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the request table with e-mail addresses in URLs masked; return masked URLs per request."""
     path = f"{out_dir or job_folder(spark, 'access_log_masked')}/access_log_masked"
-    raw = table(spark, base_dir, "access_log").dropDuplicates(["trace_id"])
+    raw = table(spark, base_dir, "access_log").distinct()  # equal trace_id rows are copies
     masked = raw.withColumn("n_masked", web.count_emails("url")).withColumn("url", web.mask_emails("url"))
     masked.write.mode("overwrite").parquet(path)
     back = spark.read.parquet(path)

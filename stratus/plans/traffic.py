@@ -158,8 +158,7 @@ def heavy_hitter_ips(spark: SparkSession, base_dir: str, share: float = 0.01) ->
     r = with_request_fields(requests(spark, base_dir, "ts", "client_ip"))
     r = r.withColumn("_d", F.datediff("day", F.lit("1970-01-01").cast("date")))
     est = frequent_items(r, "_d", "client_ip", k)
-    totals = r.groupBy("_d").agg(F.count(F.lit(1)).alias("_n"))
-    out = est.join(totals, "_d").where(F.col("count_lower") >= F.col("_n") * F.lit(share - 1.0 / (2 * k)))
+    out = est.where(F.col("count_lower") >= F.col("group_rows") * F.lit(share - 1.0 / (2 * k)))
     return out.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("_d").cast("int")).alias("day"),
                       "client_ip", F.col("count_lower").cast("bigint").alias("requests"))
 

@@ -308,7 +308,7 @@ def _dedup_batch(root: str, key: str, cols: list[str], time_col: str):
     k writes under batch=k with overwrite."""
     def body(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = (batch.select(key, *cols).dropDuplicates([key])
+        rows = (batch.select(key, *cols).distinct()
                      .withColumn("day", F.to_date(time_col)).persist())
         path = f"{root}/rows"
         days = [r[0] for r in rows.select("day").distinct().collect()]
