@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import web
 from stratus.operators.quantiles import exact_quantiles, median_absolute_deviation
+from stratus.operators.ranking import top_k_per_group
 from stratus.operators.windows import sessionize, trailing
 from stratus.plans.base import (DAY_SQL, PATH_SQL, REQUESTS_SQL, SERVICE_SQL, requests,
                                 with_request_fields)
@@ -171,9 +172,8 @@ def top_paths_per_service(spark: SparkSession, base_dir: str) -> DataFrame:
     r = with_request_fields(requests(spark, base_dir, "url", "target_group"))
     counts = (r.where(F.col("path").isNotNull() & F.col("service").isNotNull())
                .groupBy("service", "path").agg(F.count(F.lit(1)).alias("requests")))
-    w = Window.partitionBy("service").orderBy(F.desc("requests"), F.asc("path"))
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-                  .where(F.col("rank") <= 5).select("service", "rank", "path", "requests"))
+    top = top_k_per_group(counts, ["service"], [F.desc("requests"), F.asc("path")], 5, ["path"])
+    return top.select("service", "rank", "path", "requests")
 
 
 TOP_PATHS_PER_SERVICE_SQL = f"""

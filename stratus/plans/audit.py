@@ -118,17 +118,18 @@ FROM {EVENTS_SQL} WHERE event_name = 'Login' AND error_code IS NOT NULL GROUP BY
 
 
 def new_source_ips(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Source addresses active on the latest day that were never seen on an earlier day."""
+    """Source addresses active on the latest day that were never seen on an earlier day.
+
+    The latest day is a scalar subquery (computed once, no join); the new
+    addresses are a set difference of that day's addresses minus earlier ones.
+    """
     a = audit(spark, base_dir, "event_time", "source_ip").withColumn("day", F.to_date("event_time"))
-    per = a.groupBy("source_ip").agg(
-        F.min("day").alias("_first"), F.max("day").alias("_last_seen"),
-        F.count(F.lit(1)).alias("_n"))
-    last_day = a.agg(F.max("day").alias("_ld"))
-    # The latest day is one value; joining on it keeps everything distributed.
-    daily = a.groupBy("source_ip", "day").agg(F.count(F.lit(1)).alias("events"))
-    on_last = daily.join(last_day, daily.day == last_day._ld).select("source_ip", "events", "_ld")
-    return (on_last.join(per, "source_ip").where(F.col("_first") == F.col("_ld"))
-                   .select("source_ip", "events"))
+    last_day = a.agg(F.max("day")).scalar()
+    on_last = a.where(F.col("day") == last_day)
+    before = a.where(F.col("day") < last_day)
+    fresh = on_last.select("source_ip").subtract(before.select("source_ip"))
+    counts = on_last.groupBy("source_ip").agg(F.count(F.lit(1)).alias("events"))
+    return counts.join(fresh, "source_ip", "left_semi")
 
 
 NEW_SOURCE_IPS_SQL = f"""

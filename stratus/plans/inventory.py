@@ -87,17 +87,15 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
                                           for i, c in enumerate(cols)])).alias("p"))
     distinct = (pairs.where(F.col("p.v").isNotNull()).select("p.i", "p.v").distinct()
                      .groupBy("i").agg(F.count(F.lit(1)).alias("distinct_values")))
-    whole = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
+    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
     names = spark_names(df, cols)
     long = base.select("rows", F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"n_{i}").alias("nulls"))
                                                    for i in range(len(cols))])).alias("n"))
     long = long.select("rows", "n.i", "n.nulls")
-    # Both single-row aggregates are joined on a constant key.
-    out = (long.withColumn("_k", F.lit(1)).join(distinct, "i", "left").join(names, "i")
-               .join(whole.withColumn("_k", F.lit(1)), "_k"))
+    out = long.join(distinct, "i", "left").join(names, "i")
     return out.select(F.lit(name).alias("table_name"), "column_name", "rows", F.col("nulls").cast("bigint"),
                       F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-                      (F.col("rows") - F.col("_distinct_rows")).alias("duplicate_rows"))
+                      (F.col("rows") - distinct_rows).alias("duplicate_rows"))
 
 
 def spark_names(df: DataFrame, cols: list[str]) -> DataFrame:

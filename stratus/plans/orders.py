@@ -20,18 +20,26 @@ EVENT_COLUMNS = ["event_id", "event_type", "order_id", "user_id", "event_time",
                  "n_items", "first_arrival"]
 
 
-def dedupe_events(parsed: DataFrame) -> DataFrame:
-    """One row per event_id of valid parsed records, with the earliest arrival."""
+def dedupe_events(parsed: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One row per event_id of valid parsed records, with the earliest arrival.
+
+    ``fields`` limits the carried columns; the aggregate keeps whole structs, so
+    naming only what a report needs keeps wide fields (items) out of the shuffle.
+    """
+    fields = EVENT_FIELDS if fields is None else fields
     v = parsed.where(F.col("valid"))
-    first = F.min(F.struct("arrival_ts", "sequence_number", *EVENT_FIELDS))
+    first = F.min(F.struct("arrival_ts", "sequence_number", *fields))
     g = v.groupBy("event_id").agg(first.alias("_f"))
-    return g.select("event_id", *[F.col(f"_f.{c}").alias(c) for c in EVENT_FIELDS],
+    return g.select("event_id", *[F.col(f"_f.{c}").alias(c) for c in fields],
                     F.col("_f.arrival_ts").alias("first_arrival"))
 
 
-def order_events(spark: SparkSession, base_dir: str) -> DataFrame:
+SLIM_FIELDS = ["event_type", "order_id", "user_id", "event_time", "amount"]
+
+
+def order_events(spark: SparkSession, base_dir: str, fields: list[str] | None = SLIM_FIELDS) -> DataFrame:
     """Valid, deduplicated order events (batch view of the order stream)."""
-    return dedupe_events(parse_order_events(table(spark, base_dir, "order_stream")))
+    return dedupe_events(parse_order_events(table(spark, base_dir, "order_stream")), fields)
 
 
 _TS_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
@@ -60,7 +68,7 @@ FROM v GROUP BY event_id)
 
 def order_events_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The deduplicated order events as a table (batch counterpart of the stream ingest)."""
-    return order_events(spark, base_dir).select(*EVENT_COLUMNS)
+    return order_events(spark, base_dir, EVENT_FIELDS).select(*EVENT_COLUMNS)
 
 
 ORDER_EVENTS_BATCH_SQL = f"SELECT * FROM {ORDER_EVENTS_SQL}"
@@ -213,7 +221,8 @@ FROM e WHERE event_type = 'ORDER_CREATED'
 def product_sales_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily units, revenue and orders per product from created orders, named from the catalog."""
     from stratus.plans.catalog import current_catalog
-    e = order_events(spark, base_dir).where(F.col("event_type") == "ORDER_CREATED")
+    e = order_events(spark, base_dir, ["event_type", "order_id", "event_time", "items"]).where(
+        F.col("event_type") == "ORDER_CREATED")
     lines = e.select("order_id", "event_time", F.explode("items").alias("it")).where(F.col("it.qty") > 0)
     g = lines.groupBy(F.to_date("event_time").alias("day"), F.col("it.product_id").alias("product_id")).agg(
         F.sum("it.qty").cast("bigint").alias("units"),
