@@ -152,6 +152,16 @@ def cost_tags_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return li.select("line_item_id", m.alias("tag_map"), F.size(m).cast("int").alias("n_tags"))
 
 
+COST_TAGS_MAP_SQL = """
+WITH e AS (SELECT line_item_id, list_filter(coalesce(tags, []), lambda t: t.key IS NOT NULL AND t.value IS NOT NULL) AS c
+           FROM (SELECT DISTINCT * FROM usage_costs)),
+k AS (SELECT line_item_id, list_transform(c, lambda t: {'key': lower(trim(t.key)), 'value': t.value}) AS kv FROM e),
+f AS (SELECT line_item_id, list_filter(kv, lambda x, i: list_position(list_transform(kv, lambda y: y.key), x.key) = i) AS firsts
+      FROM k)
+SELECT line_item_id, map_from_entries(firsts) AS tag_map, CAST(len(firsts) AS INTEGER) AS n_tags FROM f
+"""
+
+
 def cost_report_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One normalised row per line item, written as Parquet partitioned by usage month."""
     from stratus.sources.sinks import job_folder, write_partitioned

@@ -95,3 +95,11 @@ def access_log_pii_mask(spark: SparkSession, base_dir: str, out_dir: str | None
     masked.write.mode("overwrite").parquet(path)
     back = spark.read.parquet(path)
     return back.select("trace_id", F.col("url").alias("masked_url"), "n_masked")
+
+
+_EMAIL = web.EMAIL_PATTERN
+ACCESS_LOG_PII_MASK_SQL = f"""
+SELECT trace_id, regexp_replace(url, '{_EMAIL}', '<email>', 'g') AS masked_url,
+  CAST(len(regexp_extract_all(url, '{_EMAIL}')) AS INTEGER) AS n_masked
+FROM {REQUESTS_SQL}
+"""
