@@ -31,13 +31,14 @@ from stratus.streaming.replay import (BatchLog, file_stream, land_in_waves, late
 WAVES = 4
 
 
-def _replay(spark: SparkSession, base_dir: str, name: str, order: str, job: str, start_query) -> str:
+def _replay(spark: SparkSession, base_dir: str, name: str, order: str, job: str, start_query,
+            root: str | None = None) -> str:
     """Land the table in waves and run ``start_query(stream, root)`` before and after a restart.
 
     ``order`` is the delivery order: a time column, or "_file_order" for the
     order of rows in the delivered table itself.
     """
-    root = job_folder(spark, job)
+    root = root or job_folder(spark, job)
     landing = f"{root}/landing"
     src = table(spark, base_dir, name)
     if order == "_file_order":
@@ -302,10 +303,11 @@ def _curate_batch(root: str):
     return body
 
 
-def _dedup_batch(root: str, key: str, cols: list[str], time_col: str):
+def _dedup_batch(root: str, key: str, cols: list[str], time_col: str, after=None):
     """foreachBatch body that lands each key once: rows of keys landed by earlier
     batches (looked up only in the days this batch touches) are skipped, and batch
-    k writes under batch=k with overwrite."""
+    k writes under batch=k with overwrite.  ``after(new_rows, batch_id)`` may
+    derive further idempotent outputs from the newly landed rows."""
     def body(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = (batch.select(key, *cols).distinct()
@@ -320,8 +322,12 @@ def _dedup_batch(root: str, key: str, cols: list[str], time_col: str):
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
             rows_new = rows
+        rows_new = rows_new.persist()
         (rows_new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
+        if after is not None:
+            after(rows_new, batch_id)
+        rows_new.unpersist()
         rows.unpersist()
     return body
 
@@ -344,13 +350,14 @@ SESSION_STATE = "starts ARRAY<LONG>, ends ARRAY<LONG>, counts ARRAY<LONG>, versi
 
 
 def _grow_sessions(gap_us: int):
-    """applyInPandasWithState body: merge a client's new requests into its open sessions.
+    """applyInPandasWithState body: merge a client's new activity segments into its open sessions.
 
-    State holds only sessions that a request within the lateness bound could
-    still extend; each changed session is emitted with a new version.
+    Segments (start, end, requests) come pre-aggregated per micro-batch, so a busy
+    client contributes a few rows per batch, not every request.  State holds only
+    sessions that activity within the lateness bound could still extend; each
+    changed session is emitted with a new version.
     """
     def grow(key, frames, state):
-        import numpy as np
         import pandas as pd
 
         starts, ends, counts, version = [], [], [], 0
@@ -367,10 +374,12 @@ def _grow_sessions(gap_us: int):
             state.update((starts, ends, counts, version))
             state.setTimeoutTimestamp(int((max(ends) + gap_us) // 1000) + 1)
             return
-        new = np.sort(np.concatenate([
-            pd.to_datetime(f["ts"], utc=True).astype("int64").to_numpy() // 1000 for f in frames]))
-        items = sorted([(s, e, c, False) for s, e, c in zip(starts, ends, counts)]
-                       + [(int(t), int(t), 1, True) for t in new])
+        new = []
+        for f in frames:
+            s0 = pd.to_datetime(f["seg_start"], utc=True).astype("int64").to_numpy() // 1000
+            e0 = pd.to_datetime(f["seg_end"], utc=True).astype("int64").to_numpy() // 1000
+            new += [(int(a), int(b), int(c), True) for a, b, c in zip(s0, e0, f["requests"])]
+        items = sorted([(s, e, c, False) for s, e, c in zip(starts, ends, counts)] + new)
         merged = []
         for s0, e0, c0, fresh in items:
             if merged and s0 - merged[-1][1] <= gap_us:
@@ -396,26 +405,37 @@ def _grow_sessions(gap_us: int):
 def stream_web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per client address with a 30-minute inactivity gap, from the request stream.
 
-    Two hops: a landing stream writes each request once; a second
-    stream reads that table and grows sessions per client in streaming state.
+    Two hops: a landing stream writes each request once and cuts the batch's new
+    requests into activity segments per client (bucketed, skew-safe); a second
+    stream merges segments into sessions per client in streaming state.
     Every change is emitted, so sessions still open when the stream pauses are
     already in the sink; when a late request bridges two sessions the merged
     session covers the superseded row, which is dropped when the sink is read.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def land(stream, root):
+    gap_s = 30 * 60
+    root = job_folder(spark, "stream_web_sessions")
+
+    def segments(new_rows: DataFrame, batch_id: int) -> None:
+        from stratus.operators.windows import sessionize
+        seg = sessionize(new_rows.where(~web.is_health_check("url")), ["client_ip"], "ts", gap_s)
+        (seg.select("client_ip", F.col("session_start").alias("seg_start"), F.col("session_end").alias("seg_end"),
+                    "requests")
+            .write.mode("overwrite").parquet(f"{root}/segments/_batch={batch_id}"))
+
+    def land(stream, folder):
         run_available(stream.writeStream.foreachBatch(
-            _dedup_batch(root, "trace_id", ["client_ip", "ts", "url"], "ts")), f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "access_log", "_file_order", "stream_web_sessions", land)
-    # One ingest batch writes several day partitions at once, in no particular
-    # file order; reading whole batches per trigger keeps the watermark from
-    # passing rows of a day that another file of the same batch holds.
-    stream = (spark.readStream.schema("trace_id STRING, client_ip STRING, ts TIMESTAMP, url STRING")
-                   .option("recursiveFileLookup", "true").parquet(f"{root}/rows"))
-    r = stream.withWatermark("ts", "7 hours").where(~web.is_health_check("url")).select("client_ip", "ts")
+            _dedup_batch(folder, "trace_id", ["client_ip", "ts", "url"], "ts", after=segments)),
+            f"{folder}/checkpoint")
+    _replay(spark, base_dir, "access_log", "_file_order", "stream_web_sessions", land, root=root)
+    # Segments of one landing batch are read together, so the watermark never passes
+    # activity that another file of the same batch holds.
+    stream = (spark.readStream.schema("client_ip STRING, seg_start TIMESTAMP, seg_end TIMESTAMP, requests BIGINT")
+                   .option("recursiveFileLookup", "true").parquet(f"{root}/segments"))
+    r = stream.withWatermark("seg_end", "7 hours")
     out = r.groupBy("client_ip").applyInPandasWithState(
-        _grow_sessions(30 * 60 * 1_000_000), SESSION_OUT, SESSION_STATE, "update",
+        _grow_sessions(gap_s * 1_000_000), SESSION_OUT, SESSION_STATE, "update",
         GroupStateTimeout.EventTimeTimeout)
     run_available(out.writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/sessions")),
                   f"{root}/sessions_checkpoint")
