@@ -8,6 +8,11 @@ shares an n-gram.  The similarity join additionally uses prefix filtering
 sets with Jaccard >= t must share one of the first |s| - ceil(t*|s|) + 1 of
 each set, so only those prefix n-grams are joined and common boilerplate
 n-grams never generate candidate pairs.
+
+N-gram tables are many times larger than the texts they come from, and Spark
+cannot see that from the input size, so their joins are pinned to sort-merge
+joins (spill-safe, with adaptive splitting of hot n-grams) instead of risking a
+broadcast chosen from an underestimate.
 """
 
 from __future__ import annotations
@@ -47,7 +52,8 @@ def shared_ngrams(left: DataFrame, right: DataFrame, left_id: str, right_id: str
     """(left_id, right_id, shared) for text pairs sharing at least one n-gram."""
     a = ngrams(left, left_id, text, n)
     b = ngrams(right, right_id, text, n)
-    return a.join(b, "ngram").groupBy(left_id, right_id).agg(F.count(F.lit(1)).alias("shared"))
+    return (a.join(b.hint("merge"), "ngram").groupBy(left_id, right_id)
+             .agg(F.count(F.lit(1)).alias("shared")))
 
 
 def similar_pairs(df: DataFrame, id_col: str, text_col: str, n: int, num: int, den: int) -> DataFrame:
@@ -57,7 +63,7 @@ def similar_pairs(df: DataFrame, id_col: str, text_col: str, n: int, num: int, d
     """
     g = ngrams(df, id_col, text_col, n)
     freq = g.groupBy("ngram").agg(F.count(F.lit(1)).alias("_df"))
-    g = g.join(freq, "ngram")
+    g = g.join(freq.hint("merge"), "ngram")
     size = Window.partitionBy(id_col)
     order = Window.partitionBy(id_col).orderBy("_df", F.xxhash64("ngram"), "ngram")
     g = g.withColumn("_size", F.count(F.lit(1)).over(size)).withColumn("_pos", F.row_number().over(order))
@@ -67,14 +73,14 @@ def similar_pairs(df: DataFrame, id_col: str, text_col: str, n: int, num: int, d
     l = pre.select(F.col(id_col).alias("a"), "ngram", F.col("_size").alias("_sa"))
     r = pre.select(F.col(id_col).alias("b"), "ngram", F.col("_size").alias("_sb"))
     # Length filter: |B| * den >= |A| * num and vice versa for Jaccard >= num/den.
-    cand = (l.join(r, "ngram").where((F.col("a") < F.col("b"))
+    cand = (l.join(r.hint("merge"), "ngram").where((F.col("a") < F.col("b"))
                                      & (F.col("_sb") * den >= F.col("_sa") * num)
                                      & (F.col("_sa") * den >= F.col("_sb") * num))
              .select("a", "b", "_sa", "_sb").distinct())
     # Exact verification: count common n-grams of each candidate pair by joining on n-grams.
     ga = g.select(F.col(id_col).alias("a"), "ngram")
     gb = g.select(F.col(id_col).alias("b"), "ngram")
-    common = (cand.join(ga, "a").join(gb, ["b", "ngram"])
+    common = (cand.join(ga.hint("merge"), "a").join(gb.hint("merge"), ["b", "ngram"])
                   .groupBy("a", "b", "_sa", "_sb").agg(F.count(F.lit(1)).alias("common")))
     union = F.col("_sa") + F.col("_sb") - F.col("common")
     return (common.withColumn("union", union).where(F.col("common") * den >= F.col("union") * num)

@@ -1,14 +1,15 @@
-"""Exact k-nearest-neighbour search by cosine similarity without comparing all pairs.
+"""Exact k-nearest-neighbour search by cosine similarity, as blocked matrix products.
 
-Vectors are normalised, so cosine similarity s and Euclidean distance d of the
-normalised vectors satisfy d^2 = 2 - 2s.  A bounded set of pivots (chosen by a
-hash of the id, at most ``max_pivots`` per vector length) splits the vectors
-into balls around their nearest pivot.  Each vector is compared first with the
-members of its nearest few balls, which gives an upper bound on its k-th
-distance; a ball whose pivot lies further away than that bound plus the ball's
-radius cannot hold a closer vector (triangle inequality) and is skipped.  The
-remaining balls are searched exactly, so the result equals a brute-force
-search while each vector only meets the members of nearby balls.
+Exact top-k in tens of dimensions has to score every pair: distances
+concentrate, so metric pruning (pivots, balls, trees) rules out almost nothing.
+The work is therefore organised so that no task and no row ever holds more than
+two bounded blocks: vectors are hashed into blocks of at most about
+``block_rows`` rows, every (query block, corpus block) pair becomes one group
+of a cogroup (each vector is copied once per block, not once per vector), and
+each group is scored with one BLAS matrix product that keeps only the best few
+candidates per query.  The finalists' similarities are then recomputed in the
+JVM with the plain formula dot(a, b) / (|a| |b|) in double precision and ranked
+by (similarity desc, id asc).
 """
 
 from __future__ import annotations
@@ -39,56 +40,55 @@ def valid_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
                     F.transform("_v", lambda e: e / F.col("_norm")).alias("_u"))
 
 
-def nearest_neighbours(df: DataFrame, id_col: str, vec_col: str, k: int, first_balls: int = 2,
-                       max_pivots: int = 256) -> DataFrame:
-    """(id, rank, neighbor_id, similarity): the k most similar other vectors of equal length,
-    by cosine similarity descending, ties by neighbour id ascending."""
-    spark = df.sparkSession
+def nearest_neighbours(df: DataFrame, id_col: str, vec_col: str, k: int, block_rows: int = 4096,
+                       spare: int = 4) -> DataFrame:
+    """(vec_id, rank, neighbor_id, similarity): the k most similar other vectors of equal
+    length, by cosine similarity descending, ties by neighbour id ascending."""
     x = valid_vectors(df, id_col, vec_col).checkpoint(eager=True)
-    dims = [r[0] for r in x.select("_dim").distinct().collect()]
-    pivots = None
-    for d in dims:
-        n = x.where(F.col("_dim") == d).count()
-        p = max(1, min(max_pivots, int(math.sqrt(n))))
-        pick = (x.where(F.col("_dim") == d).orderBy(F.xxhash64("_id"), "_id").limit(p)
-                 .select("_dim", F.col("_id").alias("_pid"), F.col("_u").alias("_pu")))
-        pivots = pick if pivots is None else pivots.unionByName(pick)
-    if pivots is None:
-        return spark.createDataFrame([], "vec_id BIGINT, rank INT, neighbor_id BIGINT, similarity DOUBLE")
-    pivots = pivots.checkpoint(eager=True)
-    # Distance of every vector to every pivot of its length (at most max_pivots per vector).
-    pd = x.join(pivots, "_dim").select("_id", "_dim", "_pid", _dist(F.col("_u"), F.col("_pu")).alias("_d"))
-    pd = pd.checkpoint(eager=True)
-    own = pd.groupBy("_id").agg(F.min(F.struct("_d", "_pid")).alias("_o")).select(
-        "_id", F.col("_o._pid").alias("_ball"), F.col("_o._d").alias("_dball"))
-    radius = own.groupBy("_ball").agg(F.max("_dball").alias("_r"))
-    members = x.join(own, "_id").select(F.col("_ball"), F.col("_id").alias("_nid"), F.col("_v").alias("_nv"),
-                                        F.col("_norm").alias("_nnorm"))
-    w_near = Window.partitionBy("_id").orderBy("_d", "_pid")
-    ranked = pd.withColumn("_br", F.row_number().over(w_near))
+    counts = {r[0]: r[1] for r in x.groupBy("_dim").count().collect()}
+    if not counts:
+        return df.sparkSession.createDataFrame([], "vec_id BIGINT, rank INT, neighbor_id BIGINT, similarity DOUBLE")
+    nblocks = None
+    for d, n in counts.items():
+        b = F.lit(max(1, math.ceil(n / block_rows)))
+        nblocks = F.when(F.col("_dim") == d, b) if nblocks is None else nblocks.when(F.col("_dim") == d, b)
+    xb = x.withColumn("_nb", nblocks).withColumn("_b", F.pmod(F.xxhash64("_id"), F.col("_nb")))
+    every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    q = xb.select("_dim", F.col("_b").alias("_qb"), every.alias("_cb"), "_id", "_u")
+    c = xb.select("_dim", every.alias("_qb"), F.col("_b").alias("_cb"), "_id", "_u")
+    keep = k + spare
 
-    def scored(balls: DataFrame) -> DataFrame:
-        pairs = (balls.join(members, "_ball").where(F.col("_id") != F.col("_nid"))
-                      .join(x.select("_id", "_v", "_norm"), "_id"))
-        sim = _dot(F.col("_v"), F.col("_nv")) / (F.col("_norm") * F.col("_nnorm"))
-        return pairs.select("_id", "_nid", sim.alias("similarity"))
+    def score(qdf, cdf):
+        # Self-contained so that it ships to Python workers by value.
+        import numpy as np
+        import pandas as pd
 
-    def top(pairs: DataFrame) -> DataFrame:
-        w = Window.partitionBy("_id").orderBy(F.desc("similarity"), F.asc("_nid"))
-        return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        cols = ["_id", "_nid", "_s"]
+        if len(qdf) == 0 or len(cdf) == 0:
+            return pd.DataFrame({c_: [] for c_ in cols}).astype({"_id": "int64", "_nid": "int64", "_s": "float64"})
+        qm = np.vstack(qdf["_u"].to_numpy())
+        cm = np.vstack(cdf["_u"].to_numpy())
+        qid = qdf["_id"].to_numpy(dtype="int64")
+        cid = cdf["_id"].to_numpy(dtype="int64")
+        sims = qm @ cm.T
+        sims[qid[:, None] == cid[None, :]] = -np.inf
+        m = min(keep, len(cid))
+        top = np.argpartition(-sims, m - 1, axis=1)[:, :m]
+        rows = np.repeat(np.arange(len(qid)), m)
+        picked = top.reshape(-1)
+        vals = sims[rows, picked]
+        ok = np.isfinite(vals)
+        return pd.DataFrame({"_id": qid[rows][ok], "_nid": cid[picked][ok], "_s": vals[ok]})
 
-    first = ranked.where(F.col("_br") <= first_balls).select("_id", F.col("_pid").alias("_ball"))
-    top1 = top(scored(first)).checkpoint(eager=True)
-    # Upper bound on each vector's k-th distance (infinite with fewer than k candidates).
-    bound = top1.groupBy("_id").agg(F.count(F.lit(1)).alias("_c"), F.min("similarity").alias("_sk"))
-    bound = bound.select("_id", F.when(F.col("_c") >= k, F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("_sk"))))
-                         .alias("_dk"))
-    rest = (ranked.where(F.col("_br") > first_balls)
-                  .join(radius.withColumnRenamed("_ball", "_pid"), "_pid")
-                  .join(bound, "_id", "left")
-                  .where(F.col("_dk").isNull() | (F.col("_d") - F.col("_r") <= F.col("_dk") + F.lit(1e-9)))
-                  .select("_id", F.col("_pid").alias("_ball")))
-    allpairs = top1.select("_id", "_nid", "similarity").unionByName(scored(rest))
-    out = top(allpairs)
-    return out.select(F.col("_id").alias("vec_id"), F.col("rank").cast("int").alias("rank"),
-                      F.col("_nid").alias("neighbor_id"), "similarity")
+    cands = (q.groupBy("_dim", "_qb", "_cb").cogroup(c.groupBy("_dim", "_qb", "_cb"))
+              .applyInPandas(score, "_id LONG, _nid LONG, _s DOUBLE"))
+    w = Window.partitionBy("_id").orderBy(F.desc("_s"), F.asc("_nid"))
+    finalists = cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
+    va = x.select("_id", F.col("_v").alias("_va"), F.col("_norm").alias("_na"))
+    vb = x.select(F.col("_id").alias("_nid"), F.col("_v").alias("_vb"), F.col("_norm").alias("_nb2"))
+    exact = (finalists.join(va, "_id").join(vb, "_nid")
+             .select("_id", "_nid", (_dot(F.col("_va"), F.col("_vb")) / (F.col("_na") * F.col("_nb2")))
+                     .alias("similarity")))
+    w2 = Window.partitionBy("_id").orderBy(F.desc("similarity"), F.asc("_nid"))
+    out = exact.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k)
+    return out.select(F.col("_id").alias("vec_id"), "rank", F.col("_nid").alias("neighbor_id"), "similarity")

@@ -112,3 +112,30 @@ def test_connected_components_and_pagerank(spark):
     for v in verts:
         assert math.isclose(pr[v], r[v], abs_tol=1e-8)
     assert math.isclose(sum(pr.values()), 1.0, abs_tol=1e-9)
+
+
+def test_nearest_neighbours_many_blocks_match_brute_force(spark):
+    from stratus.operators.vectors import nearest_neighbours
+    rnd = random.Random(11)
+    rows = [(i, [rnd.uniform(-1, 1) for _ in range(4)]) for i in range(40)]
+    rows += [(100, [0.0, 0.0, 0.0, 0.0]), (101, [1.0, None, 0.0, 0.0]), (102, None), (103, [])]
+    rows += [(200, [1.0, 2.0, 3.0]), (201, [2.0, 4.0, 6.0]), (202, [3.0, 6.0, 9.0]), (203, [-1.0, 0.0, 1.0])]
+    rows += [(300, [1.0, 1.0, 0.0, 0.0]), (301, [2.0, 2.0, 0.0, 0.0])]  # exact ties with each other
+    df = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    got = {(r.vec_id, r.rank): (r.neighbor_id, r.similarity)
+           for r in nearest_neighbours(df, "vec_id", "embedding", 3, block_rows=7).collect()}
+    valid = {i: v for i, v in rows if v and all(e is not None for e in v) and any(e != 0 for e in v)}
+
+    def cos(a, b):
+        return sum(x * y for x, y in zip(a, b)) / (math.sqrt(sum(x * x for x in a)) * math.sqrt(sum(y * y for y in b)))
+    expected = {}
+    for i, v in valid.items():
+        others = sorted(((-cos(v, w), j) for j, w in valid.items() if j != i and len(w) == len(v)))
+        for r, (s, j) in enumerate(others[:3], start=1):
+            expected[(i, r)] = (j, -s)
+    assert set(got) == set(expected)
+    for key, (j, s) in expected.items():
+        gj, gs = got[key]
+        assert math.isclose(gs, s, abs_tol=1e-12)
+        if gj != j:  # only an exact tie in similarity may swap neighbours
+            assert math.isclose(cos(valid[key[0]], valid[gj]), s, abs_tol=1e-12)
