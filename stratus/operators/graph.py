@@ -1,9 +1,11 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Each round is a join of the edge list with the current vertex values and a
-grouped aggregation; the vertex table is checkpointed every round so lineage
-(and the plan) stays one round long, and a lost executor only recomputes the
-current round.  Only scalars (a change count, a rank mass) reach the driver.
+grouped aggregation.  Vertex tables are checkpointed into the session's
+checkpoint folder (every round for component labels, every few rounds for
+ranks) so lineage and plans stay short and a lost executor only recomputes
+rounds since the last checkpoint.  Only scalars (a change count, a rank mass)
+reach the driver.
 """
 
 from __future__ import annotations
@@ -47,41 +49,56 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+             tol: float = 1e-10, max_rounds: int = 400, check_every: int = 10) -> DataFrame:
     """PageRank of a directed graph with uniform teleport; ranks sum to 1.
 
     The rank of vertices without out-edges is spread uniformly over all
-    vertices.  Iterates until the L1 change falls below ``tol``.
+    vertices.  That redistribution only rescales the solution: PageRank is
+    x / sum(x) for the fixed point of x = (1 - d)/n + d * A x, where A moves
+    each vertex's value evenly along its out-edges (Langville and Meyer,
+    "Deeper inside PageRank", 2004).  Iterating that map needs no per-round
+    scalar, so a round is one join of the edges with the current values (both
+    partitioned by source vertex) and one shuffle of per-target partial sums.
+    Every ``check_every`` rounds the values are checkpointed and compared with
+    the previous checkpoint; the map contracts by d per round, so the distance
+    to the fixed point is at most d^k / (1 - d^k) times that change, and the
+    iteration stops once this bound, relative to sum(x), is below ``tol``.
     Returns (vertex, rank, out_degree).
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = (edges.select(F.col(src).alias("s"), F.col(dst).alias("d"))
               .where(F.col("s").isNotNull() & F.col("d").isNotNull() & (F.col("s") != F.col("d")))
               .distinct())
-    e = _cut(e)
-    verts = e.select(F.col("s").alias("v")).union(e.select(F.col("d").alias("v"))).distinct()
     deg = e.groupBy(F.col("s").alias("v")).agg(F.count(F.lit(1)).alias("out_degree"))
-    verts = _cut(verts.join(deg, "v", "left").fillna(0, ["out_degree"]))
+    verts = e.select(F.col("s").alias("v")).union(e.select(F.col("d").alias("v"))).distinct()
+    verts = _cut(verts.join(deg, "v", "left").fillna(0, ["out_degree"]).repartition(parts, "v"))
     n = verts.count()
     if n == 0:
         return verts.select(F.col("v").alias("vertex"), F.lit(0.0).alias("rank"), "out_degree")
-    ranks = _cut(verts.withColumn("rank", F.lit(1.0 / n)))
-    ew = e.join(deg.withColumnRenamed("v", "s"), "s")
-    dangling = ranks.where(F.col("out_degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        contrib = (ew.join(ranks.select(F.col("v").alias("s"), "rank"), "s")
-                     .groupBy(F.col("d").alias("v"))
-                     .agg(F.sum(F.col("rank") / F.col("out_degree")).alias("_in")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(contrib, "v", "left")
-                    .select("v", "out_degree", F.col("rank").alias("_old"),
-                            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
-        # The next round reads this table twice, so lineage is cut every round;
-        # otherwise the plan would double in size with each round.
-        new = _cut(new)
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
-                        F.sum(F.when(F.col("out_degree") == 0, F.col("rank")))).first()
-        ranks = new.drop("_old")
-        dangling = stats[1] or 0.0
-        if stats[0] < tol:
-            break
-    return ranks.select(F.col("v").alias("vertex"), "rank", "out_degree")
+    # Each edge carries its share 1/out_degree; edges and values are both
+    # hash-partitioned by source vertex, so their join needs no shuffle.
+    ew = _cut(e.join(deg.withColumnRenamed("v", "s"), "s")
+               .select("s", "d", (F.lit(1.0) / F.col("out_degree")).alias("w"))
+               .repartition(parts, "s"))
+    teleport = F.lit((1.0 - damping) / n)
+    x = verts.select("v", F.lit(1.0 / n).alias("x"))
+    snap = x
+    contraction = damping ** check_every / (1.0 - damping ** check_every)
+    for r in range(1, max_rounds + 1):
+        inflow = (ew.join(x.withColumnRenamed("v", "s"), "s")
+                    .groupBy(F.col("d").alias("v")).agg(F.sum(F.col("x") * F.col("w")).alias("_in")))
+        x = verts.join(inflow, "v", "left").select(
+            "v", (teleport + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
+        if r % check_every == 0:
+            # Cuts lineage to at most check_every rounds and bounds the error.
+            x = _cut(x)
+            change, total = (x.join(snap.withColumnRenamed("x", "_old"), "v")
+                              .agg(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x")).first())
+            snap = x
+            if change * contraction < tol * total:
+                break
+    x = _cut(x)
+    total = x.agg(F.sum("x")).first()[0]
+    return (verts.join(x, "v")
+                 .select(F.col("v").alias("vertex"), (F.col("x") / F.lit(total)).alias("rank"), "out_degree"))
