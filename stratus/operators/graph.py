@@ -49,7 +49,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 400, check_every: int = 10) -> DataFrame:
+             tol: float = 1e-10, max_rounds: int = 400, check_every: int = 10,
+             split_degree: int = 1 << 16) -> DataFrame:
     """PageRank of a directed graph with uniform teleport; ranks sum to 1.
 
     The rank of vertices without out-edges is spread uniformly over all
@@ -57,12 +58,18 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     x / sum(x) for the fixed point of x = (1 - d)/n + d * A x, where A moves
     each vertex's value evenly along its out-edges (Langville and Meyer,
     "Deeper inside PageRank", 2004).  Iterating that map needs no per-round
-    scalar, so a round is one join of the edges with the current values (both
-    partitioned by source vertex) and one shuffle of per-target partial sums.
+    scalar, so a round is one join of the edges with the current values and
+    one shuffle of per-target partial sums.
     Every ``check_every`` rounds the values are checkpointed and compared with
     the previous checkpoint; the map contracts by d per round, so the distance
     to the fixed point is at most d^k / (1 - d^k) times that change, and the
     iteration stops once this bound, relative to sum(x), is below ``tol``.
+
+    Edges stay partitioned by (source, salt) across rounds and never move.  A
+    source with more than ``split_degree`` out-edges spreads them over
+    ceil(out_degree / split_degree) salts by a hash of the target, and its
+    value is copied to each salt, so a hub holding most edges is split over
+    many tasks; only vertex-sized data is shuffled per round.
     Returns (vertex, rank, out_degree).
     """
     spark = edges.sparkSession
@@ -72,33 +79,38 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
               .distinct())
     deg = e.groupBy(F.col("s").alias("v")).agg(F.count(F.lit(1)).alias("out_degree"))
     verts = e.select(F.col("s").alias("v")).union(e.select(F.col("d").alias("v"))).distinct()
-    verts = _cut(verts.join(deg, "v", "left").fillna(0, ["out_degree"]).repartition(parts, "v"))
+    verts = (verts.join(deg, "v", "left").fillna(0, ["out_degree"])
+                  .withColumn("salts", F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(split_degree)))
+                              .cast("int")))
+    verts = _cut(verts.repartition(parts, "v"))
     n = verts.count()
     if n == 0:
         return verts.select(F.col("v").alias("vertex"), F.lit(0.0).alias("rank"), "out_degree")
-    # Each edge carries its share 1/out_degree; edges and values are both
-    # hash-partitioned by source vertex, so their join needs no shuffle.
+    # Each edge carries its share 1/out_degree.
     ew = _cut(e.join(deg.withColumnRenamed("v", "s"), "s")
-               .select("s", "d", (F.lit(1.0) / F.col("out_degree")).alias("w"))
-               .repartition(parts, "s"))
+               .select("s", "d", (F.lit(1.0) / F.col("out_degree")).alias("w"),
+                       F.pmod(F.xxhash64("d"), F.ceil(F.col("out_degree") / F.lit(split_degree)))
+                        .cast("int").alias("salt"))
+               .repartition(parts, "s", "salt"))
     teleport = F.lit((1.0 - damping) / n)
-    x = verts.select("v", F.lit(1.0 / n).alias("x"))
+    x = verts.select("v", "out_degree", "salts", F.lit(1.0 / n).alias("x"))
     snap = x
     contraction = damping ** check_every / (1.0 - damping ** check_every)
     for r in range(1, max_rounds + 1):
-        inflow = (ew.join(x.withColumnRenamed("v", "s"), "s")
+        xs = x.where(F.col("out_degree") > 0).select(
+            F.col("v").alias("s"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), "x")
+        inflow = (ew.join(xs, ["s", "salt"])
                     .groupBy(F.col("d").alias("v")).agg(F.sum(F.col("x") * F.col("w")).alias("_in")))
         x = verts.join(inflow, "v", "left").select(
-            "v", (teleport + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
+            "v", "out_degree", "salts", (teleport + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
         if r % check_every == 0:
             # Cuts lineage to at most check_every rounds and bounds the error.
             x = _cut(x)
-            change, total = (x.join(snap.withColumnRenamed("x", "_old"), "v")
+            change, total = (x.join(snap.select("v", F.col("x").alias("_old")), "v")
                               .agg(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x")).first())
             snap = x
             if change * contraction < tol * total:
                 break
     x = _cut(x)
     total = x.agg(F.sum("x")).first()[0]
-    return (verts.join(x, "v")
-                 .select(F.col("v").alias("vertex"), (F.col("x") / F.lit(total)).alias("rank"), "out_degree"))
+    return x.select(F.col("v").alias("vertex"), (F.col("x") / F.lit(total)).alias("rank"), "out_degree")

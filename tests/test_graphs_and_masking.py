@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from oracle import duckdb_rows
 
 from stratus.functions import web
+from stratus.operators.graph import pagerank
 from stratus.plans.audit import principal_ip_linking
 from stratus.plans.network import flow_host_components, flow_host_rank
 
@@ -60,9 +61,7 @@ def test_principal_groups_match_union_find(spark, sf_small):
     assert got == expected
 
 
-def test_pagerank_matches_power_iteration(spark, sf_small):
-    _, edges = duckdb_rows(sf_small, """SELECT DISTINCT srcaddr, dstaddr FROM flow_logs
-                                       WHERE log_status = 'OK' AND action = 'ACCEPT' AND srcaddr <> dstaddr""")
+def _power_iteration(edges):
     verts = sorted({v for e in edges for v in e})
     out = {}
     for s, d in edges:
@@ -80,11 +79,39 @@ def test_pagerank_matches_power_iteration(spark, sf_small):
         rank = new
         if delta < 1e-14:
             break
+    return rank, {v: len(out.get(v, [])) for v in verts}
+
+
+def test_pagerank_matches_power_iteration(spark, sf_small):
+    _, edges = duckdb_rows(sf_small, """SELECT DISTINCT srcaddr, dstaddr FROM flow_logs
+                                       WHERE log_status = 'OK' AND action = 'ACCEPT' AND srcaddr <> dstaddr""")
+    rank, degree = _power_iteration(edges)
     got = {r.address: (r.rank, r.out_degree) for r in flow_host_rank(spark, sf_small).collect()}
-    assert set(got) == set(verts)
-    for v in verts:
+    assert set(got) == set(rank)
+    for v in rank:
         assert math.isclose(got[v][0], rank[v], rel_tol=1e-6, abs_tol=1e-9)
-        assert got[v][1] == len(out.get(v, []))
+        assert got[v][1] == degree[v]
+
+
+def test_pagerank_splits_hubs_without_changing_ranks(spark):
+    # A hub with most of the edges, a dangling sink, a cycle, and rows the
+    # graph ignores: repeats, a self-loop and null endpoints.
+    edges = [("hub", f"t{i}") for i in range(12)] + [("t0", "hub"), ("t1", "t2"), ("t2", "t1"),
+                                                     ("t3", "sink"), ("a", "hub"), ("hub", "a")]
+    rows = edges + [("hub", "t0"), ("t5", "t5"), (None, "t1"), ("t1", None)]
+    df = spark.createDataFrame(rows, "src STRING, dst STRING")
+    rank, degree = _power_iteration(sorted(set(edges)))
+    for split in (1, 2, 1 << 16):
+        got = {r.vertex: (r.rank, r.out_degree) for r in pagerank(df, split_degree=split).collect()}
+        assert set(got) == set(rank)
+        for v in rank:
+            assert math.isclose(got[v][0], rank[v], rel_tol=1e-6, abs_tol=1e-9), (split, v)
+            assert got[v][1] == degree[v]
+
+
+def test_pagerank_of_empty_graph(spark):
+    df = spark.createDataFrame([("a", "a"), (None, "b")], "src STRING, dst STRING")
+    assert pagerank(df).count() == 0
 
 
 def test_masking_is_idempotent_and_keeps_dashes(spark):
