@@ -1,4 +1,4 @@
-"""The bot classifier is judged on labelled addresses it never trained on."""
+"""The bot classifier is evaluated on labelled addresses it never trained on."""
 
 from __future__ import annotations
 
