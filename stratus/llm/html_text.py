@@ -17,7 +17,6 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,22 +126,14 @@ def learn_weights(pages: DataFrame, html_column: str = "html", labelled_pages: i
 
     A tag's weight is the log ratio of its frequency inside and outside the
     labelled text, kept between -1 and -0.02.  ``labelled_pages`` bounds the
-    sample.  Without labelled pages the result is empty, and every tag weighs
+    sample, which is read from as few files as needed.  Without labelled pages the result is empty, and every tag weighs
     the same.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for page in batch.column(0):
-                counts.update((tag, inside and not side) for tag, _, side, inside in read(page.as_py()) if tag)
-        yield pa.RecordBatch.from_pylist([{"tag": t, "inside": i, "n": n} for (t, i), n in counts.items()],
-                                         pa.schema({"tag": pa.string(), "inside": pa.bool_(), "n": pa.int64()}))
-
     sample = pages.select(F.col(html_column).alias("page")).where(F.col("page").rlike("(?i)<(article|main)[ >]"))
-    rows = (sample.limit(labelled_pages).mapInArrow(count, "tag string, inside boolean, n long")
-            .groupBy("tag", "inside").agg(F.sum("n").alias("n")).collect())
-    counts = {(row.tag, row.inside): row.n for row in rows}
+    counts: Counter = Counter()
+    for row in sample.limit(labelled_pages).collect():
+        counts.update((tag, inside and not side) for tag, _, side, inside in read(row.page) if tag)
     totals = {side: sum(n for (_, i), n in counts.items() if i is side) for side in (True, False)}
 
     def share(tag: str, inside: bool) -> float:
