@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.session import work_root
+
 # Host and path rules: the longest rule that fits decides.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 AUTHORITY = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -59,7 +61,7 @@ def template_verdicts(counts: DataFrame, depth: int, least_urls: int, z: float,
         apart = (branches.where(F.col("urls") >= least_urls).join(parents.where("all > 0"), ["host", "template"])
                  .where((F.col("labelled") == 0) | differs).select("host", "template", "segment", F.lit(True).alias("apart")))
         tree = tree.join(apart, ["host", "template", "segment"], "left").withColumn(
-            "template", F.concat("template", F.array(F.when(F.col("apart"), F.col("segment")).otherwise("*")))).drop("apart", "segment")
+            "template", F.concat("template", F.array(F.when(F.col("apart"), F.col("segment")).otherwise("*")))).drop("apart", "segment").checkpoint()
     everywhere = counts.agg(F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("overall"))
     hosts = counts.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
     prior = (F.col("host_blocked") + weight * F.coalesce("overall", F.lit(0.0))) / (F.col("host_labelled") + weight)
@@ -77,6 +79,7 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, depth: int = 3, least
     others are blocked if their template is rejected.  Null URLs and those
     without a host are allowed.
     """
+    work_root(pages.sparkSession)  # checkpoints need a folder
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     named = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = named.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
@@ -85,7 +88,7 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, depth: int = 3, least
         given = F.when(F.col("rule") == rule, verdict).otherwise(given)
     urls = ruled.withColumn("given", given).withColumn("segments", segments_of(F.col("path"), depth))
     counts = urls.groupBy("host", "segments").agg(
-        F.count("*").alias("urls"), F.count("given").alias("labelled"), F.count_if(F.col("given") == "block").alias("blocked"))
+        F.count("*").alias("urls"), F.count("given").alias("labelled"), F.count_if(F.col("given") == "block").alias("blocked")).checkpoint()
     rejected = template_verdicts(counts, depth, least_urls, z, weight, reject).withColumn("rejected", F.lit(True))
     return urls.join(rejected, ["host", "segments"], "left").select(
         "page_id", "host", "path", "rule",
