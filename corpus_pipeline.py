@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import fertility, jaccard, jobs
+from stratus.llm import jaccard, jobs
 from stratus.session import configure, new_work_dir
 
 
@@ -25,10 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the word and tokeniser rules of their language."""
     configure(spark)
-    measured = jobs.measured_documents(docs)
-    group = F.coalesce("lang", "m.script")
-    judged = fertility.judge(measured, fertility.fit_bands(measured, group), group)
-    return docs.join(judged.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    return docs.join(jobs.judged_documents(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

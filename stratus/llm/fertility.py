@@ -74,6 +74,40 @@ def script(character: str) -> str | None:
     return unicodedata.name(character, "NONE").split()[0] if character.isalpha() else None
 
 
+def main_script(text: str) -> str:
+    """The script with the most different letters in a text; NONE without letters."""
+    letters = Counter(filter(None, map(script, set(text))))
+    return min(letters, key=lambda name: (-letters[name], name), default="NONE")
+
+
+class Vocabulary(dict):
+    """Token ids of words under a subword model; remembers them, since words repeat."""
+
+    def __init__(self, path: str, remembered: int = 400_000) -> None:
+        super().__init__()
+        self.model, self.remembered = sentencepiece.SentencePieceProcessor(model_file=path), remembered
+        self.byte_ids = frozenset(i for i in range(self.model.get_piece_size()) if self.model.is_byte(i))
+
+    def __missing__(self, word: bytes) -> list[int]:
+        ids = self.model.encode(word.decode())
+        if len(word) <= 64:
+            if len(self) >= self.remembered:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+@cache
+def vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
+
+
+@cache
+def script(character: str) -> str | None:
+    """The script of a letter, as the first word of its Unicode name: LATIN, CYRILLIC, CJK, ..."""
+    return unicodedata.name(character, "NONE").split()[0] if character.isalpha() else None
+
+
 def main_script(characters: Counter) -> str:
     """The script of most letters; NONE without letters."""
     letters = Counter()
@@ -88,14 +122,14 @@ def measure(path: str) -> Callable:
 
     def one(text: str | None) -> tuple:
         text = text or ""
-        words, characters = text.encode().split(), Counter(text)
+        words = text.encode().split()
         lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
         known = vocabulary(path)
         counts = Counter(chain.from_iterable(map(known.__getitem__, words)))
-        total, word_chars = sum(counts.values()), len(text) - sum(characters[c] for c in WHITE_SPACE)
+        total, word_chars = sum(counts.values()), len(text) - sum(map(text.count, WHITE_SPACE))
         entropy = math.log(total) - sum(n * math.log(n) for n in counts.values()) / total if total else 0.0
-        return (len(words), word_chars, sum(characters[c] for c in SYMBOLS),
-                len(lines) - len(set(lines)), repeated_words(words), main_script(characters),
+        return (len(words), word_chars, sum(map(text.count, SYMBOLS)),
+                len(lines) - len(set(lines)), repeated_words(words), main_script(text),
                 word_chars / total if total else 0.0,
                 sum(counts[i] for i in known.byte_ids) / total if total else 0.0,
                 entropy / math.log(total) if total > 1 else 0.0)

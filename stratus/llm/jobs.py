@@ -35,19 +35,23 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def measured_documents(docs: DataFrame) -> DataFrame:
-    """Ids, languages and quality measures of all documents, written once for both uses."""
-    path = new_work_dir(docs.sparkSession, "quality") + "/measured"
-    measure = fertility.measure(vocabulary("piece_bpe_32k.model"))
-    docs.select("doc_id", "lang", measure("text").alias("m")).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+def written(df: DataFrame, name: str) -> DataFrame:
+    """A result that is used more than once, kept in the work folder; its size is then known to Spark."""
+    path = f"{new_work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def judged_documents(docs: DataFrame) -> DataFrame:
+    """Ids and quality measures ``m`` of all documents, and whether each is ``kept``."""
+    measure, group = fertility.measure(vocabulary("piece_bpe_32k.model")), F.coalesce("lang", "m.script")
+    measured = written(docs.select("doc_id", "lang", measure("text").alias("m")), "quality")
+    return fertility.judge(measured, written(fertility.fit_bands(measured, group), "bands"), group)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word statistics and tokeniser fertility of every document, and whether it is worth keeping."""
-    measured = measured_documents(table(spark, base_dir, "documents"))
-    group = F.coalesce("lang", "m.script")
-    judged = fertility.judge(measured, fertility.fit_bands(measured, group), group)
+    judged = judged_documents(table(spark, base_dir, "documents"))
     return judged.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
                          fertility.base_failed(F.col("m")).alias("base_failed"), "kept",
                          "m.chars_per_token", "m.byte_share", "m.entropy")
@@ -101,9 +105,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_score(docs: DataFrame, labels: DataFrame):
     """The scoring function learned from the labels of documents that are not held out."""
     rows = toxicity.training_rows(docs, labels.where(~toxicity.held_out(F.col("doc_id"))))
-    path = new_work_dir(docs.sparkSession, "toxicity") + "/training"
-    rows.write.parquet(path)
-    return toxicity.score(*toxicity.learn(docs.sparkSession.read.parquet(path)))
+    return toxicity.score(*toxicity.learn(written(rows, "toxicity")))
 
 
 def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
