@@ -24,7 +24,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.shingles import mix, shingle_sets
@@ -151,9 +151,13 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, tile_
     shared = written(keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
                                              F.count("*").alias("n")).where(F.col("first") < F.col("last")), "shared")
     between = keys.join(shared.where("n > 2").select("key", "first"), "key").where(F.col("doc_id") > F.col("first"))
-    candidates = (shared.where("n = 2").select("first", F.col("last").alias("doc_id"))
-                  .unionByName(between.select("first", "doc_id")).distinct())
-    clusters = connected_components(candidates, "first", "doc_id")
+    pairs = (shared.where("n = 2").select("first", F.col("last").alias("doc_id"))
+             .unionByName(between.select("first", "doc_id")).distinct())
+    # A document that follows several others links to the smallest, and so do those: as connected, with far fewer links.
+    least = F.min("first").over(Window.partitionBy("doc_id"))
+    candidates = (pairs.withColumn("least", least)
+                  .select("least", F.explode(F.array("doc_id", "first")).alias("doc_id")).where("least < doc_id").distinct())
+    clusters = connected_components(candidates, "least", "doc_id")
     links = written(verify(docs, sketches, clusters, words, percent, tile_shingles), "links")
     found = connected_components(links, "src", "dst")
 
