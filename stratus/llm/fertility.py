@@ -80,43 +80,6 @@ def main_script(text: str) -> str:
     return min(letters, key=lambda name: (-letters[name], name), default="NONE")
 
 
-class Vocabulary(dict):
-    """Token ids of words under a subword model; remembers them, since words repeat."""
-
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
-        super().__init__()
-        self.model, self.remembered = sentencepiece.SentencePieceProcessor(model_file=path), remembered
-        self.byte_ids = frozenset(i for i in range(self.model.get_piece_size()) if self.model.is_byte(i))
-
-    def __missing__(self, word: bytes) -> list[int]:
-        ids = self.model.encode(word.decode())
-        if len(word) <= 64:
-            if len(self) >= self.remembered:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
-@cache
-def vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
-
-
-@cache
-def script(character: str) -> str | None:
-    """The script of a letter, as the first word of its Unicode name: LATIN, CYRILLIC, CJK, ..."""
-    return unicodedata.name(character, "NONE").split()[0] if character.isalpha() else None
-
-
-def main_script(characters: Counter) -> str:
-    """The script of most letters; NONE without letters."""
-    letters = Counter()
-    for character, n in characters.items():
-        if name := script(character):
-            letters[name] += n
-    return min(letters, key=lambda name: (-letters[name], name), default="NONE")
-
-
 def measure(path: str) -> Callable:
     """A column function with the word statistics and fertility of a text; ``path`` names the vocabulary."""
 
