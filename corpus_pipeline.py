@@ -31,7 +31,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies: five-word shingles, similarity 0.8."""
     configure(spark)
-    groups = jaccard.similar_components(docs, words=5, percent=80)
+    groups = jaccard.similar_components(docs, words=5, percent=80, exact=False)
     copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti")
 

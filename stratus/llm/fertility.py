@@ -49,13 +49,14 @@ def repeated_words(words: list[bytes], window: int = 3) -> int:
 class Vocabulary(dict):
     """Token ids of words under a subword model; remembers them, since words repeat."""
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    def __init__(self, path: str, remembered: int = 200_000) -> None:
         super().__init__()
         self.model, self.remembered = sentencepiece.SentencePieceProcessor(model_file=path), remembered
-        self.byte_ids = frozenset(i for i in range(self.model.get_piece_size()) if self.model.is_byte(i))
+        self.numbers = list(range(self.model.get_piece_size()))  # shared by all remembered words
+        self.byte_ids = frozenset(filter(self.model.is_byte, self.numbers))
 
     def __missing__(self, word: bytes) -> list[int]:
-        ids = self.model.encode(word.decode())
+        ids = [self.numbers[i] for i in self.model.encode(word.decode())]
         if len(word) <= 64:
             if len(self) >= self.remembered:
                 self.clear()

@@ -74,7 +74,26 @@ def bucket_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def minhash_keys(shingles: np.ndarray, bands: int = 50, rows: int = 6) -> np.ndarray:
+    """Keys of which two similar sets share one almost surely, however large they are.
+
+    Each key covers ``rows`` minimum hashes.  Sets with a similarity of 0.8 have
+    no key in common in one of four million cases, more similar ones less often;
+    sets that only share a passage hardly ever have one.
+    """
+    if not len(shingles):
+        return np.zeros(0, np.int64)
+    factors = mix(np.arange(1, bands * rows + 1)) | np.uint64(1)
+    least = np.full(bands * rows, np.uint64(2**64 - 1))
+    for at in range(0, len(shingles), 1024):
+        np.minimum(least, np.multiply.outer(shingles[at:at + 1024], factors).min(0), out=least)
+    key = np.arange(bands, dtype=np.uint64)
+    for column in least.reshape(bands, rows).T:
+        key = mix(key + column)
+    return key.view(np.int64)
+
+
+def sketch(docs: DataFrame, words: int, percent: int, exact: bool = True) -> DataFrame:
     """Per document: size of its shingle set, a digest of the set (null if empty) and its bucket keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +101,7 @@ def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 sets = list(shingle_sets(part.column(1).to_pylist(), words))
-                keys = [bucket_keys(s, percent) for s in sets]
+                keys = [bucket_keys(s, percent) if exact else minhash_keys(s) for s in sets]
                 ends = np.cumsum([0] + [len(k) for k in keys], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -125,13 +144,19 @@ def links_in_tile(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     return links
 
 
-def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, exact: bool = True,
+                       tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Two documents link when their shingle sets have a Jaccard similarity of at
     least ``percent`` / 100; ``component_id`` is the smallest doc_id that links
     reach.  Documents without words link with nothing.  Rows that repeat a
     doc_id are returned as often and share a component; a null doc_id has none.
+
+    Bucket keys find every link.  Their number grows with the sets and with the
+    difference allowed, and small buckets also match in texts that only share a
+    passage.  Below a similarity of about 0.9, ``exact=False`` is far cheaper: it
+    takes a fixed number of minimum-hash keys per document instead.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "jaccard")
@@ -140,7 +165,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, tile_
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    sketches = written(sketch(docs, words, percent), "sketches")
+    sketches = written(sketch(docs, words, percent, exact), "sketches")
     usable = sketches.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     # Equal sets: all but the smallest document follow that one.
     groups = (usable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))

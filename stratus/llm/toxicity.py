@@ -90,7 +90,7 @@ MATCHES = [f"{how}{what}" for what in HOSTILE for how in ("", "aimed ", "negated
 class Lexicon(dict):
     """Symbol of each word; a word that was not learned itself is judged by its stem."""
 
-    def __init__(self, insults: dict[str, float], remembered: int = 300_000) -> None:
+    def __init__(self, insults: dict[str, float], remembered: int = 150_000) -> None:
         super().__init__()
         self.insults, self.remembered = insults, remembered
         self.fixed = {word: symbol for symbol, words in GRAMMAR_WORDS.items() for word in words.split()}
