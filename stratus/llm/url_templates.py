@@ -4,8 +4,8 @@ The paths of a host form a tree of segments.  Segments that vary (numbers,
 hashes, rare names) become wildcards.  A branch stays on its own only if its
 labelled URLs are blocked significantly more or less often than those of its
 parent, or if it has none; all others are merged into the wildcard branch.  A template is rejected
-if the blocked share of its labelled URLs, smoothed towards that of the host
-and of all URLs, is high.
+if the blocked share of its labelled URLs, smoothed towards one half, is high,
+so a few labels are not enough.
 """
 
 from __future__ import annotations
@@ -62,12 +62,9 @@ def template_verdicts(counts: DataFrame, depth: int, least_urls: int, z: float,
                  .where((F.col("labelled") == 0) | differs).select("host", "template", "segment", F.lit(True).alias("apart")))
         tree = tree.join(apart, ["host", "template", "segment"], "left").withColumn(
             "template", F.concat("template", F.array(F.when(F.col("apart"), F.col("segment")).otherwise("*")))).drop("apart", "segment").checkpoint()
-    everywhere = counts.agg(F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("overall"))
-    hosts = counts.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
-    prior = (F.col("host_blocked") + weight * F.coalesce("overall", F.lit(0.0))) / (F.col("host_labelled") + weight)
-    impure = (tree.groupBy("host", "template").agg(*totals).join(hosts, "host").join(F.broadcast(everywhere))
+    impure = (tree.groupBy("host", "template").agg(*totals)
               .where(F.col("labelled") > 0)
-              .where((F.col("blocked") + weight * prior) / (F.col("labelled") + weight) >= reject))
+              .where((F.col("blocked") + weight / 2) / (F.col("labelled") + weight) >= reject))
     return tree.join(impure.select("host", "template"), ["host", "template"], "left_semi").select("host", "segments")
 
 
