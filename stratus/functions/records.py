@@ -49,7 +49,8 @@ def parse_order_events(raw: DataFrame) -> DataFrame:
     JSON object with event_id, type, order_id and a parseable event_time.
     """
     p = F.from_json(F.col("data"), ORDER_EVENT_SCHEMA, {"mode": "PERMISSIVE"})
-    is_object = F.coalesce(F.trim(F.col("data")).startswith("{"), F.lit(False))
+    # from_json accepts some objects that are cut off inside an array; a whole-document parse does not.
+    is_object = F.coalesce(F.trim(F.col("data")).startswith("{"), F.lit(False)) & F.try_parse_json("data").isNotNull()
     parsed = raw.withColumn("_p", F.when(is_object, p))
     items = F.col("_p.items")
     out = parsed.select(
@@ -86,7 +87,7 @@ def parse_app_lines(lines: DataFrame) -> DataFrame:
     for anything else (trace lines that belong to the previous text line).
     """
     msg = F.col("message")
-    starts_json = F.coalesce(F.ltrim(msg).startswith("{"), F.lit(False))
+    starts_json = F.coalesce(msg.startswith("{"), F.lit(False))
     # Parsing to a map of raw JSON values keeps the object check independent of
     # which fields are present; failed parses give null in PERMISSIVE mode.
     as_map = F.from_json(msg, "MAP<STRING, STRING>", {"mode": "PERMISSIVE"})

@@ -132,4 +132,4 @@ def ua_family(user_agent="user_agent") -> Column:
 
 def lb_cluster(lb_name="lb_name") -> Column:
     """Second '/'-separated segment of a load balancer name (its cluster)."""
-    return F.split(_col(lb_name), "/").getItem(1)
+    return F.get(F.split(_col(lb_name), "/"), F.lit(1))

@@ -45,6 +45,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components not final after {max_rounds} rounds")
     return labels.select(F.col("v").alias("vertex"), F.col("c").alias("component"))
 
 
@@ -111,6 +113,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
             snap = x
             if change * contraction < tol * total:
                 break
+    else:
+        raise RuntimeError(f"ranks not within {tol} after {max_rounds} rounds")
     x = _cut(x)
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("v").alias("vertex"), (F.col("x") / F.lit(total)).alias("rank"), "out_degree")

@@ -14,41 +14,58 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 
-def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
-               bucket_seconds: int = 3600) -> DataFrame:
+def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: int) -> DataFrame:
     """Split each key's events into sessions; a pause longer than the gap starts one.
 
     Returns one row per session: keys, session_no (1-based in time order),
     session_start, session_end and requests (events in the session).  A pause of
     exactly the gap continues the session.
 
-    Plan: within (key, time bucket) a running count of breaks cuts segments;
-    segments (few per bucket) are then chained per key, where a segment joins
-    its predecessor unless the pause between them exceeds the gap.
+    Plan: two events in the same gap-wide time cell always share a session, so
+    one hash aggregation reduces the events to cells before anything is
+    shuffled; the cells are then chained per key.
     """
     gap = int(gap_seconds * MICROS)
-    bucket = int(bucket_seconds * MICROS)
-    x = (df.select(*keys, F.unix_micros(F.col(ts)).alias("_us"))
-           .where(F.col("_us").isNotNull())
-           .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket))))
-    w = Window.partitionBy(*keys, "_b").orderBy("_us")
-    brk = F.coalesce(((F.col("_us") - F.lag("_us").over(w)) > gap).cast("int"), F.lit(0))
-    x = x.withColumn("_brk", brk).withColumn(
-        "_seg", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    seg = x.groupBy(*keys, "_b", "_seg").agg(
-        F.min("_us").alias("_s"), F.max("_us").alias("_e"), F.count(F.lit(1)).alias("_n"))
-    w2 = Window.partitionBy(*keys).orderBy("_b", "_seg")
-    new = F.coalesce(((F.col("_s") - F.lag("_e").over(w2)) > gap).cast("int"), F.lit(1))
-    seg = seg.withColumn("_new", new).withColumn(
+    cells = (df.select(*keys, F.unix_micros(F.col(ts)).alias("_us")).where(F.col("_us").isNotNull())
+               .groupBy(*keys, F.floor(F.col("_us") / F.lit(gap)).alias("_b"))
+               .agg(F.min("_us").alias("_s"), F.max("_us").alias("_e"), F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(*keys).orderBy("_b")
+    new = F.coalesce(((F.col("_s") - F.lag("_e").over(w)) > gap).cast("int"), F.lit(1))
+    cells = cells.withColumn("_new", new).withColumn(
         "session_no",
-        F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    return seg.groupBy(*keys, "session_no").agg(
+        F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    return cells.groupBy(*keys, "session_no").agg(
         F.timestamp_micros(F.min("_s")).alias("session_start"),
         F.timestamp_micros(F.max("_e")).alias("session_end"),
         F.sum("_n").cast("bigint").alias("requests"),
     )
 
 
+def trailing_sums(df: DataFrame, keys: list[str], ts: str, width_seconds: int,
+                  measures: dict[str, Column]) -> DataFrame:
+    """Sum, for every row, each measure over the rows of its key with time in [ts - width, ts].
+
+    Both ends are included; null measures count as 0.  A row is added at its time
+    and taken off again once it is older than the width, so each answer is a
+    running total: the cost grows with the rows, not with the rows per window.
+    Totals run within one time bucket of a key, into which the rows of the
+    bucket before are carried.
+    """
+    width = int(width_seconds * MICROS)
+    steps = {f"_d_{name}": F.coalesce(value, F.lit(0)) for name, value in measures.items()}
+    own = (df.withColumns(steps).withColumn("_us", F.unix_micros(F.col(ts)))
+             .withColumn("_b", F.floor(F.col("_us") / F.lit(width))).withColumn("_own", F.lit(True)))
+    before = own.groupBy(*keys, "_b", "_us").agg(*[F.sum(c).alias(c) for c in steps])
+    enters = before.select(*keys, (F.col("_b") + 1).alias("_b"), ((F.col("_b") + 1) * width - 1).alias("_us"), *steps)
+    leaves = before.select(*keys, (F.col("_b") + 1).alias("_b"), (F.col("_us") + width + 1).alias("_us"),
+                           *[(-F.col(c)).alias(c) for c in steps])
+    carried = enters.unionByName(leaves).withColumn("_own", F.lit(False))
+    w = Window.partitionBy(*keys, "_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = own.unionByName(carried, allowMissingColumns=True).select(
+        "*", *[F.sum(f"_d_{name}").over(w).alias(name) for name in measures])
+    return totals.where(F.col("_own")).drop("_us", "_b", "_own", *steps)
+
+
 def trailing(df: DataFrame, keys: list[str], ts: str, width_seconds: int,
              measures: dict[str, Column]) -> DataFrame:
     """Aggregate, for every row, the rows of its key with time in [ts - width, ts].

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratus.functions import web
 from stratus.operators.quantiles import exact_quantiles, median_absolute_deviation
 from stratus.operators.ranking import top_k_per_group
-from stratus.operators.windows import sessionize, trailing
+from stratus.operators.windows import sessionize, trailing_sums
 from stratus.plans.base import (DAY_SQL, PATH_SQL, REQUESTS_SQL, SERVICE_SQL, requests,
                                 with_request_fields)
 
@@ -110,9 +110,11 @@ def latency_bytes_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per service: mean, sample stddev, latency/size correlation and exact quartiles."""
     r = with_request_fields(requests(spark, base_dir, "target_group", "target_time", "sent_bytes"))
     r = r.where(F.col("target_group").isNotNull() & (F.col("target_time") >= 0))
+    sent = F.col("sent_bytes").cast("double")
     stats = r.groupBy("service").agg(
         F.avg("target_time").alias("mean"), F.stddev_samp("target_time").alias("stddev"),
-        F.corr("target_time", F.col("sent_bytes").cast("double")).alias("corr"))
+        # Null for constant values, where the built-in correlation divides by zero.
+        F.try_divide(F.covar_pop("target_time", sent), F.stddev_pop("target_time") * F.stddev_pop(sent)).alias("corr"))
     q = exact_quantiles(r, ["service"], "target_time", {"q25": 0.25, "q75": 0.75})
     return q.join(stats, "service").select("service", "n", "mean", "stddev", "corr", "q25", "q75")
 
@@ -378,9 +380,9 @@ def client_trailing_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each non-health-check request, its client's requests and bytes in the hour up to it."""
     r = requests(spark, base_dir, "client_ip", "ts", "url", "sent_bytes")
     r = r.where(~web.is_health_check("url")).drop("url")
-    return trailing(r, ["client_ip"], "ts", 3600, {
-        "n_last_hour": F.count(F.lit(1)),
-        "bytes_last_hour": F.sum("sent_bytes"),
+    return trailing_sums(r, ["client_ip"], "ts", 3600, {
+        "n_last_hour": F.lit(1),
+        "bytes_last_hour": F.col("sent_bytes"),
     }).select("trace_id", "client_ip", "ts", "n_last_hour", F.col("bytes_last_hour").cast("bigint"))
 
 

@@ -268,7 +268,7 @@ def shared_cost_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
                 .groupBy(F.col("resource_id").alias("_lb"), F.col("usage_day").alias("day"))
                 .agg(F.sum("unblended_cost").cast(COST).alias("_cost")))
     r = with_request_fields(requests(spark, base_dir, "ts", "lb_name", "target_group"))
-    r = r.where(F.col("target_group").isNotNull()).withColumn("cluster", F.split("lb_name", "/").getItem(1))
+    r = r.where(F.col("target_group").isNotNull()).withColumn("cluster", F.get(F.split("lb_name", "/"), F.lit(1)))
     per = r.groupBy("cluster", "day", "service").agg(F.count(F.lit(1)).alias("requests"))
     per = per.withColumn("_tot", F.sum("requests").over(Window.partitionBy("cluster", "day")))
     j = per.join(shared, (F.concat(F.col("cluster"), F.lit("-lb")) == F.col("_lb")) & (per.day == shared.day))

@@ -62,7 +62,8 @@ def incident_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     rejected = rej.select("cluster", "ts", F.lit("rejected_traffic").alias("kind"), F.col("task_id").alias("subject"),
                           F.concat(F.col("count").cast("string"), F.lit(" rejected flows from "),
                                    F.col("_src").cast("string"), F.lit(" sources")).alias("detail"), "count")
-    return dep.unionByName(alarm).unionByName(err).unionByName(rejected).select(*TIMELINE_COLUMNS)
+    return dep.unionByName(alarm).unionByName(err).unionByName(rejected).select(*TIMELINE_COLUMNS).orderBy(
+        "cluster", "ts", "kind", "subject")
 
 
 def error_bursts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def table_quality_profile(spark: SparkSession, base_dir: str, enforce: bool = Tr
         bad = (profile.where(F.col("nulls") > 0)
                       .where(F.struct("table_name", "column_name").isin(
                           *[F.struct(F.lit(t), F.lit(c)) for t, c in promised]))
-                      .select("table_name", "column_name", "nulls").limit(20).collect())
+                      .select("table_name", "column_name", "nulls").collect())
         if bad:
             raise QualityGateError(f"never-null columns hold nulls: {[tuple(r) for r in bad]}")
     return profile

@@ -151,14 +151,14 @@ def heavy_hitter_ips(spark: SparkSession, base_dir: str, share: float = 0.01) ->
 
     With k counters per day and task, every estimate is within N/(k+1) below the
     true count (N = the day's requests).  Reporting estimates of at least
-    share - 1/(2*k) of N therefore lists every client at or above ``share`` and
-    none below share - 1/k.
+    share - 1/(k+1) of N therefore lists every client at or above ``share`` and
+    none below that bound.
     """
     k = HEAVY_HITTER_COUNTERS
     r = with_request_fields(requests(spark, base_dir, "ts", "client_ip"))
     r = r.withColumn("_d", F.datediff("day", F.lit("1970-01-01").cast("date")))
     est = frequent_items(r, "_d", "client_ip", k)
-    out = est.where(F.col("count_lower") >= F.col("group_rows") * F.lit(share - 1.0 / (2 * k)))
+    out = est.where(F.col("count_lower") >= F.floor(F.col("group_rows") * F.lit(share - 1.0 / (k + 1))))
     return out.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("_d").cast("int")).alias("day"),
                       "client_ip", F.col("count_lower").cast("bigint").alias("requests"))
 

@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # CSV options that keep null apart from empty text and keep embedded quotes,
-# commas and newlines intact.
+# commas, newlines and outer spaces intact.  Null is written as \\N, so a text
+# of exactly these two characters cannot be told from null.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
     "multiLine": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -25,8 +28,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    opts = dict(CSV_OPTIONS)
-    opts["mode"] = "FAILFAST"
+    opts = CSV_OPTIONS | {"mode": "FAILFAST", "emptyValue": ""}
     return spark.read.schema(schema).options(**opts).csv(path)
 
 

@@ -78,12 +78,13 @@ def _ingest_batch(root: str):
             prior = (spark.read.parquet(events_path)
                           .where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
                           .select("event_id"))
-            ev = ev.join(prior, "event_id", "left_anti")
+            new = ev.join(prior, "event_id", "left_anti")
         except Exception as exc:  # first batch: the table does not exist yet
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) \
                     and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        (ev.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            new = ev
+        (new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch").parquet(events_path))
         parsed.unpersist()
         ev.unpersist()
@@ -293,11 +294,12 @@ def _curate_batch(root: str):
         try:
             prior = (spark.read.parquet(path).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
                           .select("trace_id"))
-            cur = cur.join(prior, "trace_id", "left_anti")
+            new = cur.join(prior, "trace_id", "left_anti")
         except Exception as exc:  # first batch: the table does not exist yet
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        (cur.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            new = cur
+        (new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
         cur.unpersist()
     return body

@@ -25,7 +25,7 @@ def test_sessionize_gap_boundaries(spark):
     rows = [("a", ts(0)), ("a", ts(30)), ("a", ts(60.01)), ("a", ts(60.01)), ("b", ts(5)),
             ("a", ts(59)), ("b", ts(200))]
     df = spark.createDataFrame(rows, "k STRING, ts TIMESTAMP")
-    out = sorted(tuple(r) for r in sessionize(df, ["k"], "ts", 1800, bucket_seconds=600)
+    out = sorted(tuple(r) for r in sessionize(df, ["k"], "ts", 1800)
                  .select("k", "session_no", "requests").collect())
     # A pause of exactly 30 minutes continues a session; one just over starts another.
     assert out == [("a", 1, 5), ("b", 1, 1), ("b", 2, 1)]
