@@ -8,7 +8,7 @@ adaptive skew splitting for a large one.  None of them compares all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
@@ -30,36 +30,32 @@ def range_lookup(points: DataFrame, point: Column, ranges: DataFrame, lo: str, h
     return p.join(r, cond, how).drop("_blk", "_pblk", "_pt")
 
 
-def asof_join(left: DataFrame, right: DataFrame, left_id: list[str], by: list[tuple[str, str]],
-              left_ts: str, right_ts: str, tolerance_seconds: int,
-              right_cols: list[str]) -> DataFrame:
+def asof_join(left: DataFrame, right: DataFrame, by: list[tuple[str, str]], left_ts: str, right_ts: str,
+              tolerance_seconds: int, right_cols: list[str]) -> DataFrame:
     """For each left row, the right row of the same key with the greatest time
-    t <= left time and left time - t < tolerance; null columns when none.
+    t <= left time and left time - t < tolerance; null columns when none.  Of
+    right rows with equal key and time, that with the greatest columns counts.
 
-    ``by`` pairs (left column, right column).  The right side is copied into the
-    bucket of its time and the next one, so a left row meets only right rows of
-    its own and the previous tolerance-wide bucket.  The best match per left row
-    is chosen with a max over a struct ordered by right time (no sort).
+    ``by`` pairs (left column, right column).  A right row holds from its time
+    until the next one of its key or the end of the tolerance, so a left row
+    matches at most one.  The right side is copied into the tolerance-wide
+    bucket of its time and the next one, and the join runs on (key, bucket).
     """
     tol = int(tolerance_seconds * MICROS)
-    lb = F.floor(F.unix_micros(F.col(left_ts)) / F.lit(tol))
-    r = right.select(*[F.col(rc).alias(f"_r_{lc}") for lc, rc in by],
-                     F.col(right_ts).alias("_rts"), *[F.col(c).alias(f"_rc_{c}") for c in right_cols])
-    base = F.floor(F.unix_micros(F.col("_rts")) / F.lit(tol))
-    r = r.withColumn("_rb", F.explode(F.array(base, base + 1)))
-    lsel = left.withColumn("_lb", lb)
-    cond = F.col("_lb") == F.col("_rb")
-    for lc, _ in by:
-        cond = cond & (F.col(lc) == F.col(f"_r_{lc}"))
-    cond = cond & (F.col("_rts") <= F.col(left_ts)) & (
-        (F.unix_micros(F.col(left_ts)) - F.unix_micros(F.col("_rts"))) < tol)
-    j = lsel.join(r, cond, "left")
-    best = F.max(F.when(F.col("_rts").isNotNull(),
-                        F.struct(F.col("_rts"), *[F.col(f"_rc_{c}") for c in right_cols])))
-    keep = [c for c in left.columns if c not in left_id]
-    agg = j.groupBy(*left_id).agg(*[F.first(c).alias(c) for c in keep], best.alias("_best"))
-    return agg.select(*left_id, *keep, F.col("_best._rts").alias(right_ts),
-                      *[F.col(f"_best._rc_{c}").alias(c) for c in right_cols])
+    keys = [f"_r_{lc}" for lc, _ in by]
+    r = right.select(*[F.col(rc).alias(key) for key, (_, rc) in zip(keys, by)], F.col(right_ts).alias("_rts"),
+                     F.unix_micros(right_ts).alias("_from"), *[F.col(c).alias(f"_rc_{c}") for c in right_cols])
+    following = Window.partitionBy(*keys).orderBy("_from", *[f"_rc_{c}" for c in right_cols])
+    r = r.where(F.col("_from").isNotNull()).withColumn(
+        "_until", F.least(F.lead("_from").over(following), F.col("_from") + tol))
+    base = F.floor(F.col("_from") / F.lit(tol))
+    r = r.where(F.col("_from") < F.col("_until")).withColumn("_rb", F.explode(F.array(base, base + 1)))
+    at = F.unix_micros(left_ts)
+    cond = (F.floor(at / F.lit(tol)) == F.col("_rb")) & (at >= F.col("_from")) & (at < F.col("_until"))
+    for key, (lc, _) in zip(keys, by):
+        cond = cond & (F.col(lc) == F.col(key))
+    return left.join(r, cond, "left").select(*left.columns, F.col("_rts").alias(right_ts),
+                                             *[F.col(f"_rc_{c}").alias(c) for c in right_cols])
 
 
 def interval_join(left: DataFrame, right: DataFrame, by: list[tuple[str, str]],

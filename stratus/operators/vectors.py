@@ -6,8 +6,8 @@ The work is therefore organised so that no task and no row ever holds more than
 two bounded blocks: vectors are hashed into blocks of at most about
 ``block_rows`` rows, every (query block, corpus block) pair becomes one group
 of a cogroup (each vector is copied once per block, not once per vector), and
-each group is scored with one BLAS matrix product that keeps only the best few
-candidates per query.  The finalists' similarities are then recomputed in the
+each group is scored with one BLAS matrix product that keeps each query's best
+candidates and all that equal them within rounding.  The finalists' similarities are then recomputed in the
 JVM with the plain formula dot(a, b) / (|a| |b|) in double precision and ranked
 by (similarity desc, id asc).
 """
@@ -19,16 +19,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# More than the products of unit vectors can differ from the plain formula.
+ROUNDING = 1e-9
+
 
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, t: acc + t)
 
 
-def _dist(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0),
-                              lambda acc, t: acc + t))
-
-
 def valid_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     """Non-null, non-empty vectors without null elements and with non-zero norm, as doubles."""
     v = F.col(vec_col)
@@ -36,15 +34,22 @@ def valid_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     x = df.where(ok).select(F.col(id_col).alias("_id"), F.transform(v, lambda e: e.cast("double")).alias("_v"))
     x = x.withColumn("_norm", F.sqrt(F.aggregate("_v", F.lit(0.0), lambda acc, e: acc + e * e)))
     x = x.where(F.col("_norm") > 0)
-    return x.select("_id", "_v", "_norm", F.size("_v").alias("_dim"),
-                    F.transform("_v", lambda e: e / F.col("_norm")).alias("_u"))
+    return x.select("_id", "_v")
 
 
-def nearest_neighbours(df: DataFrame, id_col: str, vec_col: str, k: int, block_rows: int = 4096,
-                       spare: int = 4) -> DataFrame:
+def nearest_neighbours(df: DataFrame, id_col: str, vec_col: str, k: int, block_rows: int = 4096) -> DataFrame:
     """(vec_id, rank, neighbor_id, similarity): the k most similar other vectors of equal
-    length, by cosine similarity descending, ties by neighbour id ascending."""
-    x = valid_vectors(df, id_col, vec_col).checkpoint(eager=True)
+    length, by cosine similarity descending, ties by neighbour id ascending.
+
+    Equal vectors are searched once.  Of each group of them only the k + 1
+    smallest ids can be among anyone's neighbours.
+    """
+    members = valid_vectors(df, id_col, vec_col).checkpoint(eager=True)
+    lead = members.groupBy("_v").agg(F.min("_id").alias("_id"))
+    x = lead.select("_id", "_v", F.sqrt(F.aggregate("_v", F.lit(0.0), lambda acc, e: acc + e * e)).alias("_norm"))
+    x = x.select("*", F.size("_v").alias("_dim"), F.transform("_v", lambda e: e / F.col("_norm")).alias("_u"))
+    x = x.checkpoint(eager=True)
+    group = members.select("_id", "_v").join(x.select(F.col("_id").alias("_lead"), "_v"), "_v").select("_lead", "_id").distinct()
     counts = {r[0]: r[1] for r in x.groupBy("_dim").count().collect()}
     if not counts:
         return df.sparkSession.createDataFrame([], "vec_id BIGINT, rank INT, neighbor_id BIGINT, similarity DOUBLE")
@@ -56,39 +61,41 @@ def nearest_neighbours(df: DataFrame, id_col: str, vec_col: str, k: int, block_r
     every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     q = xb.select("_dim", F.col("_b").alias("_qb"), every.alias("_cb"), "_id", "_u")
     c = xb.select("_dim", every.alias("_qb"), F.col("_b").alias("_cb"), "_id", "_u")
-    keep = k + spare
+    rounding = ROUNDING
 
     def score(qdf, cdf):
         # Self-contained so that it ships to Python workers by value.
         import numpy as np
         import pandas as pd
 
-        cols = ["_id", "_nid", "_s"]
         if len(qdf) == 0 or len(cdf) == 0:
-            return pd.DataFrame({c_: [] for c_ in cols}).astype({"_id": "int64", "_nid": "int64", "_s": "float64"})
-        qm = np.vstack(qdf["_u"].to_numpy())
-        cm = np.vstack(cdf["_u"].to_numpy())
-        qid = qdf["_id"].to_numpy(dtype="int64")
-        cid = cdf["_id"].to_numpy(dtype="int64")
-        sims = qm @ cm.T
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        m = min(keep, len(cid))
-        top = np.argpartition(-sims, m - 1, axis=1)[:, :m]
-        rows = np.repeat(np.arange(len(qid)), m)
-        picked = top.reshape(-1)
-        vals = sims[rows, picked]
-        ok = np.isfinite(vals)
-        return pd.DataFrame({"_id": qid[rows][ok], "_nid": cid[picked][ok], "_s": vals[ok]})
+            return pd.DataFrame({c_: [] for c_ in ["_id", "_nid", "_s"]}).astype({"_id": "int64", "_nid": "int64", "_s": "float64"})
+        sims = np.vstack(qdf["_u"].to_numpy()) @ np.vstack(cdf["_u"].to_numpy()).T
+        # All that may belong to the k + 1 best: the query's own vector is among them.
+        last = max(0, len(cdf) - k - 1)
+        bar = np.partition(sims, last, axis=1)[:, last] - rounding
+        row, column = np.nonzero(sims >= bar[:, None])
+        return pd.DataFrame({"_id": qdf["_id"].to_numpy("int64")[row], "_nid": cdf["_id"].to_numpy("int64")[column],
+                             "_s": sims[row, column]})
 
     cands = (q.groupBy("_dim", "_qb", "_cb").cogroup(c.groupBy("_dim", "_qb", "_cb"))
               .applyInPandas(score, "_id LONG, _nid LONG, _s DOUBLE"))
-    w = Window.partitionBy("_id").orderBy(F.desc("_s"), F.asc("_nid"))
-    finalists = cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
+    place = F.row_number().over(Window.partitionBy("_id").orderBy(F.desc("_s")))
+    bar = F.min(F.when(F.col("_place") <= k + 1, F.col("_s"))).over(Window.partitionBy("_id"))
+    finalists = (cands.withColumn("_place", place).withColumn("_bar", bar - rounding)
+                      .where(F.col("_s") >= F.col("_bar")).select("_id", "_nid"))
     va = x.select("_id", F.col("_v").alias("_va"), F.col("_norm").alias("_na"))
     vb = x.select(F.col("_id").alias("_nid"), F.col("_v").alias("_vb"), F.col("_norm").alias("_nb2"))
     exact = (finalists.join(va, "_id").join(vb, "_nid")
              .select("_id", "_nid", (_dot(F.col("_va"), F.col("_vb")) / (F.col("_na") * F.col("_nb2")))
                      .alias("similarity")))
-    w2 = Window.partitionBy("_id").orderBy(F.desc("similarity"), F.asc("_nid"))
-    out = exact.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k)
-    return out.select(F.col("_id").alias("vec_id"), "rank", F.col("_nid").alias("neighbor_id"), "similarity")
+    smallest = F.row_number().over(Window.partitionBy("_lead").orderBy("_id"))
+    found = group.withColumn("_place", smallest).where(F.col("_place") <= k + 1).select(
+        F.col("_lead").alias("_nid"), F.col("_id").alias("neighbor_id"))
+    best = F.row_number().over(Window.partitionBy("_lead").orderBy(F.desc("similarity"), F.asc("neighbor_id")))
+    per_group = (exact.join(found, "_nid").select(F.col("_id").alias("_lead"), "neighbor_id", "similarity")
+                      .withColumn("_place", best).where(F.col("_place") <= k + 1).drop("_place"))
+    own = Window.partitionBy("vec_id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
+    out = (group.select("_lead", F.col("_id").alias("vec_id")).join(per_group, "_lead")
+                .where(F.col("vec_id") != F.col("neighbor_id")).withColumn("rank", F.row_number().over(own).cast("int")))
+    return out.where(F.col("rank") <= k).select("vec_id", "rank", "neighbor_id", "similarity")

@@ -118,8 +118,13 @@ def incident_root_cause_ranking(spark: SparkSession, base_dir: str) -> DataFrame
     # Candidates fall in [burst_start - 30 min, burst_end]; bursts are joined on the
     # lookback span and the part inside the burst is checked exactly.
     pairs = interval_join(b, c, [("_bs", "_cs")], "_from", "cause_ts", lead)
-    inside = (b.join(c, (F.col("_bs") == F.col("_cs")) & (F.col("cause_ts") >= F.col("burst_start"))
-                     & (F.col("cause_ts") <= F.col("burst_end"))))
+    def hour(ts: str) -> F.Column:
+        return F.floor(F.unix_seconds(ts) / 3600)
+
+    inside = (b.withColumn("_hour", F.explode(F.sequence(hour("burst_start"), hour("burst_end"))))
+               .join(c.withColumn("_cause_hour", hour("cause_ts")),
+                     (F.col("_bs") == F.col("_cs")) & (F.col("_hour") == F.col("_cause_hour"))
+                     & (F.col("cause_ts") >= F.col("burst_start")) & (F.col("cause_ts") <= F.col("burst_end"))))
     pairs = pairs.unionByName(inside.select(*pairs.columns))
     weight = F.coalesce(*[F.when(F.col("cause_kind") == k, F.lit(v)) for k, v in CAUSE_WEIGHTS.items()])
     secs = F.greatest(F.lit(0.0), (F.unix_micros("burst_start") - F.unix_micros("cause_ts")) / F.lit(1e6))

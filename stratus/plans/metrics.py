@@ -52,13 +52,11 @@ def metric_ingest(spark: SparkSession, base_dir: str, table_path: str | None = N
     mp = table(spark, base_dir, "metric_points").select(*SERIES, "value", "unit", "received_ts")
     v = mp.where(F.col("value").isNotNull())
     best = F.max(F.struct("received_ts", "value", "unit"))
-    batch = v.groupBy(*SERIES).agg(
-        best.alias("_b"), F.count_distinct("value", "received_ts").cast("int").alias("n_versions"))
-    batch = batch.select(*SERIES, F.col("_b.received_ts").alias("received_ts"),
-                         F.col("_b.value").alias("value"), F.col("_b.unit").alias("unit"), "n_versions")
+    versions = F.collect_set(F.struct("received_ts", "value"))
+    batch = v.groupBy(*SERIES).agg(best.alias("_b"), versions.alias("versions")).select(*SERIES, "_b.*", "versions")
     path = table_path or f"{job_folder(spark, 'metric_ingest')}/metric_current"
-    merged = merge_keyed(spark, path, batch, SERIES, ["received_ts", "value"])
-    return merged.select(*SERIES, "value", "unit", "n_versions")
+    merged = merge_keyed(spark, path, batch, SERIES, ["received_ts", "value"], united="versions")
+    return merged.select(*SERIES, "value", "unit", F.size("versions").alias("n_versions"))
 
 
 METRIC_INGEST_SQL = f"""

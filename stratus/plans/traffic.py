@@ -170,7 +170,7 @@ def request_asof_cpu(spark: SparkSession, base_dir: str) -> DataFrame:
     r = r.join(tasks, "target_ip", "left").drop("target_ip")
     cpu = current_points(spark, base_dir, "CPUUtilization").select(
         F.col("resource_id").alias("task_id"), F.col("ts").alias("cpu_ts"), F.col("value").alias("cpu"))
-    j = asof_join(r, cpu, ["trace_id"], [("task_id", "task_id")], "ts", "cpu_ts", 600, ["cpu"])
+    j = asof_join(r, cpu, [("task_id", "task_id")], "ts", "cpu_ts", 600, ["cpu"])
     return j.select("trace_id", "task_id", "cpu_ts", "cpu")
 
 
@@ -189,7 +189,9 @@ def request_log_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and service: requests, those logged by the application, and those with an app error."""
     r = with_request_fields(requests(spark, base_dir, "ts", "target_group"))
     r = r.where(F.col("target_group").isNotNull())
-    lines = parse_app_lines(distinct_by(table(spark, base_dir, "app_log"), "event_id", ["message"]))
+    # Repeated lines cannot change whether a request was logged or had an error.
+    lines = parse_app_lines(table(spark, base_dir, "app_log").select("event_id", "message")
+                            .where(F.col("message").startswith("{")))
     per_trace = (lines.where((F.col("kind") == "json") & F.col("trace_id").isNotNull())
                       .groupBy("trace_id")
                       .agg(F.max(F.coalesce(F.col("level") == "ERROR", F.lit(False))).alias("_err")))
@@ -275,10 +277,11 @@ def deploy_error_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     dep = deployments(spark, base_dir)
     win = dep.select("event_id", "event_time", F.col("cluster").alias("_dc"), F.col("service").alias("_ds"),
                      (F.col("event_time") - F.expr("INTERVAL 30 MINUTES")).alias("_from"))
-    r = requests(spark, base_dir, "ts", "lb_name", "target_group", "status")
-    r = r.select(F.col("ts").alias("_ts"), web.lb_cluster("lb_name").alias("_rc"),
+    r = table(spark, base_dir, "access_log")
+    r = r.select("trace_id", F.col("ts").alias("_ts"), web.lb_cluster("lb_name").alias("_rc"),
                  web.service_of("target_group").alias("_rs"), F.col("status").alias("_st"))
-    pairs = interval_join(win, r, [("_dc", "_rc"), ("_ds", "_rs")], "_from", "_ts", 3600)
+    # Repeated log rows are dropped after the join, which leaves few requests.
+    pairs = interval_join(win, r, [("_dc", "_rc"), ("_ds", "_rs")], "_from", "_ts", 3600).distinct()
     after = F.col("_ts") >= F.col("event_time")
     five = F.col("_st").between(500, 599)
     agg = pairs.groupBy("event_id").agg(

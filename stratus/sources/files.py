@@ -47,10 +47,10 @@ def read_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_orc(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.orc(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).orc(path)
+    else:
+        df.write.mode("overwrite").orc(path)
 
 
 def read_orc(spark: SparkSession, path: str) -> DataFrame:

@@ -17,8 +17,12 @@ from stratus.session import new_work_dir
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``by``, replacing only the partitions it contains.
+
+    Rows are gathered by partition first, in files of a sensible size, instead
+    of one file per task and partition.
+    """
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by).format(fmt).save(path))
 
 
@@ -62,13 +66,14 @@ def read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def merge_keyed(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str],
-                order: list[str], deleted: Column | None = None) -> DataFrame:
+                order: list[str], deleted: Column | None = None, united: str | None = None) -> DataFrame:
     """Merge ``incoming`` into the keyed table at ``table`` and return its live rows.
 
     Per key the row greatest by ``order`` wins, whether it is already stored or
     incoming; ``deleted`` marks incoming rows that delete their key.  Applying
     the same rows again, or in any split ordered by ``order``, yields the same
-    table.
+    table.  ``united`` names an array column that holds the distinct elements
+    of all rows of a key instead of those of the winner.
     """
     snaps = _snapshots(spark, table)
     inc = incoming.withColumn("_deleted", F.coalesce(deleted, F.lit(False)) if deleted is not None
@@ -82,8 +87,9 @@ def merge_keyed(spark: SparkSession, table: str, incoming: DataFrame, keys: list
     cols = [c for c in both.columns if c not in keys]
     best = F.max(F.struct(*[F.col(c) for c in order],
                           *[F.col(c).alias(f"_v_{c}") for c in cols]))
-    merged = both.groupBy(*keys).agg(best.alias("_b")).select(
-        *keys, *[F.col(f"_b._v_{c}").alias(c) for c in cols])
+    parts = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(united)))).alias("_u")] if united else []
+    merged = both.groupBy(*keys).agg(best.alias("_b"), *parts).select(
+        *keys, *[F.col("_u" if c == united else f"_b._v_{c}").alias(c) for c in cols])
     nxt = (snaps[-1] + 1) if snaps else 0
     merged.select(*both.columns).write.mode("errorifexists").parquet(
         f"{table.rstrip('/')}/snapshot={nxt}")

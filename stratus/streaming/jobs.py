@@ -2,9 +2,9 @@
 
 Every job reads its landing folder with a declared schema, keeps its state and
 progress in a checkpoint under the shared work folder, and can be stopped and
-restarted without changing its final result.  Each registered job replays the
-given table through the stream in two runs (half of the files, a stop, then
-the rest) and returns the sink's final contents as a table.
+restarted without changing its final result.  Each job replays the given table
+through the stream in several runs, each of which resumes where the last one
+stopped, and returns the sink's final contents as a table.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ WAVES = 4
 
 def _replay(spark: SparkSession, base_dir: str, name: str, order: str, job: str, start_query,
             root: str | None = None) -> str:
-    """Land the table in waves and run ``start_query(stream, root)`` before and after a restart.
+    """Land the table in waves and run ``start_query(stream, root)`` after each.
 
     ``order`` is the delivery order: a time column, or "_file_order" for the
     order of rows in the delivered table itself.
@@ -43,10 +43,8 @@ def _replay(spark: SparkSession, base_dir: str, name: str, order: str, job: str,
     src = table(spark, base_dir, name)
     if order == "_file_order":
         src = src.withColumn("_file_order", F.monotonically_increasing_id())
-    land_in_waves(spark, src, landing, order, WAVES, 0, WAVES // 2)
-    start_query(file_stream(spark, landing, SCHEMAS[name]), root)
-    land_in_waves(spark, src, landing, order, WAVES, WAVES // 2, WAVES)
-    start_query(file_stream(spark, landing, SCHEMAS[name]), root)
+    for _ in land_in_waves(src, landing, order, WAVES):
+        start_query(file_stream(spark, landing, SCHEMAS[name]), root)
     return root
 
 
@@ -103,16 +101,22 @@ def _valid_events(stream: DataFrame) -> DataFrame:
     return parse_order_events(stream).where(F.col("valid"))
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """The earliest record of each event id in each ten minutes of arrival, kept until ten minutes later."""
+    p = parse_order_events(stream).where(F.col("event_id").isNotNull()).withWatermark("arrival_ts", "10 minutes")
+    first = F.min(F.struct("arrival_ts", "sequence_number"))
+    return p.groupBy("event_id", F.window("arrival_ts", "10 minutes")).agg(first.alias("first")).select("event_id", "first")
+
+
 def stream_order_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """First arrival of each event id; seen ids expire ten minutes after first arrival."""
     def start(stream, root):
-        p = parse_order_events(stream).where(F.col("event_id").isNotNull())
-        d = (p.withWatermark("arrival_ts", "10 minutes").dropDuplicatesWithinWatermark(["event_id"])
-              .select("event_id", "sequence_number", "arrival_ts"))
-        run_available(d.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
+        run_available(first_arrivals(stream).writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/out")),
                       f"{root}/checkpoint")
     root = _replay(spark, base_dir, "order_stream", "arrival_ts", "stream_order_dedup", start)
-    return spark.read.parquet(f"{root}/out")
+    # Copies that arrive just before and just after full ten minutes meet here.
+    first = read_log(spark, f"{root}/out").groupBy("event_id").agg(F.min("first").alias("first"))
+    return first.select("event_id", "first.sequence_number", "first.arrival_ts")
 
 
 def order_late_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,27 +141,43 @@ def order_late_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_log(spark, f"{root}/on_time").unionByName(read_log(spark, f"{root}/late")).drop("_batch")
 
 
+def _revenue_batch(root: str):
+    """foreachBatch body of the hourly revenue.
+
+    The batch's created orders are logged under its id.  Every hour that it
+    touches is then totalled anew from all batches so far, each event by its
+    earliest arrival, so neither copies nor their order change a total.
+    """
+    def body(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("arrival_ts", "sequence_number", "event_time", "amount")).alias("_f")
+        hour = F.date_trunc("hour", "event_time")
+        events = (_valid_events(batch).where(F.col("event_type") == "ORDER_CREATED").groupBy("event_id").agg(first)
+                  .select("event_id", "_f.*").withColumn("window_start", hour).withColumn("day", F.to_date("event_time")))
+        events.write.mode("overwrite").partitionBy("day").parquet(f"{root}/events/_batch={batch_id}")
+        log = (batch.sparkSession.read.schema(events.withColumn("_batch", F.lit(batch_id)).schema)
+                    .parquet(f"{root}/events").where(F.col("_batch") <= batch_id))
+        touched = log.where(F.col("_batch") == batch_id).select("day", "window_start").distinct()
+        days = [r[0] for r in touched.select("day").distinct().collect()]
+        current = (log.where(F.col("day").isin(days)).join(touched, ["day", "window_start"], "left_semi")
+                      .groupBy("event_id").agg(first).select("_f.*").withColumn("window_start", hour))
+        counted = current.where(F.col("arrival_ts") <= F.col("window_start") + F.expr("INTERVAL 8 HOURS"))
+        counted.groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("bigint").alias("revenue")
+        ).write.mode("overwrite").parquet(f"{root}/out/_batch={batch_id}")
+    return body
+
+
 def stream_order_revenue_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly created-order counts and revenue by event time, tolerating 7 hours of lateness.
+    """Hourly created-order counts and revenue by event time.
 
     An event counts unless its first arrival is more than 7 hours after its
-    window's end; the watermark trails by slightly more, so Spark never drops
-    an event that counts.  Window totals are upserted per micro-batch.
+    window's end.
     """
     def start(stream, root):
-        e = (_valid_events(stream).where(F.col("event_type") == "ORDER_CREATED")
-             .withWatermark("event_time", "7 hours 5 minutes").dropDuplicatesWithinWatermark(["event_id"]))
-        w = F.window("event_time", "1 hour")
-        e = e.withColumn("_w", w).where(
-            F.col("arrival_ts") <= F.col("_w.end") + F.expr("INTERVAL 7 HOURS"))
-        agg = e.groupBy("_w").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"))
-        agg = agg.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                         "orders", F.col("revenue").cast("bigint").alias("revenue"))
-        run_available(agg.writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/out")),
-                      f"{root}/checkpoint")
+        run_available(stream.writeStream.foreachBatch(_revenue_batch(root)), f"{root}/checkpoint")
     root = _replay(spark, base_dir, "order_stream", "arrival_ts", "stream_order_revenue", start)
     return latest_per_key(read_log(spark, f"{root}/out"), ["window_start"]).select(
-        "window_start", "window_end", "orders", "revenue")
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "orders", "revenue")
 
 
 def stream_order_payment_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,23 +271,27 @@ def stream_order_state(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ request stream
 
 
-def _requests_stream(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("ts", "7 hours").dropDuplicatesWithinWatermark(["trace_id"])
+def _count_per_window(root: str, length: str, slide: str):
+    """Logs how many newly landed rows (service, ts) each batch adds to each service and window."""
+    def count(new_rows: DataFrame, batch_id: int) -> None:
+        added = new_rows.groupBy("service", F.window("ts", length, slide).alias("_w")).agg(F.count(F.lit(1)).alias("n"))
+        added.select("service", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n") \
+             .write.mode("overwrite").parquet(f"{root}/counts/_batch={batch_id}")
+    return count
+
+
+def _window_totals(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_log(spark, f"{root}/counts").groupBy("service", "window_start", "window_end").agg(F.sum("n").alias(name))
 
 
 def stream_request_rate_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests per service in one-hour windows sliding every 15 minutes."""
+    """Requests per service in one-hour windows sliding every 15 minutes, however late they are read."""
     def start(stream, root):
-        r = _requests_stream(stream).withColumn("service", web.service_of("target_group"))
-        agg = r.groupBy(F.window("ts", "1 hour", "15 minutes").alias("_w"), "service").agg(
-            F.count(F.lit(1)).alias("requests"))
-        agg = agg.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                         "service", "requests")
-        run_available(agg.writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/out")),
-                      f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "access_log", "ts", "stream_request_rate", start)
-    return latest_per_key(read_log(spark, f"{root}/out"), ["window_start", "window_end", "service"]).select(
-        "window_start", "window_end", "service", "requests")
+        r = stream.select("trace_id", "ts", web.service_of("target_group").alias("service"))
+        land = _dedup_batch(root, "trace_id", ["service", "ts"], "ts", after=_count_per_window(root, "1 hour", "15 minutes"))
+        run_available(r.writeStream.foreachBatch(land), f"{root}/checkpoint")
+    root = _replay(spark, base_dir, "access_log", "_file_order", "stream_request_rate", start)
+    return _window_totals(spark, root, "requests").select("window_start", "window_end", "service", "requests")
 
 
 CURATED_SCHEMA = ("trace_id STRING, ts TIMESTAMP, client_ip STRING, service STRING, host STRING, "
@@ -465,17 +489,12 @@ def drop_covered(rows: DataFrame, keys: list[str], start: str, end: str) -> Data
 def stream_app_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Application error records per service in five-minute windows, from the log stream."""
     def start(stream, root):
-        lines = parse_app_lines(stream.withWatermark("ingest_ts", "12 hours")
-                                .dropDuplicatesWithinWatermark(["event_id"]))
-        err = (lines.where(F.col("kind").isin("json", "text") & (F.col("level") == "ERROR"))
-                    .withColumn("service", F.regexp_replace("log_group", "^/shop/", "")))
-        agg = err.groupBy("service", F.window("ts", "5 minutes").start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("errors"))
-        run_available(agg.writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/out")),
-                      f"{root}/checkpoint")
+        err = parse_app_lines(stream).where(F.col("kind").isin("json", "text") & (F.col("level") == "ERROR"))
+        err = err.select("event_id", "ts", F.regexp_replace("log_group", "^/shop/", "").alias("service"))
+        land = _dedup_batch(root, "event_id", ["service", "ts"], "ts", after=_count_per_window(root, "5 minutes", "5 minutes"))
+        run_available(err.writeStream.foreachBatch(land), f"{root}/checkpoint")
     root = _replay(spark, base_dir, "app_log", "ingest_ts", "stream_app_error_rate", start)
-    return latest_per_key(read_log(spark, f"{root}/out"), ["service", "window_start"]).select(
-        "service", "window_start", "errors")
+    return _window_totals(spark, root, "errors").select("service", "window_start", "errors")
 
 
 def stream_flow_enrich(spark: SparkSession, base_dir: str) -> DataFrame:

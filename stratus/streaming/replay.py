@@ -1,9 +1,9 @@
 """File-stream plumbing: replaying a table as a sequence of landed files, and
 idempotent micro-batch sinks.
 
-``land_in_waves`` writes a table into a landing folder as time-ordered files,
-one folder per wave, so a file-source stream can pick them up in delivery
-order; later waves can be landed after a stop to exercise a restart.
+``land_in_waves`` writes a table into a landing folder in delivery order, one
+folder per wave.  The stream runs after each wave and stops again, so every wave
+is one batch and every run but the first resumes from the checkpoint.
 
 ``BatchLog`` is a sink for ``foreachBatch``: every micro-batch writes its rows
 under its own batch id with overwrite, so a batch replayed after a failure
@@ -13,35 +13,35 @@ latest row per key across batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def land_in_waves(spark: SparkSession, df: DataFrame, landing: str, order: str, waves: int,
-                  first: int = 0, last: int | None = None) -> None:
-    """Write waves ``first..last-1`` of ``df`` (cut into ``waves`` equal spans of ``order``).
+def land_in_waves(df: DataFrame, landing: str, order: str, waves: int) -> Iterator[int]:
+    """Write ``df`` as ``waves`` folders of files, cut into equal spans of ``order``.
 
-    Each wave is one file in its own sub-folder, rows sorted by ``order``, written
-    in wave order so that file modification times follow delivery order.
+    The number of a wave is handed out once it has landed and before the next
+    one is written, so a stream can be run in between.  Each wave is written by
+    many tasks, each with its own span of ``order``.
     """
-    last = waves if last is None else last
     key = F.unix_micros(order) if dict(df.dtypes).get(order, "").startswith("timestamp") else F.col(order)
     span = df.agg(F.min(key).alias("a"), F.max(key).alias("b")).first()
     lo, hi = span["a"], span["b"]
     if lo is None:
         return
-    width = max(1, (hi - lo + 1 + waves - 1) // waves)
-    tagged = df.withColumn("_wave", F.floor((key - F.lit(lo)) / F.lit(width)).cast("int"))
-    for w in range(first, last):
-        part = tagged.where(F.col("_wave") == w).drop("_wave")
-        (part.coalesce(1).sortWithinPartitions(order).drop(*[c for c in [order] if c.startswith("_")])
-             .write.mode("errorifexists").parquet(f"{landing.rstrip('/')}/wave-{w:05d}"))
+    width = max(1, (hi - lo + waves) // waves)
+    for wave in range(waves):
+        part = df.where((key >= lo + wave * width) & (key < lo + (wave + 1) * width))
+        (part.repartitionByRange(order).sortWithinPartitions(order).drop(*[c for c in [order] if c.startswith("_")])
+             .write.mode("errorifexists").parquet(f"{landing.rstrip('/')}/wave-{wave:05d}"))
+        yield wave
 
 
-def file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, landing: str, schema: str) -> DataFrame:
     """A file-source stream over a landing folder with a declared schema."""
-    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-                 .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
 
 
 class BatchLog:
@@ -74,9 +74,3 @@ def run_available(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-
-
-def first_in_window(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Row with the smallest ``order`` per key (bounded groups only)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from stratus.functions import web
 from stratus.functions.records import parse_order_events
 from stratus.operators.graph import connected_components
+from stratus.operators.vectors import nearest_neighbours
 from stratus.operators.windows import sessionize, trailing, trailing_sums
 from stratus.plans.access import latency_bytes_stats
+from stratus.plans.metrics import metric_ingest
 from stratus.plans.traffic import heavy_hitter_ips
 from stratus.session import new_work_dir
 from stratus.sources.files import read_csv, write_csv
 from stratus.sources.tables import SCHEMAS
+from stratus.streaming.jobs import stream_order_dedup, stream_order_revenue_tumbling
 
 
 def access_log(spark, clients: list[str]) -> str:
@@ -77,3 +80,39 @@ def test_running_totals_equal_range_windows(spark):
 def test_busy_key_is_one_session(spark):
     busy = spark.range(20_000).select(F.lit("k").alias("k"), F.timestamp_micros(F.col("id") * 300_000).alias("ts"))
     assert [r.requests for r in sessionize(busy, ["k"], "ts", 1800).collect()] == [20_000]
+
+
+def test_equal_vectors_are_neighbours_by_id(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(60)] + [(60, [2.0, 4.0]), (61, [-1.0, 0.5]), (62, None)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id", "embedding", 5, 16)
+    near: dict[int, list[int]] = {}
+    for r in found.orderBy("vec_id", "rank").collect():
+        near.setdefault(r.vec_id, []).append(r.neighbor_id)
+    assert near[30] == [0, 1, 2, 3, 4] and near[2] == [0, 1, 3, 4, 5] and len(near) == 62
+
+
+def test_versions_of_a_metric_add_up_over_deliveries(spark):
+    table, kind = new_work_dir(spark, "metrics") + "/t", "resource_id string, metric string, ts timestamp, value double, unit string, received_ts timestamp"
+    for minute in (2, 1, 2):
+        folder = new_work_dir(spark, "made-up")
+        spark.range(1).selectExpr("'r' resource_id", "'m' metric", "timestamp'2026-03-01' ts", f"{minute}.0D value", "'u' unit",
+                                  f"timestamp'2026-03-01 00:0{minute}:00' received_ts").to(
+            spark.createDataFrame([], kind).schema).write.parquet(f"{folder}/metric_points.parquet")
+        row = metric_ingest(spark, folder, table).first()
+    assert (row["value"], row["n_versions"]) == (2.0, 2)
+
+
+def test_streams_take_the_first_arrival_among_copies(spark):
+    """Made-up orders of which every copy lies in another file than the first arrival."""
+    data = F.to_json(F.struct(F.concat(F.lit("e"), "id").alias("event_id"), F.lit("ORDER_CREATED").alias("type"), F.col("id").alias("order_id"),
+                              F.lit("2026-03-01T00:00:00Z").alias("event_time"), F.lit(5).alias("amount")))
+    # Orders from number 150 first arrive 8 hours and 1 second after the start of their hour or later.
+    first = F.lit(1772323200) + F.when(F.col("id") < 150, F.col("id")).otherwise(F.lit(8 * 3600 + 1))
+    rows = [spark.range(200).select(F.format_string(f"%03d-{copy}", "id").alias("sequence_number"), F.lit("s").alias("shard_id"),
+                                    F.lit("k").alias("partition_key"), F.timestamp_seconds(first + copy * 20).alias("arrival_ts"),
+                                    data.alias("data")) for copy in (2, 0, 1)]
+    folder = new_work_dir(spark, "made-up")
+    rows[0].unionByName(rows[1]).unionByName(rows[2]).write.parquet(f"{folder}/order_stream.parquet")
+    kept = stream_order_dedup(spark, folder).collect()
+    assert len(kept) == 200 and all(r.sequence_number.endswith("-0") for r in kept)
+    assert [(r.orders, r.revenue) for r in stream_order_revenue_tumbling(spark, folder).collect()] == [(150, 750)]

@@ -67,7 +67,7 @@ def test_asof_join_latest_within_tolerance(spark):
                                  "id STRING, k STRING, ts TIMESTAMP")
     right = spark.createDataFrame([("t", ts(9), 1.0), ("t", ts(10), 2.0), ("u", ts(6), 3.0)],
                                   "rk STRING, rts TIMESTAMP, v DOUBLE")
-    out = {r.id: r.v for r in asof_join(left, right, ["id"], [("k", "rk")], "ts", "rts", 600, ["v"]).collect()}
+    out = {r.id: r.v for r in asof_join(left, right, [("k", "rk")], "ts", "rts", 600, ["v"]).collect()}
     # r2 is more than 10 minutes after t's last reading; r3 precedes u's only reading.
     assert out == {"r1": 2.0, "r2": None, "r3": None, "r4": 1.0}
 
