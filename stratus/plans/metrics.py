@@ -191,3 +191,39 @@ st AS (SELECT *, CASE WHEN breaching >= 3 THEN 'ALARM' ELSE 'OK' END AS state FR
 c AS (SELECT *, coalesce(lag(state) OVER (PARTITION BY resource_id ORDER BY m), 'OK') AS prev FROM st)
 SELECT resource_id, to_timestamp(m * 60) AS ts, state, breaching FROM c WHERE state <> prev
 """
+
+
+def service_rightsizing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CPU and memory that each service's tasks use, and the smallest task sizes that fit.
+
+    Use is the 95th percentile of CPU and the peak of memory; a size fits when
+    at most 80% of it is used.  Sizes double from 256 CPU units and 512 MB.
+    """
+    size = ["cluster", "service", "cpu_units", "memory_mb"]
+    tasks = table(spark, base_dir, "tasks").select("task_id", *size)
+    points = current_points(spark, base_dir).where(F.col("metric").isin("CPUUtilization", "MemoryUtilization"))
+    points = points.join(tasks.withColumnRenamed("task_id", "resource_id"), "resource_id")
+
+    def used(metric: str, reserved: str) -> F.Column:
+        return F.when(F.col("metric") == metric, F.col("value") / 100 * F.col(reserved))
+
+    def fitting(smallest: int, amount: str) -> F.Column:
+        sizes = F.array(*[F.lit(smallest << i) for i in range(20)])
+        return F.when(F.col(amount).isNotNull(), F.get(F.filter(sizes, lambda s: F.col(amount) <= s * 0.8), F.lit(0)))
+
+    use = points.groupBy(*size).agg(F.percentile(used("CPUUtilization", "cpu_units"), F.lit(0.95)).alias("cpu_used"),
+                                    F.max(used("MemoryUtilization", "memory_mb")).alias("memory_used"))
+    return tasks.groupBy(*size).agg(F.count(F.lit(1)).alias("tasks")).join(use, size, "left").select(
+        *size, "tasks", "cpu_used", "memory_used", fitting(256, "cpu_used").alias("suggested_cpu"),
+        fitting(512, "memory_used").alias("suggested_memory"))
+
+
+SERVICE_RIGHTSIZING_SQL = f"""
+WITH u AS (SELECT t.cluster, t.service, t.cpu_units, t.memory_mb, count(DISTINCT t.task_id) AS tasks,
+    quantile_cont(p.value / 100 * t.cpu_units, 0.95) FILTER (WHERE p.metric = 'CPUUtilization') AS cpu_used,
+    max(p.value / 100 * t.memory_mb) FILTER (WHERE p.metric = 'MemoryUtilization') AS memory_used
+  FROM tasks t LEFT JOIN ({CURRENT_POINTS_SQL}) p ON p.resource_id = t.task_id GROUP BY ALL)
+SELECT *, (SELECT CAST(min(256 * (1 << i)) AS INTEGER) FROM range(20) r(i) WHERE cpu_used <= 0.8 * 256 * (1 << i)) AS suggested_cpu,
+  (SELECT CAST(min(512 * (1 << i)) AS INTEGER) FROM range(20) r(i) WHERE memory_used <= 0.8 * 512 * (1 << i)) AS suggested_memory
+FROM u
+"""

@@ -246,3 +246,40 @@ SELECT m.day, m.product_id, CASE WHEN c.event_name <> 'REMOVE' THEN c.name END A
   CAST(sum(qty * price) AS BIGINT) AS revenue, count(DISTINCT order_id) AS orders
 FROM m LEFT JOIN c USING (product_id) WHERE qty > 0 GROUP BY m.day, m.product_id, c.name, c.event_name
 """
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that orders hold together, with the lift of each pair.
+
+    ``lift`` compares the orders with both products to those expected if the two
+    were bought independently; above 1 they attract each other.
+    """
+    e = order_events(spark, base_dir, ["event_type", "order_id", "items"]).where(F.col("event_type") == "ORDER_CREATED")
+    held = e.select("order_id", F.explode("items").alias("it")).where((F.col("it.qty") > 0) & F.col("it.product_id").isNotNull())
+    baskets = held.groupBy("order_id").agg(F.array_sort(F.collect_set("it.product_id")).alias("products"))
+    one = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    later = baskets.select("products", F.posexplode("products").alias("place", "product_a")).select(
+        "product_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("product_b"))
+    pairs = later.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (pairs.join(one.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+                  .join(one.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b")), "product_b"))
+    total = baskets.agg(F.count(F.lit(1))).scalar()
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH e AS {ORDER_EVENTS_SQL},
+raw AS (SELECT DISTINCT ON (json_extract_string(try(json(data)), '$.event_id')) json_extract_string(try(json(data)), '$.event_id') AS event_id,
+          json_extract(try(json(data)), '$.items') AS items
+        FROM order_stream WHERE starts_with(trim(data), '{{') AND try(json(data)) IS NOT NULL ORDER BY event_id, arrival_ts),
+l AS (SELECT e.order_id, unnest(from_json(raw.items, '[{{"product_id":"VARCHAR","qty":"VARCHAR"}}]')) AS it
+      FROM e JOIN raw USING (event_id) WHERE e.event_type = 'ORDER_CREATED'),
+p AS (SELECT DISTINCT order_id, it.product_id AS product FROM l WHERE it.product_id IS NOT NULL AND CAST(it.qty AS BIGINT) > 0),
+c AS (SELECT product, count(*) AS n FROM p GROUP BY product),
+j AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders
+      FROM p a JOIN p b ON a.order_id = b.order_id AND a.product < b.product GROUP BY ALL)
+SELECT product_a, product_b, orders, ca.n AS orders_a, cb.n AS orders_b,
+  orders * (SELECT count(DISTINCT order_id) FROM p) / (ca.n * cb.n) AS lift
+FROM j JOIN c ca ON ca.product = product_a JOIN c cb ON cb.product = product_b
+"""
