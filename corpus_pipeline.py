@@ -25,7 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the word and tokeniser rules of their language."""
     configure(spark)
-    return docs.join(jobs.judged_documents(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    good = jobs.judged_documents(docs, jobs.table(spark, base_dir, "labels"), ["doc_id", "lang"]).where("kept")
+    return docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ fallback, or has an unusual spread of pieces.  Per document three measures are
 taken: characters per token, the share of byte-fallback tokens and the entropy
 of its tokens relative to the highest possible for its length.  Bands per language
 or script, fitted on all documents, tell which values are usual.
+
+Far outliers are rejected by one measure alone.  Most junk lies only somewhat off
+in each, so the distances are also weighed together with the share of symbols, by
+weights learned from documents labelled good or bad.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Callable
 from functools import cache
 from itertools import chain
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,20 +123,62 @@ def fit_bands(measured: DataFrame, group: Column, column: str = "m", spread: flo
 
     def band(name: str) -> Column:
         q, least = F.col(name), F.lit(LEAST_REACH[name])
-        return F.struct((q[1] - F.greatest(spread * (q[1] - q[0]), least)).alias("low"),
+        return F.struct((q[1] - F.greatest(spread * (q[1] - q[0]), least)).alias("low"), q[1].alias("middle"),
                         (q[1] + F.greatest(spread * (q[2] - q[1]), least)).alias("high")).alias(f"band_{name}")
 
     return found.select("band_group", *map(band, LEAST_REACH))
 
 
-def judge(measured: DataFrame, bands: DataFrame, group: Column, column: str = "m", into: str = "kept") -> DataFrame:
-    """Adds whether a document passes the base rules and lies in every band of its language or script.
+def distances(m: Column) -> list[Column]:
+    """How far each measure lies below and above its median, and the symbols in ten words.
+
+    The edge of a band has the distance 1; none counts more than 2.5, so that no
+    single outlier decides the weights.
+    """
+    found = [10 * m.n_symbols / F.greatest(m.n_words, F.lit(1))]
+    for name in LEAST_REACH:
+        band = F.col(f"band_{name}")
+        found += [(band.middle - m[name]) / (band.middle - band.low), (m[name] - band.middle) / (band.high - band.middle)]
+    return [F.coalesce(F.least(F.greatest(d, F.lit(0.0)), F.lit(2.5)), F.lit(0.0)) for d in found]
 
-    Documents of a group without bands are judged by the base rules alone.
+
+def learn_weights(measured: DataFrame, bands: DataFrame, group: Column, labels: DataFrame, column: str = "m",
+                  most_labels: int = 10_000, ridge: float = 0.02) -> list[float]:
+    """Bias and weights of the distances, by logistic regression on ``labels`` (doc_id, quality 0 or 1).
+
+    The sample is the ``most_labels`` labels with the smallest hash of doc_id, so
+    it keeps the share of bad documents; only their distances reach the driver.
+    Without both good and bad documents that pass the base rules the result is empty.
+    """
+    m = F.col(column)
+    sample = (labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").alias("_id")).agg(F.min("quality").alias("_quality"))
+              .orderBy(F.xxhash64("_id"), "_id").limit(most_labels))
+    rows = (measured.where(~base_failed(m)).join(sample, F.col("doc_id") == F.col("_id"))
+            .join(bands, group == F.col("band_group"), "left")
+            .groupBy("_id").agg(F.min(F.array(1.0 - F.col("_quality"), *distances(m))).alias("row")).orderBy("_id").collect())
+    table = np.array([r.row for r in rows])
+    if not len(table) or len(set(table[:, 0])) < 2:
+        return []
+    bad, table[:, 0] = table[:, 0].copy(), 1.0
+    weights, penalty = np.zeros(table.shape[1]), np.diag([1e-6] + [ridge] * (table.shape[1] - 1))
+    for _ in range(30):  # Newton steps
+        p = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
+        weights -= np.linalg.solve(table.T * (p * (1 - p)) @ table + penalty, table.T @ (p - bad) + penalty @ weights)
+    return weights.tolist()
+
+
+def judge(measured: DataFrame, bands: DataFrame, group: Column, column: str = "m", into: str = "kept",
+          weights: list[float] | None = None) -> DataFrame:
+    """Adds whether a document passes the base rules, lies in every band of its language or script and is not
+    more likely bad than good by the learned ``weights``.
+
+    Documents of a group without bands are judged by the base rules and their symbols alone.
     """
     m = F.col(column)
     verdict = ~base_failed(m)
     for name in LEAST_REACH:
         band = F.col(f"band_{name}")
         verdict &= F.coalesce(m[name].between(band.low, band.high), F.lit(True))
+    if weights:
+        verdict &= sum((w * d for w, d in zip(weights[1:], distances(m))), F.lit(weights[0])) <= 0
     return measured.join(bands, group == F.col("band_group"), "left").withColumn(into, verdict).drop(*bands.columns)

@@ -42,16 +42,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def judged_documents(docs: DataFrame) -> DataFrame:
-    """Ids and quality measures ``m`` of all documents, and whether each is ``kept``."""
+def judged_documents(docs: DataFrame, labels: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row of ``docs`` with the given columns (doc_id and lang among them),
+    its quality measures ``m`` and whether it is ``kept``, as learned from four fifths of the labels.
+    """
     measure, group = fertility.measure(vocabulary("piece_bpe_32k.model")), F.coalesce("lang", "m.script")
-    measured = written(docs.select("doc_id", "lang", measure("text").alias("m")), "quality")
-    return fertility.judge(measured, written(fertility.fit_bands(measured, group), "bands"), group)
+    measured = written(docs.select(*columns, measure("text").alias("m")), "quality")
+    bands = written(fertility.fit_bands(measured, group), "bands")
+    weights = fertility.learn_weights(measured, bands, group, labels.where(~toxicity.held_out(F.col("doc_id"))))
+    return fertility.judge(measured, bands, group, weights=weights)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word statistics and tokeniser fertility of every document, and whether it is worth keeping."""
-    judged = judged_documents(table(spark, base_dir, "documents"))
+    judged = judged_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), ["doc_id", "lang"])
     return judged.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
                          fertility.base_failed(F.col("m")).alias("base_failed"), "kept",
                          "m.chars_per_token", "m.byte_share", "m.entropy")

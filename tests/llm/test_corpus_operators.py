@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.llm import (bpe, fertility, html_text, jaccard, licences, neighbours, packing, toxicity, url_templates,
+from conftest import data_root
+from stratus.llm import (bpe, fertility, html_text, jaccard, jobs, licences, neighbours, packing, toxicity, url_templates,
                          warc)
 from stratus.session import new_work_dir
 
@@ -94,6 +95,16 @@ def test_quality_measures_and_verdicts(spark):
     assert rows[64].m.n_repeat_words == 6
 
 
+def test_quality_verdicts_agree_with_labels_that_were_not_learned(spark):
+    tokenizer_file("piece_bpe_32k.model")
+    folder = os.path.join(data_root(), "sf0.1")
+    labels = jobs.table(spark, folder, "labels").where(toxicity.held_out(F.col("doc_id")))
+    rows = (jobs.document_quality(spark, folder).where("not base_failed").join(labels, "doc_id")
+            .groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect())
+    kept = {r.quality: r.kept for r in rows}
+    assert kept[0] < 0.05 and kept[1] > 0.98
+
+
 def test_bpe_matches_tiktoken_and_decodes(spark):
     import tiktoken
 
