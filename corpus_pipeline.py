@@ -25,16 +25,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the word and tokeniser rules of their language."""
     configure(spark)
-    good = jobs.judged_documents(docs, jobs.table(spark, base_dir, "labels"), ["doc_id", "lang"]).where("kept")
-    return docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi")
+    return jobs.judged_documents(docs, jobs.table(spark, base_dir, "labels"), docs.columns).where("kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies: five-word shingles, similarity 0.8."""
+    """One row, that with the smallest id, of each group of near copies: five-word shingles, similarity 0.8.
+
+    Ids may be null or repeated, so rows are told apart by a key of their own.
+    It is written once, since a repeated task could number its rows anew.
+    """
     configure(spark)
-    groups = jaccard.similar_components(docs, words=5, percent=80, exact=False)
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    rows = jobs.written(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = jaccard.similar_components(rows.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80, exact=False)
+    members = rows.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from conftest import data_root
 from stratus.llm import (bpe, fertility, html_text, jaccard, jobs, licences, neighbours, packing, toxicity, url_templates,
                          warc)
@@ -105,6 +106,19 @@ def test_quality_verdicts_agree_with_labels_that_were_not_learned(spark):
     assert kept[0] < 0.05 and kept[1] > 0.98
 
 
+def test_corpus_stages_judge_rows_without_or_with_repeated_ids(spark, sf_small):
+    tokenizer_file("piece_bpe_32k.model")
+    prose = [" ".join(random.Random(i).choices(WORDS, k=100)) for i in range(40)]
+    rows = [(None, prose[0]), (None, prose[1]), (-7, prose[2]), (-7, "too short"), (-6, prose[3]), (-6, prose[3]), (None, prose[3]),
+            (-5, prose[3] + " end")] + [(-100 - i, text) for i, text in enumerate(prose[4:])]  # ids without labels
+    docs = spark.createDataFrame([(i, text, "en") for i, text in rows], "doc_id long, text string, lang string")
+    good = corpus_pipeline.drop_low_quality(spark, docs, sf_small)
+    assert sorted(r.text for r in good.collect()) == sorted(text for _, text in rows if text != "too short")
+    left = corpus_pipeline.drop_near_copies(spark, docs, sf_small).collect()
+    assert sorted(r.text for r in left) == sorted([*prose, "too short"])
+    assert [r.doc_id for r in left if r.text == prose[3]] == [-6]
+
+
 def test_bpe_matches_tiktoken_and_decodes(spark):
     import tiktoken
 
