@@ -3,13 +3,16 @@
 The paths of a host form a tree of segments.  Segments that vary (numbers,
 hashes, rare names) become wildcards.  A branch stays on its own only if its
 labelled URLs are blocked significantly more or less often than those of its
-parent, or if it has none; all others are merged into the wildcard branch.  A template is rejected
-if the blocked share of its labelled URLs, smoothed towards one half, is high,
-so a few labels are not enough.
+parent; all others are merged into the wildcard branch.  A template is rejected
+if the blocked share of its labelled URLs is high.  The share is smoothed towards
+that of the parent, and a host's towards one half, so a few labels are not
+enough, and a template without labels is judged like its nearest labelled ancestor.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,35 +44,56 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def segments_of(path: Column, depth: int) -> Column:
-    """The first segments of a path, variable ones as wildcards; missing ones are empty, deeper ones ignored."""
-    parts = F.split(F.regexp_replace(path, "^/", ""), "/", depth + 1)
-    return F.array(*(F.regexp_replace(F.coalesce(F.get(parts, F.lit(k)), F.lit("")), VARIES, "*") for k in range(depth)))
+def segments_of(path: Column) -> Column:
+    """The segments of a path, variable ones as wildcards."""
+    return F.transform(F.split(F.regexp_replace(path, "^/", ""), "/"), lambda part: F.regexp_replace(part, VARIES, "*"))
+
+
+def may_split(labelled: Column, blocked: Column, z: float) -> Column:
+    """Whether any branch could differ significantly: the clearest would hold all blocked or all allowed URLs."""
+    share = F.try_divide(blocked, labelled)
+    spread = F.greatest(share * (1 - share), F.lit(0.01))
+    return F.coalesce(F.greatest((1 - share) * (1 - share) * blocked, share * share * (labelled - blocked)) > z * z * spread, F.lit(False))
 
 
-def template_verdicts(counts: DataFrame, depth: int, least_urls: int, z: float, weight: float, reject: float) -> DataFrame:
-    """Whether to reject each path pattern, from ``counts`` (host, segments, urls, labelled, blocked)."""
-    totals = [F.sum(c).alias(c) for c in ("urls", "labelled", "blocked")]
-    tree = counts.withColumn("template", F.array().cast("array<string>"))
-    for level in range(depth):
-        tree = tree.withColumn("segment", F.col("segments")[level])
-        branches = tree.groupBy("host", "template", "segment").agg(*totals)
+def rejected_paths(counts: DataFrame, z: float, weight: float, reject: float) -> DataFrame:
+    """The path patterns to reject (host, segments), from ``counts`` (host, segments, labelled, blocked).
+
+    The tree of a host grows as long as a template may still split and has longer paths.
+    """
+    totals = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
+
+    def smoothed(parent: Column) -> Column:
+        return (F.col("blocked") + weight * parent) / (F.col("labelled") + weight)
+
+    hosts = counts.groupBy("host").agg(*totals).where("labelled > 0").select(
+        "host", smoothed(F.lit(0.5)).alias("purity"), may_split(F.col("labelled"), F.col("blocked"), z).alias("open"))
+    tree = counts.join(hosts, "host").withColumn("template", F.array().cast("array<string>")).checkpoint()
+    done, level = [], 0
+    while True:
+        growing = F.col("open") & (F.size("segments") > level)
+        done.append(tree.where(~growing & (F.col("purity") >= reject)).select("host", "segments"))
+        tree = tree.where(growing)
+        if tree.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
+        branches = tree.groupBy("host", "template", "segment", "purity").agg(*totals)
         parents = branches.groupBy("host", "template").agg(F.sum("labelled").alias("all"), F.sum("blocked").alias("bad"))
         share = F.try_divide("bad", "all")
         error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.nullif("labelled", F.lit(0)))
-        differs = F.abs(F.try_divide("blocked", "labelled") - share) > z * error
-        apart = (branches.where(F.col("urls") >= least_urls).join(parents.where("all > 0"), ["host", "template"])
-                 .where((F.col("labelled") == 0) | differs).select("host", "template", "segment", F.lit(True).alias("apart")))
-        tree = tree.join(apart, ["host", "template", "segment"], "left").withColumn(
-            "template", F.concat("template", F.array(F.when(F.col("apart"), F.col("segment")).otherwise("*")))).drop("apart", "segment").checkpoint()
-    impure = (tree.groupBy("host", "template").agg(*totals)
-              .where(F.col("labelled") > 0)
-              .where((F.col("blocked") + weight / 2) / (F.col("labelled") + weight) >= reject))
-    return tree.join(impure.select("host", "template"), ["host", "template"], "left_semi").select("host", "segments")
-
-
-def judge(pages: DataFrame, rules: dict[str, str] = RULES, depth: int = 3, least_urls: int = 5, z: float = 3.0,
-          weight: float = 5.0, reject: float = 0.8) -> DataFrame:
+        differs = F.coalesce(F.abs(F.try_divide("blocked", "labelled") - share) > z * error, F.lit(False))
+        named = branches.join(parents, ["host", "template"]).withColumn(
+            "grown", F.concat("template", F.array(F.when(differs, F.col("segment")).otherwise("*"))))
+        grown = named.groupBy("host", "grown").agg(F.first("purity").alias("parent"), *totals).select(
+            "host", "grown", smoothed(F.col("parent")).alias("purity"), may_split(F.col("labelled"), F.col("blocked"), z).alias("open"))
+        found = named.select("host", "template", "segment", "grown").join(grown, ["host", "grown"])
+        tree = (tree.drop("purity", "open").join(found, ["host", "template", "segment"])
+                .select("host", "segments", "labelled", "blocked", "purity", "open", F.col("grown").alias("template")).checkpoint())
+        level += 1
+
+
+def judge(pages: DataFrame, rules: dict[str, str] = RULES, z: float = 3.0, weight: float = 5.0,
+          reject: float = 0.8) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) for each row of ``pages`` (page_id, url).
 
     URLs that a rule fits get its verdict and serve as the labelled ones; the
@@ -83,10 +107,10 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, depth: int = 3, least
     given = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         given = F.when(F.col("rule") == rule, verdict).otherwise(given)
-    urls = ruled.withColumn("given", given).withColumn("segments", segments_of(F.col("path"), depth))
+    urls = ruled.withColumn("given", given).withColumn("segments", segments_of(F.col("path")))
     counts = urls.groupBy("host", "segments").agg(
-        F.count("*").alias("urls"), F.count("given").alias("labelled"), F.count_if(F.col("given") == "block").alias("blocked")).checkpoint()
-    rejected = template_verdicts(counts, depth, least_urls, z, weight, reject).withColumn("rejected", F.lit(True))
+        F.count("given").alias("labelled"), F.count_if(F.col("given") == "block").alias("blocked")).checkpoint()
+    rejected = rejected_paths(counts, z, weight, reject).withColumn("rejected", F.lit(True))
     return urls.join(rejected, ["host", "segments"], "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("given", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"))

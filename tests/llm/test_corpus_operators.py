@@ -252,3 +252,21 @@ def test_templates_with_mostly_blocked_urls_are_rejected(spark):
     pages = spark.createDataFrame([(i, f"http://shop.test/{p}") for i, p in enumerate(paths)], "page_id long, url string")
     verdicts = {r.path: r.verdict for r in url_templates.judge(pages, rules).collect()}
     assert verdicts["/buy/250"] == "block" and verdicts["/help/7"] == "allow"
+
+
+@pytest.mark.parametrize("new", [4, 5, 50])
+def test_branches_without_labels_are_judged_like_their_host(spark, new):
+    rules = {"bad.test/a/": "block", "bad.test/b/": "block", "good.test/a/": "allow"}
+    urls = [f"http://{host}.test/{branch}/{i}" for host in ("bad", "good") for branch in "ab" for i in range(30)]
+    urls += [f"http://{host}.test/new/{i}" for host in ("bad", "good") for i in range(new)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {(r.host, r.verdict) for r in url_templates.judge(pages, rules).collect()}
+    assert verdicts == {("bad.test", "block"), ("good.test", "allow")}
+
+
+def test_templates_differ_in_deep_segments(spark):
+    rules = {"deep.test/a/b/c/d/buy/1": "block", "deep.test/a/b/c/d/help/": "allow"}
+    paths = [f"a/b/c/d/buy/{i}" for i in range(100, 300)] + [f"a/b/c/d/help/{i}" for i in range(100)]
+    pages = spark.createDataFrame([(i, f"http://deep.test/{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    verdicts = {r.path: r.verdict for r in url_templates.judge(pages, rules).collect()}
+    assert verdicts["/a/b/c/d/buy/250"] == "block" and verdicts["/a/b/c/d/help/7"] == "allow"
