@@ -5,8 +5,9 @@ negative, each tag by a weight learned from labelled pages: tags that mostly
 stand around the main text cost little, those of navigation much.  One linear
 scan finds the contiguous run of highest total, which is the content region.
 Elements that are never main text (menus, forms, adverts, reader comments, ...)
-are known by their tag, role or class; their words score nothing and are left
-out of the region's text.
+are known by their tag, role or class; their words and tags score nothing and are
+left out of the region's text.  A list or table within a labelled main element may
+end the region, but however long it is, text on both sides of it stays together.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ SIDE_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponso
                  "pager popup modal widget toolbar complementary contentinfo search alert".split())
 MAIN_WORDS = set("article main post entry story content".split())
 MAIN_TAGS = ("article", "main")
+LISTS = ("ul", "ol", "dl", "table")
 CLOSED_BY_NEXT = set("p li dt dd tr td th option".split())
 # Cost of leaving or entering the whole content element, and the range of learned tag weights.
 EDGE, LEAST, MOST = -12.0, -1.0, -0.02
@@ -58,14 +61,19 @@ def is_side(tag: str, attributes: str, within: list[str]) -> bool:
     return bool(words & SIDE_WORDS) and (bool(words & {"comment", "comments"}) or not words & MAIN_WORDS)
 
 
-def read(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Tags and texts in page order: (tag, text, in side matter, in a main element); one of the first two is empty."""
+def read(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
+    """Tags and texts in page order; one of the two is empty.
+
+    The other values tell whether it lies in side matter, in a main element, and
+    in a list or table of a main element.
+    """
     stack: list[str] = []
     side = 0  # open elements up to the outermost side element; 0 if there is none
     at = 0
+    inside = listed = False
     for match in TAG.finditer(page):
         if match.start() > at:
-            yield "", page[at:match.start()], side > 0, any(t in MAIN_TAGS for t in stack)
+            yield "", page[at:match.start()], side > 0, inside, listed
         at = match.end()
         if match[3] is None:
             continue
@@ -82,9 +90,11 @@ def read(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 side = len(stack) + 1
             stack.append(tag)
         side = side if len(stack) >= side else 0
-        yield tag, "", side > 0, any(t in MAIN_TAGS for t in stack)
+        inside = any(t in MAIN_TAGS for t in stack)
+        listed = inside and any(t in LISTS for t in stack)
+        yield tag, "", side > 0, inside, listed
     if at < len(page):
-        yield "", page[at:], side > 0, any(t in MAIN_TAGS for t in stack)
+        yield "", page[at:], side > 0, inside, listed
 
 
 def main_text(page: str | None, weights: dict[str, float], unknown: float = -0.5, word: float = 1.0) -> str:
@@ -96,9 +106,15 @@ def main_text(page: str | None, weights: dict[str, float], unknown: float = -0.5
     parts: list[tuple[str, str]] = []
     total = best = 0.0
     start = first = last = 0
-    for tag, text, side, _ in read(page or ""):
+    held: tuple[float, int] | None = None  # the least total after the open list or table, and the start that goes with it
+    for tag, text, side, _, listed in read(page or ""):
+        if listed and held is None:
+            held = total - word, start
+        elif held and not listed:
+            total, start = max((total, start), held) if held[0] > 0 else (total, start)
+            held = None
         if side:
-            total += unknown if tag else 0.0
+            pass
         elif tag:
             total += EDGE if tag in MAIN_TAGS else weights.get(tag, unknown)
         else:
@@ -109,6 +125,8 @@ def main_text(page: str | None, weights: dict[str, float], unknown: float = -0.5
             total, start = 0.0, len(parts)
         elif total >= best and total > 0:
             best, first, last = total, start, len(parts)
+        if held:
+            held = max(held, (total + EDGE, start))
     blocks, block = [], []
     for tag, text in parts[first:last] + [("p", "")]:
         if not tag:
@@ -125,15 +143,29 @@ def learn_weights(pages: DataFrame, html_column: str = "html", labelled_pages: i
     """Tag weights from pages that label their own main text with an article or main element.
 
     A tag's weight is the log ratio of its frequency inside and outside the
-    labelled text, kept between -1 and -0.02.  ``labelled_pages`` bounds the
-    sample, which is read from as few files as needed.  Without labelled pages the result is empty, and every tag weighs
-    the same.
+    labelled text, kept between -1 and -0.02.  The sample is the ``labelled_pages``
+    different pages with the smallest hashes, from all over the table; copies of a
+    page count once.  Without labelled pages the result is empty, and every tag
+    weighs the same.
     """
 
-    sample = pages.select(F.col(html_column).alias("page")).where(F.col("page").rlike("(?i)<(article|main)[ >]"))
-    counts: Counter = Counter()
-    for row in sample.limit(labelled_pages).collect():
-        counts.update((tag, inside and not side) for tag, _, side, inside in read(row.page) if tag)
+    def tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for page in batch.column(0):
+                counts.update((tag, inside and not side) for tag, _, side, inside, _ in read(page.as_py()) if tag)
+        yield pa.RecordBatch.from_pylist([{"tag": t, "inside": i, "n": n} for (t, i), n in counts.items()],
+                                         pa.schema({"tag": pa.string(), "inside": pa.bool_(), "n": pa.int64()}))
+
+    labelled = (pages.select(F.col(html_column).alias("page")).where(F.col("page").rlike("(?i)<(article|main)[ >]"))
+                .withColumn("hash", F.xxhash64("page")))
+    hashes = [row.hash for row in labelled.select("hash").distinct().orderBy("hash").limit(labelled_pages).collect()]
+    if not hashes:
+        return {}
+    sample = (pages.select(F.col(html_column).alias("page")).withColumn("hash", F.xxhash64("page")).where(F.col("hash").isin(hashes))
+              .groupBy("hash").agg(F.first("page").alias("page")).select("page"))
+    counts = {(row.tag, row.inside): row.n for row in sample.mapInArrow(tags, "tag string, inside boolean, n long")
+              .groupBy("tag", "inside").agg(F.sum("n").alias("n")).collect()}
     totals = {side: sum(n for (_, i), n in counts.items() if i is side) for side in (True, False)}
 
     def share(tag: str, inside: bool) -> float:

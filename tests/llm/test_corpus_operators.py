@@ -47,6 +47,17 @@ def test_main_text_leaves_out_side_matter():
     assert html_text.main_text("<p>" + "word " * 50_000, {}).count("word") == 50_000
 
 
+@pytest.mark.parametrize("between", [
+    "<nav>" + "<li><a>Part</a></li>" * 40 + "</nav>", "<div class=ad>" + "<p><b>Buy</b></p>" * 100 + "</div>",
+    "<form>" + "<label><i>Name</i></label>" * 100 + "</form>", "<ul>" + "<li><a>Part</a></li>" * 100 + "</ul>",
+    "<table>" + "<tr><td>1</td><td></td></tr>" * 100 + "</table>",
+    "<ul><li>" + "long " * 90 + "</li>" + "<li><a>Part</a></li>" * 200 + "</ul>"])
+def test_long_elements_within_an_article_do_not_cut_it(between):
+    page = f"<main><ul>{'<li><a>Link</a></li>' * 50}</ul></main><article><p>{'before ' * 60}</p>{between}<p>{'after ' * 60}</p></article>"
+    text = html_text.main_text(page, {"li": -1.0, "p": -0.02})
+    assert text.count("before") == text.count("after") == 60 and "Link" not in text
+
+
 def test_tag_weights_come_from_labelled_pages(spark):
     page = "<ul><li>a</li></ul><article><p>one two</p><p>three</p></article>"
     weights = html_text.learn_weights(spark.createDataFrame([(page,), (None,)], "html string"))
@@ -54,6 +65,13 @@ def test_tag_weights_come_from_labelled_pages(spark):
     assert html_text.learn_weights(spark.createDataFrame([], "html string")) == {}
 
 
+def test_copies_of_one_page_do_not_set_the_tag_weights(spark):
+    hot = "<ul><li>a</li></ul><article><h2>one</h2></article>"
+    others = [f"<h2>{i}</h2><h2>b</h2><article><p>one</p></article>" for i in range(30)]
+    pages = spark.createDataFrame([(page,) for page in [hot] * 300 + others], "html string")
+    assert html_text.learn_weights(pages, labelled_pages=100)["h2"] < -0.5
+
+
 def test_search_finds_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 16)).astype("float32") * rng.uniform(0.5, 2, size=(1500, 1)).astype("float32")
