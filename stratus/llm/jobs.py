@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, fertility, html_text, jaccard, licences, neighbours, packing, toxicity, url_templates, warc
+from stratus.llm import (bpe, exact_search, fertility, html_text, jaccard, licences, neighbours, packing, toxicity,
+                         url_templates, warc, whitening)
+from stratus.llm.vectors import finite, fixed_point
 from stratus.session import configure, new_work_dir
 from stratus.sources.tables import table_path
 
@@ -115,3 +117,30 @@ def toxicity_score(docs: DataFrame, labels: DataFrame):
 def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether to crawl each page's URL, by host and path rules and by the templates of its host's paths."""
     return url_templates.judge(table(spark, base_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's first eight whitened coordinates, a row for each.
+
+    Vectors are taken as whole numbers of 1024 steps a unit, shifted to be
+    positive, so that sums and deviations are exact.  A table without vectors
+    gives no rows, and one whose vectors are all equal has no components.
+    """
+    rows = table(spark, base_dir, "embeddings").where(finite("embedding"))
+    vectors = rows.select("vec_id", fixed_point("embedding", 1024, 100_000).alias("vector"))
+    fitted = whitening.fit(vectors)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    whitened = written(whitening.whiten(vectors, fitted), "whitened")
+    error = whitening.identity_error(whitened, len(fitted.variances))
+    explained = F.array(*[F.lit(float(share)) for share in fitted.explained])
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(float(error)).alias("identity_error")))
+
+
+def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others, exact in steps of 1/256."""
+    rows = table(spark, base_dir, "embeddings").where(finite("embedding"))
+    vectors = rows.select("vec_id", fixed_point("embedding", 256).alias("vector"))
+    return exact_search.search(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)

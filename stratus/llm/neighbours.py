@@ -7,7 +7,12 @@ that lie in different directions, so that few edges lead everywhere.  A query
 runs a beam search in every shard, and the shards' finds are merged.
 
 Inner products are turned into distances by one extra component that gives all
-vectors of a shard the same length.  Equal vectors share one node.
+vectors of a shard the same length.  Equal vectors share one node.  Besides its
+chosen edges, each node leads to the next one, so that every node can be reached.
+
+Rows without an id, and vectors that are null, zero or not finite, take no part.
+Of rows with the same id, that with the greatest vector counts.  Only vectors of
+equal length are compared.
 """
 
 from __future__ import annotations
@@ -19,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.llm.vectors import as_matrix, finite, one_per_id
 from stratus.session import new_work_dir
 
-INDEX = "shard int, node int, vector array<float>, edges array<int>, ids array<long>"
+INDEX = "shard int, size int, node int, vector array<float>, edges array<int>, ids array<long>"
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -35,16 +41,14 @@ def beam_search(queries: np.ndarray, nodes: np.ndarray, edges: np.ndarray, beam:
     best = np.full((len(queries), beam), -1)
     score = np.full((len(queries), beam), -np.inf, np.float32)
     done = np.ones((len(queries), beam), bool)
-    seen = np.zeros((len(queries), len(nodes) + 1), bool)
-    seen[:, [0, -1]] = True  # the last column stands for missing edges
     best[:, 0], score[:, 0], done[:, 0] = 0, queries @ nodes[0], False
     while len(rows):
         place = np.argmax(~done[rows], axis=1)
         rows, place = rows[open_ := ~done[rows, place]], place[open_]
         done[rows, place] = True
         near = edges[best[rows, place]]
-        fresh = ~seen[rows[:, None], near]
-        seen[rows[:, None], near] = True
+        # A node that has been in the beam and fallen out scores too low to come back, so only the beam is compared.
+        fresh = (near >= 0) & ~(near[:, :, None] == best[rows][:, None, :]).any(2)
         gained = np.where(fresh, np.einsum("qd,qed->qe", queries[rows], nodes[near]), -np.inf)
         every = np.concatenate([score[rows], gained], axis=1)
         order = np.argsort(-every, axis=1, kind="stable")[:, :beam]
@@ -84,13 +88,13 @@ def prune(own: np.ndarray, candidates: np.ndarray, nodes: np.ndarray, degree: in
 
 
 def build_graph(nodes: np.ndarray, degree: int, beam: int, relax: float) -> np.ndarray:
-    """Edges of every node, -1 where there are fewer than ``degree``."""
-    edges = np.full((len(nodes), degree), -1)
+    """Edges of every node, -1 where there are fewer than ``degree``, and in the last place the next node."""
+    edges = np.full((len(nodes), degree), -1, np.int32)
     ready = min(len(nodes), degree + 1)
     edges[:ready] = prune(np.arange(ready), np.tile(np.arange(ready), (ready, 1)), nodes, degree, relax)
     while ready < len(nodes):
         new = np.arange(ready, min(len(nodes), 2 * ready, ready + 1024))
-        found, _ = beam_search(nodes[new], nodes[:ready], edges[:ready], beam)
+        found, _ = beam_search(nodes[new], nodes[:ready], with_next(edges[:ready]), beam)
         edges[new] = prune(new, found, nodes, degree, relax)
         # Edges back: each chosen neighbour weighs its new admirers against the edges it has.
         source, target = np.repeat(new, degree), edges[new].ravel()
@@ -104,13 +108,13 @@ def build_graph(nodes: np.ndarray, degree: int, beam: int, relax: float) -> np.n
         back[np.repeat(np.arange(len(targets)), count)[close], rank[close]] = source[close]
         edges[targets] = prune(targets, np.concatenate([edges[targets], back], axis=1), nodes, degree, relax)
         ready = int(new[-1]) + 1
-    return edges
+    return with_next(edges)
 
 
-def as_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """The lists of a column, all of the same length, as rows."""
-    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1) if len(flat) else np.zeros((0, 0))
+def with_next(edges: np.ndarray) -> np.ndarray:
+    """The edges and one more from each node to the next, unless it has that already."""
+    following = (np.arange(len(edges), dtype=edges.dtype) + 1) % len(edges)
+    return np.column_stack([edges, np.where((edges == following[:, None]).any(1), -1, following)])
 
 
 def same_length(vectors: np.ndarray) -> np.ndarray:
@@ -121,24 +125,25 @@ def same_length(vectors: np.ndarray) -> np.ndarray:
 
 def usable(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
     """Rows whose vector is not null or zero and has only finite components."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("vec_id").isNotNull() & F.col(vector).isNotNull() & finite
-                         & F.exists(vector, lambda x: x != 0))
+    return vectors.where(F.col("vec_id").isNotNull() & finite(vector) & F.exists(vector, lambda x: x != 0))
 
 
-def build_index(vectors: DataFrame, k: int, shard_rows: int = 8192, degree: int = 32, beam: int = 64,
-                relax: float = 1.2) -> DataFrame:
+def build_index(vectors: DataFrame, k: int, shard_rows: int = 1 << 18, least_shards: int = 16, degree: int = 32,
+                beam: int = 64, relax: float = 1.2) -> DataFrame:
     """One graph per shard of ``vectors`` (vec_id, embedding), a row per distinct vector.
 
     ``ids`` holds the smallest ``k`` + 1 ids of equal vectors, which is all that a
     search for ``k`` neighbours can return.  The index is kept in the work folder.
+    A query visits every shard, so shards are as large as a task can hold; tables
+    of fewer than ``least_shards`` full ones are split further, down to some
+    thousand rows a shard, to keep all tasks busy.
     """
     spark, rows = vectors.sparkSession, usable(vectors).select("vec_id", "embedding")
-    shards = max(1, math.ceil(rows.count() / shard_rows))
+    count = rows.count()
+    shards = max(1, math.ceil(count / shard_rows), min(least_shards, math.ceil(count / 8192)))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("vec_id")
-        ids, given = table.column("vec_id").to_numpy(), as_matrix(table.column("embedding"))
+        ids, given = one_per_id(table.column("vec_id").to_numpy(), as_matrix(table.column("embedding")))
         unique, group = np.unique(given, axis=0, return_inverse=True)
         shuffled = np.random.default_rng(0).permutation(len(unique))
         holders: list[list[int]] = [[] for _ in unique]
@@ -148,13 +153,14 @@ def build_index(vectors: DataFrame, k: int, shard_rows: int = 8192, degree: int
         unique = unique[shuffled]
         edges = build_graph(same_length(unique), degree, beam, relax)
         return pa.table({
-            "shard": pa.array(np.full(len(unique), key[0].as_py()), pa.int32()), "node": pa.array(range(len(unique)), pa.int32()),
+            "shard": pa.array(np.full(len(unique), key[0].as_py()), pa.int32()),
+            "size": pa.array(np.full(len(unique), unique.shape[1]), pa.int32()), "node": pa.array(range(len(unique)), pa.int32()),
             "vector": pa.array(list(unique), pa.list_(pa.float32())), "edges": pa.array(list(edges), pa.list_(pa.int32())),
             "ids": pa.array([holders[g] for g in shuffled], pa.list_(pa.int64()))})
 
     path = new_work_dir(spark, "neighbours") + "/index"
     (rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).repartition(shards, "shard")
-     .groupBy("shard").applyInArrow(build, INDEX).write.parquet(path))
+     .groupBy("shard", F.size("embedding")).applyInArrow(build, INDEX).write.parquet(path))
     return spark.read.parquet(path)
 
 
@@ -162,11 +168,9 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 128, block_
     """The ``k`` nearest indexed vectors found for each query but itself: query_id, rank, vec_id, score.
 
     Nearness is the inner product in double precision; ties go to the smaller
-    vec_id.  Queries reach each shard in blocks of about ``block_queries``.  A
-    shard no larger than the beam is searched completely, so small tables give
-    every candidate.  Queries with unusable vectors find nothing.
+    vec_id.  Queries reach each shard in blocks of about ``block_queries``.
     """
-    asked = usable(queries).select(F.col("vec_id").alias("query_id"), "embedding")
+    asked = usable(queries).select(F.col("vec_id").alias("query_id"), "embedding", F.size("embedding").alias("size"))
     blocks = max(1, math.ceil(asked.count() / block_queries))
     numbers = F.sequence(F.lit(0), F.lit(blocks - 1))
     last = index.agg(F.max("shard")).first()[0]
@@ -181,13 +185,11 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 128, block_
             left = left.sort_by("node")
             given, edges, ids = as_matrix(left.column("vector")), as_matrix(left.column("edges")), left.column("ids").to_pylist()
             held = np.array([i + [-1] * (k + 1 - len(i)) for i in ids])
-            nodes, query_ids, wanted = same_length(given), right.column("query_id").to_numpy(), as_matrix(right.column("embedding"))
+            nodes = same_length(given)
+            query_ids, wanted = one_per_id(right.column("query_id").to_numpy(), as_matrix(right.column("embedding")))
             for at in range(0, len(wanted), 1024):
                 part, own = wanted[at:at + 1024], query_ids[at:at + 1024]
-                if len(nodes) <= beam:
-                    best = np.tile(np.arange(len(nodes)), (len(part), 1))
-                else:
-                    best, _ = beam_search(np.column_stack([part, np.zeros(len(part), part.dtype)]), nodes, edges, beam)
+                best, _ = beam_search(np.column_stack([part, np.zeros(len(part), part.dtype)]), nodes, edges, beam)
                 score = np.einsum("qd,qnd->qn", part.astype(np.float64), given[best].astype(np.float64))
                 score[best < 0] = -np.inf
                 found = held[best].reshape(len(part), -1)
@@ -201,8 +203,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 128, block_
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("query_id", "vec_id", "score"), columns,
                                                               (pa.int64(), pa.int64(), pa.float64()))})
 
-    found = (index.withColumn("block", F.explode(numbers)).groupBy("shard", "block")
-             .cogroup(asked.groupBy("shard", "block")).applyInArrow(find, FOUND))
+    found = (index.withColumn("block", F.explode(numbers)).groupBy("shard", "block", "size")
+             .cogroup(asked.groupBy("shard", "block", "size")).applyInArrow(find, FOUND))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
