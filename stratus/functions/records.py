@@ -45,8 +45,9 @@ def iso_timestamp(text: Column) -> Column:
 def parse_order_events(raw: DataFrame) -> DataFrame:
     """Parse order_stream records into typed events, flagging the invalid ones.
 
-    Returns one row per delivered record with ``valid`` true when the data is a
-    JSON object with event_id, type, order_id and a parseable event_time.
+    Returns one row per delivered record, with all its columns and with ``valid``
+    true when the data is a JSON object with event_id, type, order_id and a
+    parseable event_time.
     """
     p = F.from_json(F.col("data"), ORDER_EVENT_SCHEMA, {"mode": "PERMISSIVE"})
     # from_json accepts some objects that are cut off inside an array; a whole-document parse does not.
@@ -54,7 +55,7 @@ def parse_order_events(raw: DataFrame) -> DataFrame:
     parsed = raw.withColumn("_p", F.when(is_object, p))
     items = F.col("_p.items")
     out = parsed.select(
-        "sequence_number", "shard_id", "partition_key", "arrival_ts", "data",
+        *raw.columns,
         F.col("_p.event_id").alias("event_id"),
         F.col("_p.type").alias("event_type"),
         F.col("_p.order_id").try_cast("bigint").alias("order_id"),

@@ -70,6 +70,41 @@ def is_health_check(url="url") -> Column:
     return F.coalesce(url_path(url) == HEALTH_CHECK_PATH, F.lit(False))
 
 
+ESCAPE_PATTERN = "%[0-9A-Fa-f]{2}"
+
+
+def _decoded_once(text: Column) -> Column:
+    """Percent-escapes replaced by their characters; those of bytes that are no text become a replacement mark."""
+    text = F.regexp_replace(text, "%(25)+(?=[0-9A-Fa-f]{2})", "%")  # %2525.. is one escape written many times over
+    text = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")  # a lone percent sign stays
+    return F.try_url_decode(F.regexp_replace(text, r"\+", "%2B"))  # and so does a plus
+
+
+def fully_decoded(text: Column) -> Column:
+    """Text whose percent-escapes are decoded again and again until none is left.
+
+    A round that leaves escapes takes away at least one percent sign, so there
+    are as many rounds as signs after the first one, which is none for most texts.
+    """
+    once = F.when(text.rlike(ESCAPE_PATTERN), _decoded_once(text)).otherwise(text)
+    signs = F.length(F.regexp_replace(once, "[^%]", ""))
+    rounds = F.when(once.rlike(ESCAPE_PATTERN), F.array_repeat(F.lit(0), signs)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(rounds, once, lambda t, _: F.when(t.rlike(ESCAPE_PATTERN), _decoded_once(t)).otherwise(t))
+
+
+def is_malformed() -> Column:
+    """A record whose request could not be parsed by the load balancer."""
+    return (F.col("url") == "-") | (F.col("method") == "-")
+
+
+def request_columns() -> list[Column | str]:
+    """The columns of a curated request, from those of a log record."""
+    latency = F.when(F.col("target_time") >= 0, F.col("request_time") + F.col("target_time") + F.col("response_time"))
+    return ["trace_id", "ts", F.to_date("ts").alias("day"), "client_ip", service_of("target_group").alias("service"),
+            url_host("url").alias("host"), url_path("url").alias("path"), url_query("url").alias("query"),
+            "method", "status", "target_status", latency.alias("latency_s"), "sent_bytes"]
+
+
 def mask_emails(url="url") -> Column:
     """Replace every e-mail address with a fixed token, keeping all other text."""
     return F.regexp_replace(_col(url), EMAIL_PATTERN, EMAIL_MASK)

@@ -32,15 +32,19 @@ INGEST_SCHEMA = ("event_id STRING, event_time TIMESTAMP, event_source STRING, ev
                  "failed BOOLEAN, error_code STRING, read_only BOOLEAN, n_resources INT")
 
 
+def flat_audit_columns() -> list[F.Column | str]:
+    """The columns of a typed row, from those of an audit event."""
+    return ["event_id", "event_time", "event_source", "event_name",
+            F.col("identity.type").alias("principal_type"), principal().alias("principal"),
+            F.col("identity.account_id").alias("account_id"), "source_ip",
+            F.col("error_code").isNotNull().alias("failed"), "error_code", "read_only",
+            F.coalesce(F.size("resources"), F.lit(0)).cast("int").alias("n_resources")]
+
+
 def flatten_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     a = audit(spark, base_dir, "event_time", "event_source", "event_name", "identity", "source_ip",
               "error_code", "read_only", "resources")
-    return a.select(
-        "event_id", "event_time", "event_source", "event_name",
-        F.col("identity.type").alias("principal_type"), principal().alias("principal"),
-        F.col("identity.account_id").alias("account_id"), "source_ip",
-        F.col("error_code").isNotNull().alias("failed"), "error_code", "read_only",
-        F.coalesce(F.size("resources"), F.lit(0)).cast("int").alias("n_resources"))
+    return a.select(*flat_audit_columns())
 
 
 def audit_log_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

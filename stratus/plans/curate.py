@@ -9,41 +9,21 @@ from pyspark.sql import functions as F
 
 from stratus.functions import web
 from stratus.plans.base import REQUESTS_SQL, SERVICE_SQL, table
-from stratus.sources.sinks import delete_partition, job_folder, quarantine, write_partitioned
-
-CURATED_COLUMNS = ["trace_id", "ts", "day", "client_ip", "service", "host", "path", "query", "method", "status",
-                   "target_status", "latency_s", "sent_bytes"]
-
-
-def is_malformed(df: DataFrame) -> F.Column:
-    return (F.col("url") == "-") | (F.col("method") == "-")
-
+from stratus.plans.landing import published, stage_source
+from stratus.sources.lake import Lake
+from stratus.sources.sinks import job_folder
 
 def curate_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(curated rows, malformed rows) of raw load balancer records, one per trace_id."""
     d = raw.distinct()  # rows with equal trace_id are exact copies
-    bad = d.where(is_malformed(d))
-    good = d.where(~is_malformed(d))
-    latency = F.when(F.col("target_time") >= 0,
-                     F.col("request_time") + F.col("target_time") + F.col("response_time"))
-    cur = good.select(
-        "trace_id", "ts", F.to_date("ts").alias("day"), "client_ip", web.service_of("target_group").alias("service"),
-        web.url_host("url").alias("host"), web.url_path("url").alias("path"), web.url_query("url").alias("query"),
-        "method", "status", "target_status", latency.alias("latency_s"), "sent_bytes")
-    return cur, bad
-
-
-def _write_curated(spark: SparkSession, raw: DataFrame, root: str) -> None:
-    cur, bad = curate_requests(raw)
-    quarantine(bad, f"{root}/quarantine")
-    write_partitioned(cur, f"{root}/requests", ["day"])
+    return d.where(~web.is_malformed()).select(*web.request_columns()), d.where(web.is_malformed())
 
 
-def access_log_curate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def access_log_curate(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the curated request table by day (malformed rows to quarantine) and read it back."""
-    root = out_dir or job_folder(spark, "access_log_curate")
-    _write_curated(spark, table(spark, base_dir, "access_log"), root)
-    return spark.read.parquet(f"{root}/requests").select(*CURATED_COLUMNS)
+    lake = Lake(spark, lake_dir or job_folder(spark, "access_log_curate"))
+    lake.publish(published("access_log", stage_source(lake, table(spark, base_dir, "access_log"), "access_log")))
+    return lake.read("requests")
 
 
 _URL = web.URL_PATTERN
@@ -60,25 +40,25 @@ FROM {REQUESTS_SQL} WHERE url <> '-' AND method <> '-'
 BACKFILL_DAY = "2026-03-05"
 
 
-def backfill_day(spark: SparkSession, raw: DataFrame, root: str, day: str) -> None:
-    """Recompute one day of the curated table, replacing only that day's partition."""
-    delete_partition(spark, f"{root}/requests", "day", day)
-    day_rows = raw.where(F.to_date("ts") == F.lit(day).cast("date"))
-    cur, _ = curate_requests(day_rows)
-    write_partitioned(cur, f"{root}/requests", ["day"])
+def backfill_day(lake: Lake, raw: DataFrame, day: str) -> None:
+    """Recompute one day of the curated table; its old rows stay until the new ones replace them."""
+    staged = stage_source(lake, raw.where(F.to_date("ts") == F.lit(day).cast("date")), "access_log")
+    old, new = lake.tables(), published("access_log", staged)
+    day_parts = {f"kept=true/day={day}", f"kept=false/day={day}"}
+    lake.publish({name: old[name].swapped(day_parts, new[name]) for name in new})
+    lake.drop_replaced()
 
 
 def access_log_backfill_day(spark: SparkSession, base_dir: str, day: str = BACKFILL_DAY,
-                            out_dir: str | None = None) -> DataFrame:
+                            lake_dir: str | None = None) -> DataFrame:
     """Write all days, re-run one day twice, and summarise the table as read back."""
-    root = out_dir or job_folder(spark, "access_log_backfill")
+    lake = Lake(spark, lake_dir or job_folder(spark, "access_log_backfill"))
     raw = table(spark, base_dir, "access_log")
-    _write_curated(spark, raw, root)
-    backfill_day(spark, raw, root, day)
-    backfill_day(spark, raw, root, day)
-    back = spark.read.parquet(f"{root}/requests")
-    return back.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
-                                   F.count_if(F.col("status") >= 500).alias("n_errors"))
+    lake.publish(published("access_log", stage_source(lake, raw, "access_log")))
+    backfill_day(lake, raw, day)
+    backfill_day(lake, raw, day)
+    return lake.read("requests").groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
+                                                    F.count_if(F.col("status") >= 500).alias("n_errors"))
 
 
 ACCESS_LOG_BACKFILL_DAY_SQL = f"""

@@ -16,7 +16,6 @@ from stratus.functions import web
 from stratus.functions.records import parse_app_lines
 from stratus.operators.dedup import distinct_by
 from stratus.operators.joins import asof_join, interval_join, range_lookup
-from stratus.operators.sketches import frequent_items
 from stratus.plans.base import (DAY_SQL, REQUESTS_SQL, SERVICE_SQL, requests, table,
                                 with_request_fields)
 from stratus.plans.metrics import CURRENT_POINTS_SQL, current_points
@@ -143,24 +142,19 @@ WHERE NOT EXISTS (SELECT 1 FROM access_log a WHERE a.target_ip = t.private_ip
 """
 
 
-HEAVY_HITTER_COUNTERS = 2000
+def heavy_hitter_ips(spark: SparkSession, base_dir: str, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Clients above 1% of a day's requests, from one mergeable frequency sketch a day.
 
-
-def heavy_hitter_ips(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
-    """Clients above 1% of a day's requests, from bounded-memory frequency summaries.
-
-    With k counters per day and task, every estimate is within N/(k+1) below the
-    true count (N = the day's requests).  Reporting estimates of at least
-    share - 1/(k+1) of N therefore lists every client at or above ``share`` and
-    none below that bound.
+    A sketch with ``counters`` counters is off by less than 3.5 / ``counters`` of
+    the day's requests.  Listing estimates from twice that below ``share``
+    finds every client at or above it and none that is clearly below.
     """
-    k = HEAVY_HITTER_COUNTERS
     r = with_request_fields(requests(spark, base_dir, "ts", "client_ip"))
-    r = r.withColumn("_d", F.datediff("day", F.lit("1970-01-01").cast("date")))
-    est = frequent_items(r, "_d", "client_ip", k)
-    out = est.where(F.col("count_lower") >= F.floor(F.col("group_rows") * F.lit(share - 1.0 / (k + 1))))
-    return out.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("_d").cast("int")).alias("day"),
-                      "client_ip", F.col("count_lower").cast("bigint").alias("requests"))
+    least = share - 7 / counters
+    top = F.expr(f"approx_top_k(client_ip, {int(1 / least) + 1}, {counters})")
+    days = r.groupBy("day").agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    return days.select("day", "total", F.inline("top").alias("client_ip", "requests")).where(
+        F.col("requests") >= F.col("total") * least).select("day", "client_ip", "requests")
 
 
 def request_asof_cpu(spark: SparkSession, base_dir: str) -> DataFrame:

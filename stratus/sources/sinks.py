@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from stratus.session import new_work_dir
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet", gather: bool = True) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it contains.
 
     Rows are gathered by partition first, in files of a sensible size, instead
-    of one file per task and partition.
+    of one file per task and partition; without ``gather`` they stay where they are.
     """
-    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ((df.hint("rebalance", *by) if gather else df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by).format(fmt).save(path))
 
 
@@ -97,8 +97,8 @@ def merge_keyed(spark: SparkSession, table: str, incoming: DataFrame, keys: list
 
 
 def quarantine(df: DataFrame, path: str) -> None:
-    """Set rejected rows aside in their own folder, unchanged, for inspection."""
-    df.write.mode("append").parquet(path)
+    """Set a run's rejected rows aside in their own folder, unchanged, for inspection."""
+    df.write.mode("overwrite").parquet(path)
 
 
 def job_folder(spark: SparkSession, job: str) -> str:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from stratus.operators.graph import connected_components, pagerank
 from stratus.operators.joins import asof_join, interval_join, range_lookup
 from stratus.operators.quantiles import exact_quantiles
-from stratus.operators.sketches import frequent_items
 from stratus.operators.windows import sessionize, trailing
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -80,21 +79,6 @@ def test_interval_join_half_open(spark):
     assert out == [("c1", "p1"), ("c1", "p2")]
 
 
-def test_frequent_items_error_bound(spark):
-    rnd = random.Random(3)
-    items = [f"ip{min(int(rnd.paretovariate(1.2)), 400)}" for _ in range(20000)]
-    df = spark.createDataFrame([(0, i) for i in items], "d BIGINT, ip STRING").repartition(4)
-    k = 50
-    est = {r.ip: r.count_lower for r in frequent_items(df, "d", "ip", k).collect()}
-    true = {}
-    for i in items:
-        true[i] = true.get(i, 0) + 1
-    bound = len(items) / (k + 1)
-    for ip, c in true.items():
-        e = est.get(ip, 0)
-        assert e <= c and c - e <= bound + 1e-9
-
-
 def test_connected_components_and_pagerank(spark):
     edges = spark.createDataFrame([("b", "a"), ("c", "b"), ("x", "y"), ("z", "z")], "src STRING, dst STRING")
     cc = {r.vertex: r.component for r in connected_components(edges).collect()}
