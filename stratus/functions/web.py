@@ -97,6 +97,10 @@ def is_malformed() -> Column:
     return (F.col("url") == "-") | (F.col("method") == "-")
 
 
+REQUEST_COLUMNS = ["trace_id", "ts", "day", "client_ip", "service", "host", "path", "query", "method", "status",
+                   "target_status", "latency_s", "sent_bytes"]
+
+
 def request_columns() -> list[Column | str]:
     """The columns of a curated request, from those of a log record."""
     latency = F.when(F.col("target_time") >= 0, F.col("request_time") + F.col("target_time") + F.col("response_time"))

@@ -4,10 +4,11 @@ declared schemas so that a read-back equals what was written."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # CSV options that keep null apart from empty text and keep embedded quotes,
-# commas, newlines and outer spaces intact.  Null is written as \\N, so a text
-# of exactly these two characters cannot be told from null.
+# commas, newlines and outer spaces intact.  Null is written as \\N; a text that
+# looks like it gets one more backslash, which reading takes away again.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -23,13 +24,19 @@ CSV_OPTIONS = {
 }
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "string"]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    marked = {c: F.when(F.col(f"`{c}`").rlike(r"^\\+N$"), F.concat(F.lit("\\"), f"`{c}`")).otherwise(F.col(f"`{c}`")) for c in _texts(df)}
+    df.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     opts = CSV_OPTIONS | {"mode": "FAILFAST", "emptyValue": ""}
-    return spark.read.schema(schema).options(**opts).csv(path)
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    return df.withColumns({c: F.regexp_replace(f"`{c}`", r"^\\(\\+N)$", "$1") for c in _texts(df)})
 
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}

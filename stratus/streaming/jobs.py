@@ -23,22 +23,21 @@ from stratus.plans.curate import ACCESS_LOG_CURATE_SQL as _CURATE_SQL
 from stratus.plans.orders import EVENT_COLUMNS, EVENT_FIELDS
 from stratus.plans.orders import ORDER_EVENTS_SQL as _EV
 from stratus.plans.orders import ORDER_PAYMENT_WITHIN_WINDOW_SQL
+from stratus.sources.lake import Lake
 from stratus.sources.sinks import job_folder
 from stratus.sources.tables import SCHEMAS
-from stratus.streaming.replay import (BatchLog, file_stream, land_in_waves, latest_per_key, read_log,
-                                      run_available)
+from stratus.streaming.replay import (BatchLog, file_stream, keep_current, land_in_waves, latest_per_key, log_batch,
+                                      read_log, run_available)
 
 WAVES = 4
 
 
-def _replay(spark: SparkSession, base_dir: str, name: str, order: str, job: str, start_query,
-            root: str | None = None) -> str:
-    """Land the table in waves and run ``start_query(stream, root)`` after each.
+def _replay(spark: SparkSession, base_dir: str, name: str, order: str, start_query, root: str) -> str:
+    """Land the table in waves below ``root`` and run ``start_query(stream, root)`` after each.
 
     ``order`` is the delivery order: a time column, or "_file_order" for the
     order of rows in the delivered table itself.
     """
-    root = root or job_folder(spark, job)
     landing = f"{root}/landing"
     src = table(spark, base_dir, name)
     if order == "_file_order":
@@ -56,8 +55,9 @@ def _ingest_batch(root: str):
 
     Within the batch, copies of an event collapse to the earliest arrival; events
     already landed by earlier batches (looked up only in the event dates this
-    batch touches) are skipped.  Output of batch k is written under batch=k with
-    overwrite, so a replayed batch cannot duplicate events.
+    batch touches) are skipped, but an arrival earlier than the landed one is
+    noted.  Output of batch k is written under batch=k with overwrite, so a
+    replayed batch cannot duplicate events.
     """
     def body(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -75,13 +75,16 @@ def _ingest_batch(root: str):
         try:
             prior = (spark.read.parquet(events_path)
                           .where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
-                          .select("event_id"))
-            new = ev.join(prior, "event_id", "left_anti")
+                          .select("event_id", F.col("first_arrival").alias("known_arrival")))
+            known = ev.join(prior, "event_id", "left")
         except Exception as exc:  # first batch: the table does not exist yet
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) \
                     and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-            new = ev
+            known = ev.withColumn("known_arrival", F.lit(None).cast("timestamp"))
+        new = known.where(F.col("known_arrival").isNull()).drop("known_arrival")
+        (known.where(F.col("first_arrival") < F.col("known_arrival")).select("event_id", "first_arrival")
+              .write.mode("overwrite").parquet(f"{root}/earlier_arrivals/batch={batch_id}"))
         (new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch").parquet(events_path))
         parsed.unpersist()
@@ -93,8 +96,15 @@ def order_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exactly-once ingestion of the order stream, landed by event date."""
     def start(stream, root):
         run_available(stream.writeStream.foreachBatch(_ingest_batch(root)), f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "order_stream", "arrival_ts", "order_stream_ingest", start)
-    return spark.read.parquet(f"{root}/events").select(*EVENT_COLUMNS)
+    return landed_orders(spark, _replay(spark, base_dir, "order_stream", "arrival_ts", start, job_folder(spark, "order_stream_ingest")))
+
+
+def landed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The landed events with their earliest arrival in any batch."""
+    earlier = (spark.read.schema("event_id STRING, first_arrival TIMESTAMP").option("recursiveFileLookup", "true")
+                    .parquet(f"{root}/earlier_arrivals").groupBy("event_id").agg(F.min("first_arrival").alias("earlier")))
+    return (spark.read.parquet(f"{root}/events").join(earlier, "event_id", "left")
+                 .withColumn("first_arrival", F.least("first_arrival", "earlier")).select(*EVENT_COLUMNS))
 
 
 def _valid_events(stream: DataFrame) -> DataFrame:
@@ -113,7 +123,7 @@ def stream_order_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     def start(stream, root):
         run_available(first_arrivals(stream).writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/out")),
                       f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "order_stream", "arrival_ts", "stream_order_dedup", start)
+    root = _replay(spark, base_dir, "order_stream", "arrival_ts", start, job_folder(spark, "stream_order_dedup"))
     # Copies that arrive just before and just after full ten minutes meet here.
     first = read_log(spark, f"{root}/out").groupBy("event_id").agg(F.min("first").alias("first"))
     return first.select("event_id", "first.sequence_number", "first.arrival_ts")
@@ -137,46 +147,42 @@ def order_late_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
             batch.where(F.col("late")).write.mode("overwrite").parquet(f"{root}/late/_batch={batch_id}")
             batch.unpersist()
         run_available(t.writeStream.foreachBatch(body), f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "order_stream", "arrival_ts", "order_late_tagging", start)
+    root = _replay(spark, base_dir, "order_stream", "arrival_ts", start, job_folder(spark, "order_late_tagging"))
     return read_log(spark, f"{root}/on_time").unionByName(read_log(spark, f"{root}/late")).drop("_batch")
 
 
-def _revenue_batch(root: str):
+def _revenue_batch(root: str, lake: Lake):
     """foreachBatch body of the hourly revenue.
 
-    The batch's created orders are logged under its id.  Every hour that it
+    The batch's created orders are logged under its id.  Every day that it
     touches is then totalled anew from all batches so far, each event by its
     earliest arrival, so neither copies nor their order change a total.
     """
     def body(batch: DataFrame, batch_id: int) -> None:
         first = F.min(F.struct("arrival_ts", "sequence_number", "event_time", "amount")).alias("_f")
-        hour = F.date_trunc("hour", "event_time")
         events = (_valid_events(batch).where(F.col("event_type") == "ORDER_CREATED").groupBy("event_id").agg(first)
-                  .select("event_id", "_f.*").withColumn("window_start", hour).withColumn("day", F.to_date("event_time")))
-        events.write.mode("overwrite").partitionBy("day").parquet(f"{root}/events/_batch={batch_id}")
-        log = (batch.sparkSession.read.schema(events.withColumn("_batch", F.lit(batch_id)).schema)
-                    .parquet(f"{root}/events").where(F.col("_batch") <= batch_id))
-        touched = log.where(F.col("_batch") == batch_id).select("day", "window_start").distinct()
-        days = [r[0] for r in touched.select("day").distinct().collect()]
-        current = (log.where(F.col("day").isin(days)).join(touched, ["day", "window_start"], "left_semi")
-                      .groupBy("event_id").agg(first).select("_f.*").withColumn("window_start", hour))
+                  .select("event_id", "_f.*").withColumn("day", F.to_date("event_time")))
+        log, days = log_batch(events, f"{root}/events", batch_id)
+        current = log.groupBy("event_id").agg(first).select("_f.*").withColumn("window_start", F.date_trunc("hour", "event_time"))
         counted = current.where(F.col("arrival_ts") <= F.col("window_start") + F.expr("INTERVAL 8 HOURS"))
-        counted.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("bigint").alias("revenue")
-        ).write.mode("overwrite").parquet(f"{root}/out/_batch={batch_id}")
+        totals = counted.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("bigint").alias("revenue"))
+        keep_current(lake, "revenue", totals.withColumn("day", F.to_date("window_start")), days)
     return body
 
 
 def stream_order_revenue_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly created-order counts and revenue by event time.
+    """Hourly created-order counts and revenue by event time, in a table that every batch brings up to date.
 
     An event counts unless its first arrival is more than 7 hours after its
     window's end.
     """
+    root = job_folder(spark, "stream_order_revenue")
+    lake = Lake(spark, f"{root}/lake")
+
     def start(stream, root):
-        run_available(stream.writeStream.foreachBatch(_revenue_batch(root)), f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "order_stream", "arrival_ts", "stream_order_revenue", start)
-    return latest_per_key(read_log(spark, f"{root}/out"), ["window_start"]).select(
+        run_available(stream.writeStream.foreachBatch(_revenue_batch(root, lake)), f"{root}/checkpoint")
+    _replay(spark, base_dir, "order_stream", "arrival_ts", start, root)
+    return lake.read("revenue").select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "orders", "revenue")
 
 
@@ -197,7 +203,7 @@ def stream_order_payment_join(spark: SparkSession, base_dir: str) -> DataFrame:
             ((F.unix_micros("paid_at") - F.unix_micros("created_at")) / F.lit(1e6)).alias("seconds_to_pay"))
         run_available(j.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
                       f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "order_stream", "arrival_ts", "stream_order_payment_join", start)
+    root = _replay(spark, base_dir, "order_stream", "arrival_ts", start, job_folder(spark, "stream_order_payment_join"))
     return spark.read.parquet(f"{root}/out")
 
 
@@ -260,7 +266,7 @@ def stream_order_state(spark: SparkSession, base_dir: str) -> DataFrame:
             _track_order(), ORDER_STATE_SCHEMA, ORDER_STATE_STORE, "update", GroupStateTimeout.EventTimeTimeout)
         run_available(out.writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/out")),
                       f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "order_stream", "arrival_ts", "stream_order_state", start)
+    root = _replay(spark, base_dir, "order_stream", "arrival_ts", start, job_folder(spark, "stream_order_state"))
     log = read_log(spark, f"{root}/out")
     best = F.max(F.struct("version", "status", "created_at", "paid_at", "shipped_at", "cancelled_at", "events_seen"))
     g = log.groupBy("order_id").agg(best.alias("_b"))
@@ -271,27 +277,32 @@ def stream_order_state(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ request stream
 
 
-def _count_per_window(root: str, length: str, slide: str):
-    """Logs how many newly landed rows (service, ts) each batch adds to each service and window."""
+def _count_per_window(root: str, lake: Lake, name: str, length: str, slide: str):
+    """Logs how many newly landed rows (service, ts) a batch adds to each service and window,
+    and brings the totals of the days that it touches up to date."""
     def count(new_rows: DataFrame, batch_id: int) -> None:
         added = new_rows.groupBy("service", F.window("ts", length, slide).alias("_w")).agg(F.count(F.lit(1)).alias("n"))
-        added.select("service", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n") \
-             .write.mode("overwrite").parquet(f"{root}/counts/_batch={batch_id}")
+        log, days = log_batch(added.select("service", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                                           "n", F.to_date("_w.start").alias("day")), f"{root}/counts", batch_id)
+        totals = log.groupBy("service", "window_start", "window_end", "day").agg(F.sum("n").alias(name))
+        keep_current(lake, "totals", totals, days)
     return count
 
 
-def _window_totals(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_log(spark, f"{root}/counts").groupBy("service", "window_start", "window_end").agg(F.sum("n").alias(name))
+def stream_request_rate_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per service in one-hour windows sliding every 15 minutes, however late they are read.
 
+    Every batch brings the table of totals up to date.
+    """
+    root = job_folder(spark, "stream_request_rate")
+    lake = Lake(spark, f"{root}/lake")
 
-def stream_request_rate_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests per service in one-hour windows sliding every 15 minutes, however late they are read."""
     def start(stream, root):
         r = stream.select("trace_id", "ts", web.service_of("target_group").alias("service"))
-        land = _dedup_batch(root, "trace_id", ["service", "ts"], "ts", after=_count_per_window(root, "1 hour", "15 minutes"))
-        run_available(r.writeStream.foreachBatch(land), f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "access_log", "_file_order", "stream_request_rate", start)
-    return _window_totals(spark, root, "requests").select("window_start", "window_end", "service", "requests")
+        count = _count_per_window(root, lake, "requests", "1 hour", "15 minutes")
+        run_available(r.writeStream.foreachBatch(_dedup_batch(root, "trace_id", ["service", "ts"], "ts", after=count)), f"{root}/checkpoint")
+    _replay(spark, base_dir, "access_log", "_file_order", start, root)
+    return lake.read("totals").select("window_start", "window_end", "service", "requests")
 
 
 CURATED_SCHEMA = ("trace_id STRING, ts TIMESTAMP, client_ip STRING, service STRING, host STRING, "
@@ -361,14 +372,13 @@ def _dedup_batch(root: str, key: str, cols: list[str], time_col: str, after=None
 def ingest_requests(spark: SparkSession, base_dir: str, job: str) -> str:
     def start(stream, root):
         run_available(stream.writeStream.foreachBatch(_curate_batch(root)), f"{root}/checkpoint")
-    return _replay(spark, base_dir, "access_log", "_file_order", job, start)
+    return _replay(spark, base_dir, "access_log", "_file_order", start, job_folder(spark, job))
 
 
 def access_log_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incremental, exactly-once maintenance of the curated request table from landed log files."""
-    from stratus.plans.curate import CURATED_COLUMNS
     root = ingest_requests(spark, base_dir, "access_log_stream_ingest")
-    return spark.read.parquet(f"{root}/requests").select(*CURATED_COLUMNS)
+    return spark.read.parquet(f"{root}/requests").select(*web.REQUEST_COLUMNS)
 
 
 SESSION_OUT = "client_ip STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests LONG, version LONG"
@@ -450,21 +460,18 @@ def stream_web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
                     "requests")
             .write.mode("overwrite").parquet(f"{root}/segments/_batch={batch_id}"))
 
-    def land(stream, folder):
-        run_available(stream.writeStream.foreachBatch(
-            _dedup_batch(folder, "trace_id", ["client_ip", "ts", "url"], "ts", after=segments)),
-            f"{folder}/checkpoint")
-    _replay(spark, base_dir, "access_log", "_file_order", "stream_web_sessions", land, root=root)
-    # Segments of one landing batch are read together, so the watermark never passes
-    # activity that another file of the same batch holds.
-    stream = (spark.readStream.schema("client_ip STRING, seg_start TIMESTAMP, seg_end TIMESTAMP, requests BIGINT")
-                   .option("recursiveFileLookup", "true").parquet(f"{root}/segments"))
-    r = stream.withWatermark("seg_end", "7 hours")
-    out = r.groupBy("client_ip").applyInPandasWithState(
-        _grow_sessions(gap_s * 1_000_000), SESSION_OUT, SESSION_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-    run_available(out.writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/sessions")),
-                  f"{root}/sessions_checkpoint")
+    def run(stream, folder):
+        land = _dedup_batch(folder, "trace_id", ["client_ip", "ts", "url"], "ts", after=segments)
+        run_available(stream.writeStream.foreachBatch(land), f"{folder}/checkpoint")
+        # Segments of one landing batch are read together, so the watermark never passes
+        # activity that another file of the same batch holds.
+        new = (spark.readStream.schema("client_ip STRING, seg_start TIMESTAMP, seg_end TIMESTAMP, requests BIGINT")
+                    .option("recursiveFileLookup", "true").parquet(f"{folder}/segments"))
+        sessions = new.withWatermark("seg_end", "7 hours").groupBy("client_ip").applyInPandasWithState(
+            _grow_sessions(gap_s * 1_000_000), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+        run_available(sessions.writeStream.outputMode("update").foreachBatch(BatchLog(f"{folder}/sessions")),
+                      f"{folder}/sessions_checkpoint")
+    _replay(spark, base_dir, "access_log", "_file_order", run, root)
     log = read_log(spark, f"{root}/sessions")
     best = F.max(F.struct("version", "session_end", "requests"))
     rows = log.groupBy("client_ip", "session_start").agg(best.alias("_b")).select(
@@ -487,14 +494,17 @@ def drop_covered(rows: DataFrame, keys: list[str], start: str, end: str) -> Data
 
 
 def stream_app_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Application error records per service in five-minute windows, from the log stream."""
+    """Application error records per service in five-minute windows, in a table that every batch brings up to date."""
+    root = job_folder(spark, "stream_app_error_rate")
+    lake = Lake(spark, f"{root}/lake")
+
     def start(stream, root):
         err = parse_app_lines(stream).where(F.col("kind").isin("json", "text") & (F.col("level") == "ERROR"))
         err = err.select("event_id", "ts", F.regexp_replace("log_group", "^/shop/", "").alias("service"))
-        land = _dedup_batch(root, "event_id", ["service", "ts"], "ts", after=_count_per_window(root, "5 minutes", "5 minutes"))
-        run_available(err.writeStream.foreachBatch(land), f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "app_log", "ingest_ts", "stream_app_error_rate", start)
-    return _window_totals(spark, root, "errors").select("service", "window_start", "errors")
+        count = _count_per_window(root, lake, "errors", "5 minutes", "5 minutes")
+        run_available(err.writeStream.foreachBatch(_dedup_batch(root, "event_id", ["service", "ts"], "ts", after=count)), f"{root}/checkpoint")
+    _replay(spark, base_dir, "app_log", "ingest_ts", start, root)
+    return lake.read("totals").select("service", "window_start", "errors")
 
 
 def stream_flow_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -509,7 +519,7 @@ def stream_flow_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"))
         run_available(agg.writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/out")),
                       f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "flow_logs", "start_ts", "stream_flow_enrich", start)
+    root = _replay(spark, base_dir, "flow_logs", "start_ts", start, job_folder(spark, "stream_flow_enrich"))
     return latest_per_key(read_log(spark, f"{root}/out"), ["service", "hour"]).select(
         "service", "hour", "flows", "bytes", "packets")
 
@@ -594,51 +604,35 @@ FROM p WHERE event_id IS NOT NULL AND t IS NOT NULL AND o IS NOT NULL AND event_
 ERROR_LIMIT = 20.0
 
 
-def _alarm_batch(root: str, tasks: DataFrame, metric: str, limit: float):
+def _alarm_batch(root: str, lake: Lake, tasks: DataFrame, metric: str, limit: float):
     """foreachBatch body of the error alarm.
 
     The batch's points (latest received per series and minute within the batch)
-    are logged under their batch id; then every (service, minute) that the batch
-    touches is recomputed from the points of all batches so far (pruned to the
-    touched days and minutes) and its alert state is logged.  Replaying batch k
-    reads only batches up to k, so a retry rewrites the same output.
+    are logged under their batch id; then the alerts of every day that the batch
+    touches are worked out anew from the points of all batches so far.
     """
     def body(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         pts = batch.where((F.col("metric") == metric) & F.col("value").isNotNull())
-        best = F.max(F.struct("received_ts", "value"))
-        pts = (pts.groupBy("resource_id", "ts").agg(best.alias("_b"))
-                  .select("resource_id", "ts", F.col("_b.received_ts").alias("received_ts"),
-                          F.col("_b.value").alias("value"), F.to_date("ts").alias("day")).persist())
-        pts.write.mode("overwrite").partitionBy("day").parquet(f"{root}/points/_batch={batch_id}")
-        touched = pts.select("ts", "day").distinct().persist()
-        days = [r[0] for r in touched.select("day").distinct().collect()]
-        if days:
-            log = (spark.read.option("basePath", f"{root}/points").parquet(f"{root}/points")
-                        .where((F.col("_batch") <= batch_id) & F.col("day").isin(days))
-                        .join(touched.select("ts"), "ts", "left_semi"))
-            cur = log.groupBy("resource_id", "ts").agg(F.max(F.struct("received_ts", "value")).alias("_b"))
-            per = (cur.join(tasks, "resource_id")
-                      .groupBy("service", F.col("ts").alias("minute"))
-                      .agg(F.sum("_b.value").alias("errors")))
-            per.withColumn("alive", F.col("errors") > limit).write.mode("overwrite").parquet(
-                f"{root}/alerts/_batch={batch_id}")
-        pts.unpersist()
-        touched.unpersist()
+        best = F.max(F.struct("received_ts", "value")).alias("_b")
+        log, days = log_batch(pts.groupBy("resource_id", "ts").agg(best).select("resource_id", "ts", "_b.*", F.to_date("ts").alias("day")),
+                              f"{root}/points", batch_id)
+        current = log.groupBy("resource_id", "ts", "day").agg(best)
+        sums = current.join(tasks, "resource_id").groupBy("service", F.col("ts").alias("minute"), "day").agg(F.sum("_b.value").alias("errors"))
+        keep_current(lake, "alerts", sums.where(F.col("errors") > limit), days)
     return body
 
 
 def stream_error_alarm(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-minute alerts where a service's summed task error count exceeds 20, kept current
+    """Per-minute alerts where a service's summed task error count exceeds 20, in a table kept current
     as corrected metric points arrive (a correction to 20 or below removes the alert)."""
     tasks = table(spark, base_dir, "tasks").select(F.col("task_id").alias("resource_id"), "service")
+    root = job_folder(spark, "stream_error_alarm")
+    lake = Lake(spark, f"{root}/lake")
 
     def start(stream, root):
-        run_available(stream.writeStream.foreachBatch(_alarm_batch(root, tasks, "ErrorCount", ERROR_LIMIT)),
-                      f"{root}/checkpoint")
-    root = _replay(spark, base_dir, "metric_points", "received_ts", "stream_error_alarm", start)
-    latest = latest_per_key(read_log(spark, f"{root}/alerts"), ["service", "minute"])
-    return latest.where(F.col("alive")).select("service", "minute", "errors")
+        run_available(stream.writeStream.foreachBatch(_alarm_batch(root, lake, tasks, "ErrorCount", ERROR_LIMIT)), f"{root}/checkpoint")
+    _replay(spark, base_dir, "metric_points", "received_ts", start, root)
+    return lake.read("alerts").select("service", "minute", "errors")
 
 
 STREAM_ERROR_ALARM_SQL = """

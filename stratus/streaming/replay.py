@@ -8,7 +8,7 @@ is one batch and every run but the first resumes from the checkpoint.
 ``BatchLog`` is a sink for ``foreachBatch``: every micro-batch writes its rows
 under its own batch id with overwrite, so a batch replayed after a failure
 replaces its own output and nothing is written twice.  Readers resolve the
-latest row per key across batches.
+latest row per key across batches, or ``keep_current`` does so after every batch.
 """
 
 from __future__ import annotations
@@ -18,25 +18,31 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.sources.lake import Lake
+
 
 def land_in_waves(df: DataFrame, landing: str, order: str, waves: int) -> Iterator[int]:
-    """Write ``df`` as ``waves`` folders of files, cut into equal spans of ``order``.
+    """Land ``df`` as ``waves`` folders of files, cut into equal spans of ``order``.
 
-    The number of a wave is handed out once it has landed and before the next
-    one is written, so a stream can be run in between.  Each wave is written by
-    many tasks, each with its own span of ``order``.
+    All waves are written in one pass beside the landing folder, so that every
+    row gets its place once.  Each then moves into it, and its number is handed
+    out, so a stream can be run in between.
     """
+    spark, landing = df.sparkSession, landing.rstrip("/")
     key = F.unix_micros(order) if dict(df.dtypes).get(order, "").startswith("timestamp") else F.col(order)
-    span = df.agg(F.min(key).alias("a"), F.max(key).alias("b")).first()
-    lo, hi = span["a"], span["b"]
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return
-    width = max(1, (hi - lo + waves) // waves)
-    for wave in range(waves):
-        part = df.where((key >= lo + wave * width) & (key < lo + (wave + 1) * width))
-        (part.repartitionByRange(order).sortWithinPartitions(order).drop(*[c for c in [order] if c.startswith("_")])
-             .write.mode("errorifexists").parquet(f"{landing.rstrip('/')}/wave-{wave:05d}"))
-        yield wave
+    wave = F.least(F.lit(waves - 1), F.floor((key - lo) / max(1, (hi - lo + waves) // waves))).cast("int")
+    (df.withColumn("_wave", wave).repartitionByRange("_wave", order).sortWithinPartitions("_wave", order)
+       .drop(*[c for c in [order] if c.startswith("_")]).write.partitionBy("_wave").parquet(f"{landing}-waiting"))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(landing).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(landing))
+    for number in range(waves):
+        if fs.exists(path(f"{landing}-waiting/_wave={number}")):
+            fs.rename(path(f"{landing}-waiting/_wave={number}"), path(f"{landing}/wave-{number:05d}"))
+        yield number
 
 
 def file_stream(spark: SparkSession, landing: str, schema: str) -> DataFrame:
@@ -74,3 +80,28 @@ def run_available(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+
+
+def log_batch(rows: DataFrame, path: str, batch_id: int) -> tuple[DataFrame, list]:
+    """Log a batch's rows under its id, by their ``day``.
+
+    Returns the days that it touches, after all rows logged for them so far.
+    Batches that are run again see no later ones, so they give the same rows.
+    """
+    rows.write.mode("overwrite").partitionBy("day").parquet(f"{path}/_batch={batch_id}")
+    log = (rows.sparkSession.read.schema(rows.withColumn("_batch", F.lit(batch_id)).schema).parquet(path)
+               .where(F.col("_batch") <= batch_id))
+    days = [r[0] for r in log.where(F.col("_batch") == batch_id).select("day").distinct().collect()]
+    return log.where(F.col("day").isin(days)), days
+
+
+def keep_current(lake: Lake, name: str, rows: DataFrame, days: list) -> None:
+    """Make ``rows`` the content of a table on the given days; other days stay as they are.
+
+    Readers see the change at once.  A batch that is run again puts the same rows
+    in the same place.
+    """
+    new = lake.stage(name, rows, ["day"])
+    old = lake.tables().get(name, new)
+    lake.publish({name: old.swapped({f"day={day}" for day in days}, new)})
+    lake.drop_replaced()
