@@ -4,10 +4,11 @@ A page is read as a sequence of words and tags.  Words score positive and tags
 negative, each tag by a weight learned from labelled pages: tags that mostly
 stand around the main text cost little, those of navigation much.  One linear
 scan finds the contiguous run of highest total, which is the content region.
+The region is then completed to the content element around it (an article or main
+element, or one named so), so that lists, tables and captions at either end stay.
 Elements that are never main text (menus, forms, adverts, reader comments, ...)
 are known by their tag, role or class; their words and tags score nothing and are
-left out of the region's text.  A list or table within a labelled main element may
-end the region, but however long it is, text on both sides of it stays together.
+left out of the region's text.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 from stratus.llm.columns import per_value
 
 RAW = "script|style|noscript|template|iframe|textarea|title|svg|math|object|select|button"
+# Attributes up to the end of a tag; a tag that is never closed ends at the next one.
+REST = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+    rf"|<({RAW})\b{REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({REST}|[^<>]*)>"
+    r"|<[!?/][^<>]*>", re.S | re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,60 +44,85 @@ SIDE_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponso
                  "pager popup modal widget toolbar complementary contentinfo search alert".split())
 MAIN_WORDS = set("article main post entry story content".split())
 MAIN_TAGS = ("article", "main")
-LISTS = ("ul", "ol", "dl", "table")
 CLOSED_BY_NEXT = set("p li dt dd tr td th option".split())
 # Cost of leaving or entering the whole content element, and the range of learned tag weights.
 EDGE, LEAST, MOST = -12.0, -1.0, -0.02
 
 
-def is_side(tag: str, attributes: str, within: list[str]) -> bool:
-    """Whether an element never holds main text."""
-    if tag in SIDE_TAGS or tag == "header" and not any(t in MAIN_TAGS for t in within):
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
+def names(attributes: str) -> set[str] | None:
+    """The words that name an element by its class, id or role; None if it is hidden."""
     words: set[str] = set()
     for name, *values in ATTRIBUTE.findall(attributes):
         if name.lower() == "hidden":
-            return True
-        words.update(re.split(r"[^a-z]+", "".join(values).lower()))
-    return bool(words & SIDE_WORDS) and (bool(words & {"comment", "comments"}) or not words & MAIN_WORDS)
+            return None
+        if name.lower() in ("class", "id", "role"):
+            words.update(re.split(r"[^a-z]+", "".join(values).lower()))
+    return words
+
+
+def is_side(tag: str, words: set[str] | None, inside: bool) -> bool:
+    """Whether an element never holds main text; ``inside`` tells whether it lies in a main element."""
+    if tag in SIDE_TAGS or tag == "header" and not inside:
+        return True
+    if tag in ("html", "body", "main"):
+        return False
+    return words is None or bool(words & SIDE_WORDS) and (bool(words & {"comment", "comments"}) or not words & MAIN_WORDS)
 
 
-def read(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
+class Element:
+    """An open element: the part of the page where it begins, and the content element that it lies in."""
+
+    def __init__(self, tag: str, begin: int, parent: Element | None, named: bool) -> None:
+        self.tag, self.begin, self.end, self.depth = tag, begin, -1, parent.depth + 1 if parent else 1
+        self.inside = tag in MAIN_TAGS or parent is not None and parent.inside
+        outer = parent.content if parent else None
+        # The nearest article or main element counts, or else the outermost one named like that.
+        self.content = self if tag in MAIN_TAGS or named and outer is None else outer
+
+
+def read(page: str) -> Iterator[tuple[str, str, bool, Element | None]]:
     """Tags and texts in page order; one of the two is empty.
 
-    The other values tell whether it lies in side matter, in a main element, and
-    in a list or table of a main element.
+    The other values tell whether it lies in side matter, and the innermost open
+    element.  The time is linear in the length of the page, however it is nested.
     """
-    stack: list[str] = []
+    stack: list[Element] = []
+    open_: Counter = Counter()
     side = 0  # open elements up to the outermost side element; 0 if there is none
-    at = 0
-    inside = listed = False
+    at = number = 0
+
+    def close() -> None:
+        element = stack.pop()
+        element.end = number
+        open_[element.tag] -= 1
+
     for match in TAG.finditer(page):
         if match.start() > at:
-            yield "", page[at:match.start()], side > 0, inside, listed
+            yield "", page[at:match.start()], side > 0, stack[-1] if stack else None
+            number += 1
         at = match.end()
         if match[3] is None:
             continue
         closing, tag, attributes = match[2], match[3].lower(), match[4]
         if closing:
-            if tag in stack:
-                while stack.pop() != tag:
-                    pass
+            if open_[tag]:
+                while stack[-1].tag != tag:
+                    close()
+                close()
         elif tag not in VOID and tag not in INLINE or attributes and tag == "span":
-            if tag in CLOSED_BY_NEXT and stack and stack[-1] == tag:
-                stack.pop()
+            if tag in CLOSED_BY_NEXT and stack and stack[-1].tag == tag:
+                close()
                 side = side if len(stack) >= side else 0
-            if not side and is_side(tag, attributes, stack):
+            parent, words = stack[-1] if stack else None, names(attributes) if attributes else set()
+            if not side and is_side(tag, words, parent is not None and parent.inside):
                 side = len(stack) + 1
-            stack.append(tag)
+            stack.append(Element(tag, number, parent, not side and tag not in ("html", "body") and bool(words and words & MAIN_WORDS)))
+            open_[tag] += 1
         side = side if len(stack) >= side else 0
-        inside = any(t in MAIN_TAGS for t in stack)
-        listed = inside and any(t in LISTS for t in stack)
-        yield tag, "", side > 0, inside, listed
+        yield tag, "", side > 0, stack[-1] if stack else None
+        number += 1
     if at < len(page):
-        yield "", page[at:], side > 0, inside, listed
+        yield "", page[at:], side > 0, stack[-1] if stack else None
 
 
 def main_text(page: str | None, weights: dict[str, float], unknown: float = -0.5, word: float = 1.0) -> str:
@@ -106,13 +134,8 @@ def main_text(page: str | None, weights: dict[str, float], unknown: float = -0.5
     parts: list[tuple[str, str]] = []
     total = best = 0.0
     start = first = last = 0
-    held: tuple[float, int] | None = None  # the least total after the open list or table, and the start that goes with it
-    for tag, text, side, _, listed in read(page or ""):
-        if listed and held is None:
-            held = total - word, start
-        elif held and not listed:
-            total, start = max((total, start), held) if held[0] > 0 else (total, start)
-            held = None
+    around = found = None  # the outermost element that the region so far touches
+    for tag, text, side, element in read(page or ""):
         if side:
             pass
         elif tag:
@@ -120,13 +143,16 @@ def main_text(page: str | None, weights: dict[str, float], unknown: float = -0.5
         else:
             text = html.unescape(text) if "&" in text else text
             total += word * len(text.split())
+        if start == len(parts) or around and (element is None or element.depth < around.depth):
+            around = element
         parts.append((tag, "" if side else text))
         if total < 0:
             total, start = 0.0, len(parts)
         elif total >= best and total > 0:
-            best, first, last = total, start, len(parts)
-        if held:
-            held = max(held, (total + EDGE, start))
+            best, first, last, found = total, start, len(parts), around
+    if found and found.content:
+        content = found.content
+        first, last = min(first, content.begin), max(last, content.end if content.end >= 0 else len(parts))
     blocks, block = [], []
     for tag, text in parts[first:last] + [("p", "")]:
         if not tag:
@@ -153,7 +179,7 @@ def learn_weights(pages: DataFrame, html_column: str = "html", labelled_pages: i
         counts: Counter = Counter()
         for batch in batches:
             for page in batch.column(0):
-                counts.update((tag, inside and not side) for tag, _, side, inside, _ in read(page.as_py()) if tag)
+                counts.update((tag, element is not None and element.inside and not side) for tag, _, side, element in read(page.as_py()) if tag)
         yield pa.RecordBatch.from_pylist([{"tag": t, "inside": i, "n": n} for (t, i), n in counts.items()],
                                          pa.schema({"tag": pa.string(), "inside": pa.bool_(), "n": pa.int64()}))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -58,6 +59,21 @@ def test_long_elements_within_an_article_do_not_cut_it(between):
     assert text.count("before") == text.count("after") == 60 and "Link" not in text
 
 
+@pytest.mark.parametrize("attribute", ['style="overflow:hidden"', 'aria-hidden="false"', 'data-id="ad-12"', 'title="a < b > ad"', ""])
+def test_articles_keep_their_first_and_last_lists(attribute):
+    end = "<ul>" + "<li>one</li>" * 20 + "</ul><table>" + "<tr><td>1</td></tr>" * 30 + "</table><div><div>Caption</div></div>"
+    page = f"<ul><li>Link</li></ul><div {attribute}><article><ul><li>Part</li></ul><h1>Head</h1><p>{'word ' * 60}</p>{end}</article></div>"
+    lines = html_text.main_text(page, {"li": -1.0, "p": -0.02}).split("\n")
+    assert lines == ["Part", "Head", " ".join(["word"] * 60), *["one"] * 20, *["1"] * 30, "Caption"]
+
+
+@pytest.mark.parametrize("markup", ["<div>", "<a ", '<a "', "<title ", "<b '", "<div></x>", "<!--", "<p><li>"])
+def test_broken_markup_takes_linear_time(markup):
+    began = time.process_time()
+    html_text.main_text("<p>some words</p>" + markup * (1_000_000 // len(markup)), {})
+    assert time.process_time() - began < 5
+
+
 def test_tag_weights_come_from_labelled_pages(spark):
     page = "<ul><li>a</li></ul><article><p>one two</p><p>three</p></article>"
     weights = html_text.learn_weights(spark.createDataFrame([(page,), (None,)], "html string"))
