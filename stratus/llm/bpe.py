@@ -268,6 +268,17 @@ def encode(path: str) -> Callable:
     return F.arrow_udf(batch, "binary")
 
 
+def round_trip(path: str) -> Callable:
+    """A column function from text to its packed token ids (``ids``) and the bytes that they decode to (``decoded``)."""
+
+    def batch(texts: pa.Array) -> pa.Array:
+        ids, table = encoder(path).encode(text.as_py() for text in texts), tokens(path)
+        decoded = [b"".join([table[i] for i in np.frombuffer(packed, "<u4").tolist()]) for packed in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return F.arrow_udf(batch, "struct<ids: binary, decoded: binary>")
+
+
 def decode(path: str) -> Callable:
     """A column function from packed token ids to the bytes they stand for; null gives no bytes."""
 

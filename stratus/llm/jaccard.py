@@ -32,6 +32,7 @@ from stratus.operators.graph import connected_components
 from stratus.session import new_work_dir
 
 TILE_SHINGLES = 1 << 20
+SPREAD = 16  # tasks over which the copies of one text are spread
 
 
 @cache
@@ -170,7 +171,10 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, exact
     # Equal sets: all but the smallest document follow that one.
     groups = (usable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where(F.col("first") < F.col("last")).select("digest", "first"))
-    copies = written(usable.select("doc_id", "digest").join(groups, "digest").where(F.col("doc_id") > F.col("first"))
+    # A group of any size is spread over many tasks: each holds the group's first document.
+    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    members = usable.select("doc_id", "digest", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("part"))
+    copies = written(members.join(groups, ["digest", "part"]).where(F.col("doc_id") > F.col("first"))
                      .groupBy("doc_id").agg(F.min("first").alias("first")), "copies")
     keys = usable.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
     shared = written(keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),

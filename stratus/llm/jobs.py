@@ -65,10 +65,10 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts and digests of every document encoded as byte-level BPE and decoded again."""
-    ranks = vocabulary("byte_bpe_50k.tiktoken")
-    encoded = table(spark, base_dir, "documents").select("doc_id", bpe.encode(ranks)("text").alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2(bpe.decode(ranks)("ids"), 256).alias("decoded_sha256"))
+    encode = bpe.round_trip(vocabulary("byte_bpe_50k.tiktoken"))
+    encoded = table(spark, base_dir, "documents").select("doc_id", encode("text").alias("text"))
+    return encoded.select("doc_id", (F.octet_length("text.ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("text.ids", 256).alias("ids_sha256"), F.sha2("text.decoded", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable
 from functools import cache
 
+import numpy as np
+
 from stratus.llm.columns import per_value
 
 # Phrases that every scan counts, and their labels.
@@ -51,6 +53,12 @@ RESULT = ("struct<n_words: long, n_base: long, first_word: long, last_word: long
 SEPARATORS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
+def word_numbers(padded: bytes, starts: list[int]) -> list[int]:
+    """The numbers, from 0, of the words that begin at the given places of a text with a space around every word."""
+    spaces = np.flatnonzero(np.frombuffer(padded, np.uint8) == 32) if starts else np.zeros(0, np.int64)
+    return (np.searchsorted(spaces, starts) - 1).tolist()
+
+
 class Index:
     """Rare words of the notices with their postings."""
 
@@ -59,23 +67,28 @@ class Index:
         shared = Counter(word for _, words, _ in self.notices for word in set(words))
         self.idf = {word: math.log(1 + len(notices) / n) for word, n in shared.items()}
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        self.places: list[int] = []
+        self.anchors: list[int] = []
         for number, (_, words, phrase) in enumerate(self.notices):
-            # The anchors come from the mandatory phrase, which every match holds.
+            # The anchors come from the mandatory phrase, which every match holds, so all of them must agree.
             start = next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
-            places = range(start, start + len(phrase))
-            for place in sorted(places, key=lambda i: (-self.idf[words[i]], i))[:anchors]:
+            rarest = sorted(range(start, start + len(phrase)), key=lambda i: (-self.idf[words[i]], i))[:anchors]
+            self.places.append(start)
+            self.anchors.append(len(rarest))
+            for place in rarest:
                 self.postings[words[place]].append((number, place))
         self.rare = re.compile(rb"(?<= )(?:" + b"|".join(sorted(self.postings, key=len, reverse=True)) + rb")(?= )")
 
     def find(self, padded: bytes, words: list[bytes]) -> dict[str, float]:
         """Each licence found, with the best share of its notice's word weight in place."""
-        hits = Counter((number, padded.count(b" ", 0, match.start()) - 1 - place)
-                       for match in self.rare.finditer(padded) for number, place in self.postings[match[0]])
+        matches = [(match.start(), match[0]) for match in self.rare.finditer(padded)]
+        numbers = word_numbers(padded, [start for start, _ in matches])
+        hits = Counter((number, at - place) for at, (_, word) in zip(numbers, matches) for number, place in self.postings[word])
         found: dict[str, float] = {}
-        for number, start in hits:
+        for (number, start), agreeing in hits.items():
             label, notice, phrase = self.notices[number]
-            at = start + next(i for i in range(len(notice)) if notice[i:i + len(phrase)] == phrase)
-            if at < 0 or words[at:at + len(phrase)] != phrase:
+            at = start + self.places[number]
+            if agreeing < self.anchors[number] or at < 0 or words[at:at + len(phrase)] != phrase:
                 continue
             held = sum(self.idf[w] for i, w in enumerate(notice) if 0 <= start + i < len(words) and words[start + i] == w)
             found[label] = max(found.get(label, 0.0), held / sum(self.idf[w] for w in notice))
@@ -83,7 +96,7 @@ class Index:
 
 
 @cache
-def index(anchors: int = 2) -> Index:
+def index(anchors: int = 3) -> Index:
     return Index(NOTICES, anchors)
 
 
@@ -94,7 +107,7 @@ def scan() -> Callable:
     ``last_word`` are the smallest and largest word number where one starts
     (null without any), and ``labels`` adds the notices found to the base
     labels.  ``score`` is the best match: 1 for a base phrase or a whole notice.
-    Null and empty texts have no words and no labels.
+    Null and empty texts have no words and no labels; every row is scanned for itself.
     """
     phrases = {re.compile(b"(?<= )" + phrase.encode() + b"(?= )"): label for phrase, label in BASE_PHRASES.items()}
 
@@ -103,7 +116,7 @@ def scan() -> Callable:
         padded = b" " + b" ".join(words) + b" "
         places, base = [], set()
         for phrase, label in phrases.items():
-            found = [padded.count(b" ", 0, match.start()) - 1 for match in phrase.finditer(padded)]
+            found = word_numbers(padded, [match.start() for match in phrase.finditer(padded)])
             places += found
             base |= {label} if found else set()
         licences = index().find(padded, words)

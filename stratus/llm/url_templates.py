@@ -7,6 +7,8 @@ parent; all others are merged into the wildcard branch.  A template is rejected
 if the blocked share of its labelled URLs is high.  The share is smoothed towards
 that of the parent, and a host's towards one half, so a few labels are not
 enough, and a template without labels is judged like its nearest labelled ancestor.
+Segments that all paths of a template share are one step, however many they are.
+Repeated rows count, and are judged, each time.
 """
 
 from __future__ import annotations
@@ -56,6 +58,17 @@ def may_split(labelled: Column, blocked: Column, z: float) -> Column:
     return F.coalesce(F.greatest((1 - share) * (1 - share) * blocked, share * share * (labelled - blocked)) > z * z * spread, F.lit(False))
 
 
+def shared_segments(tree: DataFrame) -> DataFrame:
+    """How many further segments the paths of each template share, as far as they reach."""
+    keys = ["host", "template"]
+    rest = F.slice("segments", F.col("level") + 1, F.size("segments")).alias("rest")
+    paths = tree.select(*keys, rest)
+    last = paths.groupBy(*keys).agg(F.max("rest").alias("last"))  # no path goes on where this one ends
+    differs = F.array_position(F.zip_with("rest", "last", lambda a, b: F.coalesce(a != b, F.lit(False))), True)
+    shared = F.coalesce(F.min(F.when(differs > 0, differs - 1)), F.max(F.size("rest"))).cast("int").alias("shared")
+    return paths.join(last, keys).groupBy(*keys).agg(shared)
+
+
 def rejected_paths(counts: DataFrame, z: float, weight: float, reject: float) -> DataFrame:
     """The path patterns to reject (host, segments), from ``counts`` (host, segments, labelled, blocked).
 
@@ -68,15 +81,16 @@ def rejected_paths(counts: DataFrame, z: float, weight: float, reject: float) ->
 
     hosts = counts.groupBy("host").agg(*totals).where("labelled > 0").select(
         "host", smoothed(F.lit(0.5)).alias("purity"), may_split(F.col("labelled"), F.col("blocked"), z).alias("open"))
-    tree = counts.join(hosts, "host").withColumn("template", F.array().cast("array<string>")).checkpoint()
-    done, level = [], 0
+    tree = counts.join(hosts, "host").withColumns({"template": F.array().cast("array<string>"), "level": F.lit(0)}).checkpoint()
+    done = []
     while True:
-        growing = F.col("open") & (F.size("segments") > level)
+        tree = tree.join(shared_segments(tree), ["host", "template"]).withColumn("level", F.col("level") + F.col("shared")).drop("shared")
+        growing = F.col("open") & (F.size("segments") > F.col("level"))
         done.append(tree.where(~growing & (F.col("purity") >= reject)).select("host", "segments"))
         tree = tree.where(growing)
         if tree.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
+        tree = tree.withColumn("segment", F.get("segments", "level"))
         branches = tree.groupBy("host", "template", "segment", "purity").agg(*totals)
         parents = branches.groupBy("host", "template").agg(F.sum("labelled").alias("all"), F.sum("blocked").alias("bad"))
         share = F.try_divide("bad", "all")
@@ -88,8 +102,8 @@ def rejected_paths(counts: DataFrame, z: float, weight: float, reject: float) ->
             "host", "grown", smoothed(F.col("parent")).alias("purity"), may_split(F.col("labelled"), F.col("blocked"), z).alias("open"))
         found = named.select("host", "template", "segment", "grown").join(grown, ["host", "grown"])
         tree = (tree.drop("purity", "open").join(found, ["host", "template", "segment"])
-                .select("host", "segments", "labelled", "blocked", "purity", "open", F.col("grown").alias("template")).checkpoint())
-        level += 1
+                .select("host", "segments", "labelled", "blocked", "purity", "open", F.col("grown").alias("template"),
+                        (F.col("level") + 1).alias("level")).checkpoint())
 
 
 def judge(pages: DataFrame, rules: dict[str, str] = RULES, z: float = 3.0, weight: float = 5.0,

@@ -40,7 +40,7 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
     digest = hashlib.sha1(payload).hexdigest()
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head if refers_to is not None else head + payload
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"),
               ("WARC-Date", date), ("WARC-Payload-Digest", f"sha1:{digest}"), ("Content-Type", "application/http; msgtype=response"),
               ("Content-Length", len(block))]
     if url is not None:
@@ -59,7 +59,8 @@ def parse(content: bytes) -> tuple:
     head, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
 
     def page(name: str) -> int | None:
-        return int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+        number = fields.get(name, "").strip("<>").rpartition(":")[2]
+        return int(number) if number else None
 
     if fields["WARC-Type"] == "response":
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
@@ -109,15 +110,17 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, date:
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the largest page_id is stored and the others refer to it.  A null html is an
-    empty payload.  A task that runs again replaces its archive.
+    empty payload.  A null page_id is kept, and its page is always stored, as are
+    all pages that repeat the stored one's page_id.  A task that runs again
+    replaces its archive.
     """
     spark = pages.sparkSession
     pages = pages.select("page_id", "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload"))
-    long = (pages.where(F.octet_length("payload") >= least_bytes)
-            .select("page_id", F.sha2("payload", 256).alias("digest")))
+    pages = pages.withColumn("digest", F.when(F.octet_length("payload") >= least_bytes, F.sha2("payload", 256)))
+    long = pages.where(F.col("digest").isNotNull()).select("page_id", "digest")
     stored = (long.groupBy("digest").agg(F.max("page_id").alias("stored"), F.min("page_id").alias("other"))
               .where(F.col("other") < F.col("stored")).select("digest", "stored"))
-    (long.join(stored, "digest").where(F.col("page_id") < F.col("stored")).groupBy("page_id")
+    (long.join(stored, "digest").where(F.col("page_id") < F.col("stored")).groupBy("page_id", "digest")
      .agg(F.max("stored").alias("refers_to")).write.parquet(f"{folder}/revisits"))
     revisits = spark.read.parquet(f"{folder}/revisits")
 
@@ -134,7 +137,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, date:
         system.move(draft, name)
         yield pa.RecordBatch.from_pydict({"name": [name], "bytes": [written]})
 
-    (pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    (pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
      .mapInArrow(write, "name string, bytes long").write.parquet(f"{folder}/written"))
 
 

@@ -169,6 +169,17 @@ def test_bpe_matches_tiktoken_and_decodes(spark):
         assert bytes(row.back).decode() == (text or "")
 
 
+def test_both_tokenizer_libraries_give_the_same_ids(spark, sf_small):
+    from tokenizers import Tokenizer
+
+    known = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    known.encode_special_tokens = True
+    own = packing.tokenizer(tokenizer_file("byte_bpe_50k.tiktoken"))
+    texts = ["<|endoftext|> a", "  x\u3000y \x85\x1c", "१२३ Ⅷ ½", "\r\n\r\n  \t x", "'S 'LL 's", "a\x00\ufeffb", "\U0001f468\u200d\U0001f469"]
+    texts += [r.text or "" for r in jobs.table(spark, sf_small, "documents").select("text").collect()]
+    assert [own.encode_ordinary(t) for t in texts] == [e.ids for e in known.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packing_keeps_every_token_and_fills_sequences(spark):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     texts = [" word" * random.Random(i).randrange(0, 900) for i in range(60)] + [None, "", " long" * 5000]
@@ -214,6 +225,25 @@ def test_licence_scan(spark):
     assert (rows[5].n_base, rows[4].n_words, rows[4].first_word) == (2, 0, None)
 
 
+def test_licence_scan_of_a_long_text_full_of_matches(spark):
+    began = time.process_time()
+    one = spark.createDataFrame([("cc by nc " * 600_000,)], "text string").select(licences.scan()("text").alias("f")).first().f
+    assert (one.n_base, one.last_word, one.labels) == (600_000, 1_799_997, "cc-by,cc-by-nc") and time.process_time() - began < 60
+
+
+def test_archives_of_pages_without_or_with_repeated_ids(spark):
+    long = "x y " * 400
+    pages = [(None, "a", long), (1, "b", long), (1, "c", "other " * 300), (2, "d", long), (2, "e", long), (None, None, None)]
+    folder = new_work_dir(spark, "test-warc")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    rows = warc.read_archives(spark, f"{folder}/archives").collect()
+    assert sorted((str(r.url), r.page_id, r.record_type, r.refers_to) for r in rows) == [
+        ("None", None, "response", None), ("a", None, "response", None), ("b", 1, "revisit", 2), ("c", 1, "response", None),
+        ("d", 2, "response", None), ("e", 2, "response", None)]
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder + "/none")
+    assert warc.read_archives(spark, f"{folder}/none/archives").count() == 0
+
+
 @pytest.mark.parametrize(("percent", "exact", "tile"), [(90, True, 1 << 20), (80, True, 300), (80, False, 300)])
 def test_link_components_match_brute_force(spark, percent, exact, tile):
     rng = random.Random(percent)
@@ -304,3 +334,15 @@ def test_templates_differ_in_deep_segments(spark):
     pages = spark.createDataFrame([(i, f"http://deep.test/{p}") for i, p in enumerate(paths)], "page_id long, url string")
     verdicts = {r.path: r.verdict for r in url_templates.judge(pages, rules).collect()}
     assert verdicts["/a/b/c/d/buy/250"] == "block" and verdicts["/a/b/c/d/help/7"] == "allow"
+
+
+def test_long_paths_are_judged_in_few_steps(spark):
+    deep = "/".join(["trap"] * 500)
+    rules = {f"deep.test/{deep}/buy/": "block", f"deep.test/{deep}/help/": "allow"}
+    paths = [f"{deep}/{kind}/{i}" for kind in ("buy", "help") for i in range(40)] + ["/".join(["trap"] * n) for n in range(1, 400, 7)]
+    pages = spark.createDataFrame([(i, f"http://deep.test/{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    began = time.time()
+    verdicts = url_templates.judge(pages, rules).collect()
+    assert {r.verdict for r in verdicts if "/buy/" in r.path} == {"block"} and time.time() - began < 60
+    assert {r.verdict for r in verdicts if "/buy/" not in r.path} == {"allow"}
+    assert url_templates.judge(pages.limit(0)).count() == 0
