@@ -4,6 +4,11 @@ Each stage takes the session, the documents kept so far and the folder of the
 source tables.  ``run`` writes the result of every stage to the shared work
 folder and hands it to the next as a table, so a lost executor repeats at most
 one stage.
+
+Documents are rows with a doc_id, text and lang and any further columns, which
+all stages but the last hand on whatever their names are.  Null and empty texts
+are not toxic but too short to be kept.  Rows without or with repeated doc_ids
+are judged one by one.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -25,7 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the word and tokeniser rules of their language."""
     configure(spark)
-    return jobs.judged_documents(docs, jobs.table(spark, base_dir, "labels"), docs.columns).where("kept").select(docs.columns)
+    rows = docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("row"))
+    return jobs.judged_documents(rows, jobs.table(spark, base_dir, "labels"), ["doc_id", "lang", "row"]).where("kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -35,11 +41,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     It is written once, since a repeated task could number its rows anew.
     """
     configure(spark)
-    rows = jobs.written(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    groups = jaccard.similar_components(rows.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80, exact=False)
-    members = rows.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    rows = jobs.written(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_key")), "rows")
+    groups = jaccard.similar_components(rows.select(F.col("row_key").alias("doc_id"), "row.text"), words=5, percent=80, exact=False)
+    members = rows.select("row_key", "row.doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"))
-    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
