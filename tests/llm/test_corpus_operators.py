@@ -153,6 +153,23 @@ def test_corpus_stages_judge_rows_without_or_with_repeated_ids(spark, sf_small):
     assert [r.doc_id for r in left if r.text == prose[3]] == [-6]
 
 
+def test_corpus_stages_hand_on_all_columns(spark, sf_small):
+    """Nulls, empty texts, and columns named like those that the stages use themselves."""
+    tokenizer_file("piece_bpe_32k.model")
+    names = ["doc_id", "text", "lang", "source", "n_chars", "m", "kept", "row", "row_key", "component_id", "band_group"]
+    texts = [" ".join(random.Random(i).choices(WORDS, k=100)) for i in range(20)] + [None, ""]
+    docs = spark.createDataFrame([(-1 - i, t, None, None, 3, *"abcdef") for i, t in enumerate(texts)],
+                                 ", ".join(f"{n} {k}" for n, k in zip(names, ["long", "string", "string", "string", "long"] + ["string"] * 6)))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, sf_small)
+        assert left.columns == names and {tuple(r)[5:] for r in left.collect()} == {tuple("abcdef")}, name
+        assert left.count() == (20 if name == "quality" else 22)
+        assert stage(spark, docs.limit(0), sf_small).count() == 0
+    packed = corpus_pipeline.pack(spark, docs, sf_small)
+    assert {r.doc_id for r in packed.collect()} == {-1 - i for i in range(22)}
+    assert corpus_pipeline.pack(spark, docs.limit(0), sf_small).count() == 0
+
+
 def test_bpe_matches_tiktoken_and_decodes(spark):
     import tiktoken
 
