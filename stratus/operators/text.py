@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.session import new_work_dir
+
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
@@ -37,31 +39,56 @@ def spread(df: DataFrame, id_col: str) -> DataFrame:
     return df.repartition(n, id_col)
 
 
-def ngrams(df: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
-    """Distinct (id, ngram) rows; a text with fewer than n words has none."""
+def all_ngrams(df: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
+    """(id, ngram) for every place of a text; a text with fewer than n words has none."""
     # The word array is computed once per text as its own column; referring to the
     # splitting expression inside the lambda would re-run it for every position.
-    df = spread(df, id_col).select(id_col, words(F.col(text_col)).alias("_w"))
+    df = df.select(id_col, words(F.col(text_col)).alias("_w"))
     w = F.col("_w")
     grams = F.when(F.size(w) >= n, F.transform(
         F.sequence(F.lit(1), F.size(w) - n + 1), lambda i: F.array_join(F.slice(w, i, n), " ")))
-    return (df.select(id_col, F.explode(grams).alias("ngram")).distinct())
+    return df.select(id_col, F.explode(grams).alias("ngram"))
+
+
+def ngrams(df: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
+    """Distinct (id, ngram) rows."""
+    return all_ngrams(spread(df, id_col), id_col, text_col, n).distinct()
 
 
 def shared_ngrams(left: DataFrame, right: DataFrame, left_id: str, right_id: str, text: str, n: int) -> DataFrame:
-    """(left_id, right_id, shared) for text pairs sharing at least one n-gram."""
-    a = ngrams(left, left_id, text, n)
-    b = ngrams(right, right_id, text, n)
-    return (a.join(b.hint("merge"), "ngram").groupBy(left_id, right_id)
-             .agg(F.count(F.lit(1)).alias("shared")))
+    """(left_id, right_id, shared) for text pairs sharing at least one n-gram.
+
+    The n-grams of ``right``, the smaller table, are written first, so that Spark
+    knows their size: if they fit its broadcast limit, the texts of ``left`` are
+    looked up where they are read, and only n-grams with a hit are shuffled.
+    """
+    path = f"{new_work_dir(left.sparkSession, 'ngrams')}/right"
+    ngrams(right, right_id, text, n).write.parquet(path)
+    found = all_ngrams(left, left_id, text, n).join(left.sparkSession.read.parquet(path), "ngram")
+    return found.distinct().groupBy(left_id, right_id).agg(F.count(F.lit(1)).alias("shared"))
 
 
 def similar_pairs(df: DataFrame, id_col: str, text_col: str, n: int, num: int, den: int) -> DataFrame:
     """Pairs a < b whose n-gram sets have Jaccard >= num/den, compared in integers.
 
-    Returns (a, b, common, union).
+    Returns (a, b, common, union).  Texts of the same words are compared once, and
+    their pairs are made at the end.
     """
-    g = ngrams(df, id_col, text_col, n)
+    words_of = df.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w")).where(F.size("w") >= n)
+    members = words_of.select("id", F.sha2(F.array_join("w", " "), 256).alias("same"))
+    members = members.join(members.groupBy("same").agg(F.min("id").alias("first")), "same").select("id", "first")
+    different = df.join(members.where("id = first").select(F.col("id").alias(id_col)), id_col, "left_semi")
+    g = ngrams(different, id_col, text_col, n)
+    pairs = _similar_sets(g, id_col, num, den)
+    sizes = g.groupBy(F.col(id_col).alias("a")).agg(F.count(F.lit(1)).alias("common"))
+    itself = sizes.select("a", F.col("a").alias("b"), "common", F.col("common").alias("union"))
+    a, b = (members.select(F.col("id").alias(f"id_{side}"), F.col("first").alias(side)) for side in "ab")
+    every = pairs.unionByName(itself).join(a, "a").join(b, "b").where("a <> b OR id_a < id_b")
+    return every.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), "common", "union")
+
+
+def _similar_sets(g: DataFrame, id_col: str, num: int, den: int) -> DataFrame:
+    """Similar pairs of the n-gram sets in ``g`` (id, ngram)."""
     freq = g.groupBy("ngram").agg(F.count(F.lit(1)).alias("_df"))
     g = g.join(freq.hint("merge"), "ngram")
     size = Window.partitionBy(id_col)
@@ -69,13 +96,16 @@ def similar_pairs(df: DataFrame, id_col: str, text_col: str, n: int, num: int, d
     g = g.withColumn("_size", F.count(F.lit(1)).over(size)).withColumn("_pos", F.row_number().over(order))
     # Prefix length |s| - ceil(t*|s|) + 1 with t = num/den, in integers.
     prefix_len = F.col("_size") - F.floor((F.col("_size") * num + den - 1) / den) + 1
-    pre = g.where(F.col("_pos") <= prefix_len).select(id_col, "ngram", "_size")
-    l = pre.select(F.col(id_col).alias("a"), "ngram", F.col("_size").alias("_sa"))
-    r = pre.select(F.col(id_col).alias("b"), "ngram", F.col("_size").alias("_sb"))
+    pre = g.where(F.col("_pos") <= prefix_len).select(id_col, "ngram", "_size", "_pos")
+    l = pre.select(F.col(id_col).alias("a"), "ngram", F.col("_size").alias("_sa"), F.col("_pos").alias("_pa"))
+    r = pre.select(F.col(id_col).alias("b"), "ngram", F.col("_size").alias("_sb"), F.col("_pos").alias("_pb"))
+    # Position filter: from their first common n-gram on, two sets share at most what the shorter rest holds.
+    most = 1 + F.least(F.col("_sa") - F.col("_pa"), F.col("_sb") - F.col("_pb"))
     # Length filter: |B| * den >= |A| * num and vice versa for Jaccard >= num/den.
     cand = (l.join(r.hint("merge"), "ngram").where((F.col("a") < F.col("b"))
                                      & (F.col("_sb") * den >= F.col("_sa") * num)
-                                     & (F.col("_sa") * den >= F.col("_sb") * num))
+                                     & (F.col("_sa") * den >= F.col("_sb") * num)
+                                     & (most * (num + den) >= (F.col("_sa") + F.col("_sb")) * num))
              .select("a", "b", "_sa", "_sb").distinct())
     # Exact verification: count common n-grams of each candidate pair by joining on n-grams.
     ga = g.select(F.col(id_col).alias("a"), "ngram")

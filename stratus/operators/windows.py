@@ -48,41 +48,20 @@ def trailing_sums(df: DataFrame, keys: list[str], ts: str, width_seconds: int,
     Both ends are included; null measures count as 0.  A row is added at its time
     and taken off again once it is older than the width, so each answer is a
     running total: the cost grows with the rows, not with the rows per window.
-    Totals run within one time bucket of a key, into which the rows of the
-    bucket before are carried.
+    Totals run in two levels, over the sums of short cells (a sixtieth of the
+    width) and within each cell, so a task holds no more than one cell of a key.
     """
     width = int(width_seconds * MICROS)
+    cell = F.floor(F.col("_us") / F.lit(max(1, width // 60))).alias("_b")
     steps = {f"_d_{name}": F.coalesce(value, F.lit(0)) for name, value in measures.items()}
-    own = (df.withColumns(steps).withColumn("_us", F.unix_micros(F.col(ts)))
-             .withColumn("_b", F.floor(F.col("_us") / F.lit(width))).withColumn("_own", F.lit(True)))
-    before = own.groupBy(*keys, "_b", "_us").agg(*[F.sum(c).alias(c) for c in steps])
-    enters = before.select(*keys, (F.col("_b") + 1).alias("_b"), ((F.col("_b") + 1) * width - 1).alias("_us"), *steps)
-    leaves = before.select(*keys, (F.col("_b") + 1).alias("_b"), (F.col("_us") + width + 1).alias("_us"),
-                           *[(-F.col(c)).alias(c) for c in steps])
-    carried = enters.unionByName(leaves).withColumn("_own", F.lit(False))
-    w = Window.partitionBy(*keys, "_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = own.unionByName(carried, allowMissingColumns=True).select(
-        "*", *[F.sum(f"_d_{name}").over(w).alias(name) for name in measures])
+    own = df.withColumns(steps).withColumn("_us", F.unix_micros(F.col(ts))).withColumn("_own", F.lit(True))
+    added = own.groupBy(*keys, "_us").agg(*[F.sum(c).alias(c) for c in steps])
+    taken = added.select(*keys, (F.col("_us") + width + 1).alias("_us"), *[(-F.col(c)).alias(c) for c in steps])
+    cells = added.unionByName(taken).groupBy(*keys, cell).agg(*[F.sum(c).alias(c) for c in steps])
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # What the cells before add up to enters each cell ahead of its rows.
+    carried = cells.select(*keys, "_b", F.lit(None).cast("long").alias("_us"), *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in steps])
+    every = own.select("*", cell).unionByName(taken.select("*", cell).unionByName(carried), allowMissingColumns=True)
+    w = Window.partitionBy(*keys, "_b").orderBy(F.asc_nulls_first("_us")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = every.select("*", *[F.sum(f"_d_{name}").over(w).alias(name) for name in measures])
     return totals.where(F.col("_own")).drop("_us", "_b", "_own", *steps)
-
-
-def trailing(df: DataFrame, keys: list[str], ts: str, width_seconds: int,
-             measures: dict[str, Column]) -> DataFrame:
-    """Aggregate, for every row, the rows of its key with time in [ts - width, ts].
-
-    Both ends are included, so rows with equal times count each other.
-    ``measures`` maps output names to aggregate expressions (e.g. F.count(F.lit(1))).
-
-    Each row is also copied into the next time bucket as context, so a window
-    partitioned by (key, bucket) sees the whole trailing range while no task
-    holds more than two buckets of one key.
-    """
-    width = int(width_seconds * MICROS)
-    x = (df.withColumn("_us", F.unix_micros(F.col(ts)))
-           .withColumn("_b", F.floor(F.col("_us") / F.lit(width))))
-    own = x.withColumn("_own", F.lit(True))
-    ctx = x.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ctx)
-    w = Window.partitionBy(*keys, "_b").orderBy("_us").rangeBetween(-width, 0)
-    out = both.select("*", *[agg.over(w).alias(name) for name, agg in measures.items()])
-    return out.where(F.col("_own")).drop("_us", "_b", "_own")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.operators.dedup import latest_by
+from stratus.operators.quantiles import exact_quantiles
 from stratus.plans.base import table
 
 SERIES = ["resource_id", "metric", "ts"]
@@ -211,9 +212,9 @@ def service_rightsizing(spark: SparkSession, base_dir: str) -> DataFrame:
         sizes = F.array(*[F.lit(smallest << i) for i in range(20)])
         return F.when(F.col(amount).isNotNull(), F.get(F.filter(sizes, lambda s: F.col(amount) <= s * 0.8), F.lit(0)))
 
-    use = points.groupBy(*size).agg(F.percentile(used("CPUUtilization", "cpu_units"), F.lit(0.95)).alias("cpu_used"),
-                                    F.max(used("MemoryUtilization", "memory_mb")).alias("memory_used"))
-    return tasks.groupBy(*size).agg(F.count(F.lit(1)).alias("tasks")).join(use, size, "left").select(
+    cpu = exact_quantiles(points.withColumn("cpu", used("CPUUtilization", "cpu_units")), size, "cpu", {"cpu_used": 0.95})
+    memory = points.groupBy(*size).agg(F.max(used("MemoryUtilization", "memory_mb")).alias("memory_used"))
+    return tasks.groupBy(*size).agg(F.count(F.lit(1)).alias("tasks")).join(cpu, size, "left").join(memory, size, "left").select(
         *size, "tasks", "cpu_used", "memory_used", fitting(256, "cpu_used").alias("suggested_cpu"),
         fitting(512, "memory_used").alias("suggested_memory"))
 

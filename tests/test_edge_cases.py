@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stratus.functions import web
 from stratus.functions.records import parse_order_events
 from stratus.operators.graph import connected_components
 from stratus.operators.vectors import nearest_neighbours
-from stratus.operators.windows import sessionize, trailing, trailing_sums
+from stratus.operators.windows import sessionize, trailing_sums
 from stratus.plans.access import latency_bytes_stats
 from stratus.plans.metrics import metric_ingest
 from stratus.plans.traffic import heavy_hitter_ips
@@ -43,7 +44,7 @@ def test_correlation_of_constant_latency_is_null(spark):
 
 
 def test_csv_keeps_empty_text_and_outer_spaces(spark):
-    rows = [(1, ""), (2, None), (3, " a "), (4, 'q"u,o\nte'), (5, '""')]
+    rows = [(1, ""), (2, None), (3, " a "), (4, 'q"u,o\nte'), (5, '""'), (6, "\\N"), (7, "\\\\N"), (8, "\\")]
     path = new_work_dir(spark, "csv") + "/t"
     write_csv(spark.createDataFrame(rows, "i int, t string"), path)
     assert sorted(tuple(r) for r in read_csv(spark, path, "i int, t string").collect()) == rows
@@ -73,7 +74,8 @@ def test_running_totals_equal_range_windows(spark):
     events = spark.range(3000).select(F.pmod(F.xxhash64("id"), F.lit(3)).alias("k"), "id", F.timestamp_micros(
         F.pmod(F.xxhash64("id", F.lit(1)), F.lit(20_000)) * 1_000_000 + F.pmod("id", F.lit(2))).alias("ts"))
     fast = trailing_sums(events, ["k"], "ts", 3600, {"n": F.lit(1), "s": F.col("id")}).select("id", "n", "s")
-    slow = trailing(events, ["k"], "ts", 3600, {"n": F.count(F.lit(1)), "s": F.sum("id")}).select("id", "n", "s")
+    hour = Window.partitionBy("k").orderBy(F.unix_micros("ts")).rangeBetween(-3_600_000_000, 0)
+    slow = events.select("id", F.count(F.lit(1)).over(hour).alias("n"), F.sum("id").over(hour).alias("s"))
     assert fast.count() == 3000 and fast.exceptAll(slow).count() == 0
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stratus.operators.graph import connected_components, pagerank
 from stratus.operators.joins import asof_join, interval_join, range_lookup
 from stratus.operators.quantiles import exact_quantiles
-from stratus.operators.windows import sessionize, trailing
+from stratus.operators.text import similar_pairs
+from stratus.operators.windows import sessionize, trailing_sums
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -34,7 +35,7 @@ def test_trailing_counts_ties_and_both_ends(spark):
     rows = [(1, "a", ts(0), 1), (2, "a", ts(60), 2), (3, "a", ts(60), 4), (4, "a", ts(121), 8), (5, "b", ts(1), 16)]
     # Row 4 looks back to minute 61, so the two rows at minute 60 fall outside its hour.
     df = spark.createDataFrame(rows, "id INT, k STRING, ts TIMESTAMP, v INT")
-    out = {r.id: (r.n, r.s) for r in trailing(df, ["k"], "ts", 3600, {"n": F.count(F.lit(1)), "s": F.sum("v")}).collect()}
+    out = {r.id: (r.n, r.s) for r in trailing_sums(df, ["k"], "ts", 3600, {"n": F.lit(1), "s": F.col("v")}).collect()}
     assert out == {1: (1, 1), 2: (3, 7), 3: (3, 7), 4: (1, 8), 5: (1, 16)}
 
 
@@ -123,3 +124,21 @@ def test_nearest_neighbours_many_blocks_match_brute_force(spark):
         assert math.isclose(gs, s, abs_tol=1e-12)
         if gj != j:  # only an exact tie in similarity may swap neighbours
             assert math.isclose(cos(valid[key[0]], valid[gj]), s, abs_tol=1e-12)
+
+
+def test_similar_pairs_of_many_copies(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = [long] * 40 + [long.upper().replace(" ", ", ")] * 2 + [long + " end"] * 3 + ["too short"] * 5 + [None, "a b c d e", "A-b c d e"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = {(r.a, r.b): (r.common, r.union) for r in similar_pairs(df, "id", "text", 5, 4, 5).collect()}
+    expected = {(i, j): (56, 57 if (i < 42) != (j < 42) else 56 + (i >= 42)) for j in range(45) for i in range(j)}
+    expected |= {(i, j): (57, 57) for j in range(42, 45) for i in range(42, j)} | {(51, 52): (1, 1)}
+    assert found == expected
+
+
+def test_trailing_sums_of_a_hot_key(spark):
+    rnd = random.Random(4)
+    rows = [(i, k, rnd.randrange(600), rnd.choice([1, 2, None])) for i, k in enumerate(["hot"] * 500 + ["cold"] * 3 + [None] * 9)]
+    df = spark.createDataFrame(rows, "id int, k string, second int, v int").withColumn("at", F.timestamp_seconds("second"))
+    out = {r.id: r.total for r in trailing_sums(df, ["k"], "at", 60, {"total": F.col("v")}).collect()}
+    assert out == {i: sum(v or 0 for _, o, s, v in rows if o == k and at - 60 <= s <= at) for i, k, at, _ in rows}
