@@ -32,18 +32,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def delete_partition(spark: SparkSession, table: str, column: str, value: str) -> None:
-    """Remove one partition folder of a table this job wrote (``column=value``)."""
-    fs, p = _fs(spark, f"{table.rstrip('/')}/{column}={value}")
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def _snapshots(spark: SparkSession, table: str) -> list[int]:
     fs, p = _fs(spark, table)
     if not fs.exists(p):
