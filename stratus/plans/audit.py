@@ -223,3 +223,60 @@ def principal_ip_linking(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.join(kinds, "component").select(
         F.substring("vertex", 3, 1 << 30).alias("principal"), F.col("component").alias("group_id"),
         "principals", "addresses")
+
+
+POLICY_SCHEMA = "principal STRING, policy STRUCT<Statement: ARRAY<STRUCT<Effect: STRING, Action: STRING, Resource: ARRAY<STRING>>>>"
+
+
+def successful_uses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each resource a principal used an action on with success; null stands for calls that name none.
+
+    The root identity is left out, as no policy can restrict it.
+    """
+    a = audit(spark, base_dir, "event_time", "event_source", "event_name", "identity", "resources", "error_code")
+    a = a.where(F.col("error_code").isNull() & ~F.col("identity.type").eqNullSafe("Root"))
+    arns = F.explode_outer(F.array_compact("resources.arn"))
+    uses = a.select(principal().alias("principal"), F.concat_ws(":", "event_source", "event_name").alias("action"), arns.alias("arn"), "event_time")
+    return uses.groupBy("principal", "action", "arn").agg(F.max("event_time").alias("last_used"))
+
+
+def forbidden_uses(uses: DataFrame, policies: DataFrame) -> DataFrame:
+    """The uses that policies, one document per principal, do not allow."""
+    statements = policies.select("principal", F.explode("policy.Statement").alias("s")).where("s.Effect = 'Allow'")
+    allowed = statements.select("principal", F.col("s.Action").alias("action"), F.explode("s.Resource").alias("arn"))
+    everything = allowed.where("arn = '*'").drop("arn")
+    return uses.join(allowed, ["principal", "action", "arn"], "left_anti").join(everything, ["principal", "action"], "left_anti")
+
+
+def least_privilege_policies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The smallest policy that still allows each principal all it did with success.
+
+    Writes one JSON policy document per principal (below ``policies``) and the
+    same grants as a table (below ``grants``), which is returned.  Every successful
+    call is checked against the written documents.
+    """
+    from stratus.sources.files import read_jsonl, write_jsonl
+    from stratus.sources.sinks import job_folder
+    root = out_dir or job_folder(spark, "least_privilege_policies")
+    uses = successful_uses(spark, base_dir)
+    unnamed = F.bool_or(F.col("arn").isNull())
+    resources = F.when(unnamed, F.array(F.lit("*"))).otherwise(F.array_sort(F.collect_list("arn")))
+    grants = uses.groupBy("principal", "action").agg(resources.alias("resources"), F.max("last_used").alias("last_used"))
+    grants.write.mode("overwrite").parquet(f"{root}/grants")
+    grants = spark.read.parquet(f"{root}/grants")
+    statement = F.struct(F.lit("Allow").alias("Effect"), F.col("action").alias("Action"), F.col("resources").alias("Resource"))
+    documents = grants.groupBy("principal").agg(F.struct(F.array_sort(F.collect_list(statement)).alias("Statement")).alias("policy"))
+    write_jsonl(documents, f"{root}/policies")
+    forbidden = forbidden_uses(uses, read_jsonl(spark, f"{root}/policies", POLICY_SCHEMA)).count()
+    if forbidden:
+        raise RuntimeError(f"the written policies forbid {forbidden} uses that succeeded")
+    return grants
+
+
+LEAST_PRIVILEGE_POLICIES_SQL = f"""
+WITH e AS (SELECT {PRINCIPAL_SQL} AS principal, event_source || ':' || event_name AS action, event_time,
+             list_filter(list_transform(coalesce(resources, []), lambda r: r.arn), lambda x: x IS NOT NULL) AS arns
+           FROM {EVENTS_SQL} WHERE error_code IS NULL AND identity.type IS DISTINCT FROM 'Root')
+SELECT principal, action, CASE WHEN min(len(arns)) = 0 THEN ['*'] ELSE list_sort(list_distinct(flatten(list(arns)))) END AS resources,
+  max(event_time) AS last_used FROM e GROUP BY ALL
+"""

@@ -19,7 +19,7 @@ from stratus.plans.curate import ACCESS_LOG_CURATE_SQL
 from stratus.plans.landing import LANDINGS, load_lake, published, stage_source
 from stratus.plans.metrics import CURRENT_POINTS_SQL
 from stratus.plans.network import FLOW_LOG_INGEST_SQL
-from stratus.plans.orders import ORDER_EVENTS_SQL, dedupe_events
+from stratus.plans.orders import EVENT_FIELDS, ORDER_EVENTS_SQL, dedupe_events
 from stratus.sources.lake import Lake, Table
 from stratus.sources.sinks import job_folder
 from stratus.sources.tables import SCHEMAS
@@ -215,6 +215,67 @@ UNION ALL SELECT 'requests', day, count(*), count(*) FILTER (WHERE gone IS NOT T
 """
 
 
+# ---------------------------------------------------------------- replay of rejected orders
+
+def replay_rejected_orders(lake: Lake) -> None:
+    """Recover rejected order records that only lack a usable event time.
+
+    The first such record of an event that the order table does not hold enters it
+    with its arrival as event time; further ones are duplicates.  Both leave the
+    rejected records.  What became of each record is kept in ``order_replay``.  The
+    three tables change together, so a failed replay changes nothing, and another
+    replay finds nothing more to recover.
+    """
+    old = lake.tables()
+    given = lake.read("order_events_set_aside").select(F.from_json("record", SCHEMAS["order_stream"]).alias("given"))
+    readable = F.col("event_id").isNotNull() & F.col("event_type").isNotNull() & F.col("order_id").isNotNull()
+    rejected = parse_order_events(given.select("given.*")).withColumns({"event_time": F.col("arrival_ts"), "readable": readable})
+    values = [c for c in EVENT_FIELDS if c != "event_time"]
+    firsts = rejected.where("readable").groupBy("event_id").agg(F.min(F.struct("arrival_ts", "sequence_number")).alias("first"))
+    new = firsts.join(lake.read("order_events").select("event_id"), "event_id", "left_anti").select(
+        F.col("first.sequence_number").alias("sequence_number"), F.lit(True).alias("new"))
+    outcome = F.when(~F.col("readable"), "unreadable").when(F.col("new"), "recovered").otherwise("duplicate")
+    judged = rejected.join(new, "sequence_number", "left").withColumn("outcome", outcome)
+    replay = lake.stage("order_replay", judged.select(
+        "sequence_number", F.when(F.col("readable"), F.col("event_id")).alias("event_id"),
+        F.when(F.col("new"), F.col("event_time")).alias("event_time"), *values, "outcome"), ["outcome"])
+
+    def mark(rows: DataFrame) -> DataFrame:
+        done = lake.read(replay).where("outcome <> 'unreadable'").select("sequence_number", F.lit(True).alias("doomed"))
+        number = F.get_json_object("record", "$.sequence_number")
+        return rows.withColumn("sequence_number", number).join(done, "sequence_number", "left")
+
+    recovered = lake.read(replay).where("outcome = 'recovered'").select(
+        "event_id", *EVENT_FIELDS, F.col("event_time").alias("first_arrival"), F.to_date("event_time").alias("event_date"), F.lit(True).alias("kept"))
+    events = lake.stage(old["order_events"].base, recovered, ["kept", "event_date"])
+    lake.publish({
+        "order_events": old["order_events"].plus(events),
+        "order_events_set_aside": without_rows(lake, "order_events_set_aside", "event_date", mark),
+        "order_replay": replay,
+    })
+    lake.drop_replaced()
+
+
+def order_quarantine_replay(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Land the order stream, replay its rejected records and tell what became of each."""
+    lake = Lake(spark, lake_dir or job_folder(spark, "order_replay"))
+    lake.publish(published("order_stream", stage_source(lake, table(spark, base_dir, "order_stream"), "order_stream")))
+    replay_rejected_orders(lake)
+    return lake.read("order_replay").select("sequence_number", "outcome", "event_id", "event_time")
+
+
+ORDER_QUARANTINE_REPLAY_SQL = f"""
+WITH r AS (SELECT DISTINCT sequence_number, arrival_ts, CASE WHEN starts_with(trim(data), '{{') THEN try(json(data)) END AS j
+           FROM order_stream WHERE {_BAD_ORDER}),
+k AS (SELECT *, j ->> '$.event_id' AS event_id, coalesce(json_type(j) = 'OBJECT' AND j ->> '$.event_id' IS NOT NULL AND j ->> '$.type' IS NOT NULL
+        AND TRY_CAST(j ->> '$.order_id' AS BIGINT) IS NOT NULL, false) AS readable FROM r),
+n AS (SELECT *, row_number() OVER (PARTITION BY readable, event_id ORDER BY arrival_ts, sequence_number) AS n FROM k),
+o AS (SELECT *, CASE WHEN NOT readable THEN 'unreadable' WHEN n > 1 OR event_id IN (SELECT event_id FROM {ORDER_EVENTS_SQL}) THEN 'duplicate'
+        ELSE 'recovered' END AS outcome FROM n)
+SELECT sequence_number, outcome, CASE WHEN readable THEN event_id END AS event_id, CASE WHEN outcome = 'recovered' THEN arrival_ts END AS event_time FROM o
+"""
+
+
 # ---------------------------------------------------------------- order star schema
 
 VERSION_FIELDS = ["name", "category", "price"]

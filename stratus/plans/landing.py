@@ -22,22 +22,27 @@ from stratus.plans.audit import flat_audit_columns
 from stratus.plans.metrics import SERIES
 from stratus.plans.network import FLOW_COLUMNS
 from stratus.plans.orders import EVENT_FIELDS
+from stratus.sources.files import JSON_OPTIONS
 from stratus.sources.lake import Lake, Table
 from stratus.sources.tables import schema_of
 
 COUNTED = ["delivered", "versions"]
 
 
+def as_record(source: str) -> Column:
+    """A source row as JSON that gives back every value, with times to the microsecond."""
+    return F.to_json(F.struct(*schema_of(source).names), {"timestampFormat": JSON_OPTIONS["timestampFormat"]})
+
+
 def marked(rows: DataFrame, source: str, kept: Column, *columns: Column | str) -> DataFrame:
     """The given columns of usable rows; of the others only the source row, as JSON."""
-    given = F.struct(*schema_of(source).names)
-    return rows.select(*columns, kept.alias("kept"), F.when(~kept, F.to_json(given)).alias("record"),
+    return rows.select(*columns, kept.alias("kept"), F.when(~kept, as_record(source)).alias("record"),
                        "delivered", F.lit(1).cast("long").alias("versions"))
 
 
 def merged(rows: DataFrame, source: str, kept: Column, keys: dict[str, Column], *values: Column) -> DataFrame:
     """One row for each key of the usable rows and for each other row."""
-    record = F.when(~kept, F.to_json(F.struct(*schema_of(source).names)))
+    record = F.when(~kept, as_record(source))
     groups = rows.groupBy(*[F.when(kept, key).alias(name) for name, key in keys.items()], record.alias("record"))
     totals = groups.agg(*values, F.sum("delivered").alias("delivered"), F.count(F.lit(1)).alias("versions"))
     return totals.withColumn("kept", F.col("record").isNull())

@@ -283,3 +283,50 @@ SELECT product_a, product_b, orders, ca.n AS orders_a, cb.n AS orders_b,
   orders * (SELECT count(DISTINCT order_id) FROM p) / (ca.n * cb.n) AS lift
 FROM j JOIN c ca ON ca.product = product_a JOIN c cb ON cb.product = product_b
 """
+
+
+def order_payment_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose items, amount, payments, shipment and cancellation contradict each other.
+
+    Each order adds up what was ordered, what its items are worth and what was
+    paid; an order without a contradiction is left out.
+    """
+    e = order_events(spark, base_dir, ["event_type", "order_id", "amount", "items"])
+    worth = F.aggregate("items", F.lit(None).cast("bigint"), lambda total, it: F.coalesce(
+        total + it["qty"] * it["unit_price"], total, it["qty"] * it["unit_price"]))
+    is_a = {name: F.col("event_type") == kind for name, kind in MILESTONES.items()}
+    totals = e.groupBy("order_id").agg(
+        F.sum(F.when(is_a["created_at"], F.col("amount"))).alias("ordered"),
+        F.sum(F.when(is_a["created_at"], worth)).alias("items_total"),
+        F.sum(F.when(is_a["paid_at"], F.col("amount"))).alias("paid"),
+        *[F.coalesce(F.bool_or(found), F.lit(False)).alias(name) for name, found in is_a.items()])
+    checks = {
+        "cancelled_paid": F.col("cancelled_at") & F.col("paid_at"),
+        "items_differ": F.col("ordered") != F.col("items_total"),
+        "not_created": ~F.col("created_at"),
+        "payment_differs": F.col("ordered") != F.col("paid"),
+        "shipped_unpaid": F.col("shipped_at") & ~F.col("paid_at"),
+    }
+    problems = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks.items()]))
+    return totals.select("order_id", problems.alias("problems"), "ordered", "items_total", "paid").where(F.size("problems") > 0)
+
+
+ORDER_PAYMENT_RECONCILE_SQL = f"""
+WITH e AS {ORDER_EVENTS_SQL},
+d AS (SELECT j ->> '$.event_id' AS event_id, arg_min(j, (arrival_ts, sequence_number)) AS j
+      FROM (SELECT sequence_number, arrival_ts, try(json(data)) AS j FROM order_stream WHERE starts_with(trim(data), '{{')) WHERE j IS NOT NULL GROUP BY 1),
+i AS (SELECT event_id, unnest(from_json(json_extract(j, '$.items'), '[{{"qty":"VARCHAR","unit_price":"VARCHAR"}}]')) AS it FROM d),
+w AS (SELECT event_id, sum(TRY_CAST(it.qty AS BIGINT) * TRY_CAST(it.unit_price AS BIGINT)) AS worth FROM i GROUP BY event_id),
+t AS (SELECT order_id, CAST(sum(amount) FILTER (WHERE event_type = 'ORDER_CREATED') AS BIGINT) AS ordered,
+        CAST(sum(worth) FILTER (WHERE event_type = 'ORDER_CREATED') AS BIGINT) AS items_total,
+        CAST(sum(amount) FILTER (WHERE event_type = 'PAYMENT_COMPLETED') AS BIGINT) AS paid, list(event_type) AS kinds
+      FROM e LEFT JOIN w USING (event_id) GROUP BY order_id),
+p AS (SELECT order_id, list_filter([
+        CASE WHEN list_contains(kinds, 'ORDER_CANCELLED') AND list_contains(kinds, 'PAYMENT_COMPLETED') THEN 'cancelled_paid' END,
+        CASE WHEN ordered <> items_total THEN 'items_differ' END,
+        CASE WHEN NOT list_contains(kinds, 'ORDER_CREATED') THEN 'not_created' END,
+        CASE WHEN ordered <> paid THEN 'payment_differs' END,
+        CASE WHEN list_contains(kinds, 'ORDER_SHIPPED') AND NOT list_contains(kinds, 'PAYMENT_COMPLETED') THEN 'shipped_unpaid' END],
+        lambda x: x IS NOT NULL) AS problems, ordered, items_total, paid FROM t)
+SELECT * FROM p WHERE len(problems) > 0
+"""
