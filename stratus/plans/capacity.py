@@ -12,7 +12,6 @@ from stratus.plans.base import REQUESTS_SQL, SERVICE_SQL, requests, table
 
 REQUESTS_PER_TASK = 3
 HOLD_MINUTES = 15
-MINUTE = F.expr("INTERVAL 1 MINUTE")
 
 
 def autoscaling_replay(spark: SparkSession, base_dir: str, per_task: int = REQUESTS_PER_TASK, hold: int = HOLD_MINUTES) -> DataFrame:
@@ -23,6 +22,7 @@ def autoscaling_replay(spark: SparkSession, base_dir: str, per_task: int = REQUE
     Each busy minute sends its need to the minutes that it holds for, so the plan
     is one aggregation by service and minute instead of a window over all time.
     """
+    minute = F.expr("INTERVAL 1 MINUTE")
     r = requests(spark, base_dir, "ts", "lb_name", "target_group")
     tasks = table(spark, base_dir, "tasks")
     services = tasks.select("cluster", "service").distinct()
@@ -32,15 +32,15 @@ def autoscaling_replay(spark: SparkSession, base_dir: str, per_task: int = REQUE
 
     busy = r.groupBy(web.lb_cluster().alias("cluster"), web.service_of().alias("service"), F.date_trunc("minute", "ts").alias("minute")).agg(
         F.ceil(F.count(F.lit(1)) / per_task).alias("needed")).join(services, ["cluster", "service"], "left_semi")
-    held = F.explode(F.sequence(F.col("minute") + MINUTE, F.col("minute") + F.make_interval(mins=F.lit(hold)), MINUTE))
+    held = F.explode(F.sequence(F.col("minute") + minute, F.col("minute") + F.make_interval(mins=F.lit(hold)), minute))
     begin = F.greatest(F.date_trunc("minute", F.col("started_at") + F.expr("INTERVAL 59.999999 SECONDS")), first)
     end = F.least(F.coalesce(F.date_trunc("minute", F.col("stopped_at") - F.expr("INTERVAL 0.000001 SECONDS")), last), last)
     parts = [
-        services.select("cluster", "service", F.explode(F.sequence(first, last, MINUTE)).alias("minute")),
+        services.select("cluster", "service", F.explode(F.sequence(first, last, minute)).alias("minute")),
         busy,
         busy.select("cluster", "service", held.alias("minute"), F.col("needed").alias("planned")).where(F.col("minute") <= last),
         tasks.select("cluster", "service", begin.alias("begin"), end.alias("end")).where("begin <= end").select(
-            "cluster", "service", F.explode(F.sequence("begin", "end", MINUTE)).alias("minute"), F.lit(1).alias("running")),
+            "cluster", "service", F.explode(F.sequence("begin", "end", minute)).alias("minute"), F.lit(1).alias("running")),
     ]
     minutes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("cluster", "service", "minute").agg(
         F.coalesce(F.max("needed"), F.lit(1)).alias("needed"), F.coalesce(F.max("planned"), F.lit(1)).alias("planned"),

@@ -100,3 +100,23 @@ def test_backfill_replaces_one_day(spark, tmp_path, sf_tiny):
     assert {f for f in before if "day=2026-03-05" not in f} <= set(after)
     backfill_day(lake, raw.where("false"), "2026-03-05")
     assert lake.read("requests").where("day = '2026-03-05'").count() == 0
+
+
+def test_replay_recovers_once_or_not_at_all(spark, tmp_path, odd_dir, monkeypatch):
+    lake = Lake(spark, str(tmp_path))
+    lake.publish(landing.published("order_stream", landing.stage_source(lake, table(spark, odd_dir, "order_stream"), "order_stream")))
+    before = contents(lake)
+    with monkeypatch.context() as patch:
+        patch.setattr(lake_jobs, "without_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            lake_jobs.replay_rejected_orders(lake)
+    assert contents(lake) == before
+    lake_jobs.replay_rejected_orders(lake)
+    after = contents(lake)
+    outcomes = {r.outcome: r["count"] for r in lake.read("order_replay").groupBy("outcome").count().collect()}
+    assert outcomes["recovered"] and set(before["order_events"]) <= set(after["order_events"])
+    assert len(after["order_events"]) == len(before["order_events"]) + outcomes["recovered"]
+    assert len(after["order_events_set_aside"]) == outcomes["unreadable"]
+    lake_jobs.replay_rejected_orders(lake)
+    again = contents(lake)
+    assert all(again[name] == after[name] for name in ("order_events", "order_events_set_aside"))
