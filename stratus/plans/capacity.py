@@ -69,40 +69,24 @@ SELECT cluster, service, CAST(minute AS DATE) AS day, CAST(sum(planned) AS BIGIN
 
 # ---------------------------------------------------------------- forecast
 
-# Ways to expect an hour's requests from the same hour of earlier days: how many days back they look.
-LOOK_BACK = {"yesterday": 1, "three_days": 3, "week": 7, "two_weeks": 14}
+LOOK_BACK_DAYS = 14
 
 
-def expectations(hours: DataFrame) -> DataFrame:
-    """Add what each way of ``LOOK_BACK`` expects of an hour: the mean of that many days before it."""
-    def days_before(n: int) -> Column:
-        return F.avg("requests").over(Window.partitionBy("service", F.hour("hour")).orderBy("hour").rowsBetween(-n, -1))
-
-    return hours.select("*", *[days_before(n).alias(name) for name, n in LOOK_BACK.items()])
-
-
-def request_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def request_forecast(spark: SparkSession, base_dir: str, days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Expected requests of each service for every hour of the last known day and of the day after it.
 
-    Each day is forecast from earlier days alone, by the way of looking back that
-    came closest over all services on those earlier days.  So the forecast of the
-    last day, shown beside its actual requests, proves the method.
+    An hour is expected to be like the median of the same hour on the ``days`` days
+    before, so single bursts do not mislead it.  Each day is forecast from earlier
+    days alone: the forecast of the last day, beside its actual requests, shows how
+    far the one for the next day can be trusted.
     """
     r = requests(spark, base_dir, "ts", "target_group").where("target_group IS NOT NULL")
     counts = r.groupBy(web.service_of().alias("service"), F.date_trunc("hour", "ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     last_day = counts.agg(F.date_trunc("day", F.max("hour"))).scalar()
     known = counts.groupBy("service").agg(F.date_trunc("day", F.min("hour")).alias("first")).where(F.col("first") < last_day)
     grid = known.select("service", F.explode(F.sequence("first", last_day + F.expr("INTERVAL 47 HOURS"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    tomorrow = F.col("hour") >= last_day + F.expr("INTERVAL 1 DAY")
-    hours = expectations(grid.join(counts, ["service", "hour"], "left").select(
-        "service", "hour", F.when(~tomorrow, F.coalesce("n", F.lit(0))).alias("requests")))
-
-    # How far each way was off, over the days before the last one and over all days.
-    before = F.col("hour") < last_day
-    errors = {name: F.abs(F.col(name) - F.col("requests")) for name in LOOK_BACK}
-    ranked = [F.array_min(F.array(*[F.struct(F.coalesce(F.sum(F.when(days, off)), F.lit(0.0)).alias("off"), F.lit(n).alias("days"))
-                                    for n, off in zip(LOOK_BACK.values(), errors.values())]))["days"] for days in (before, ~tomorrow)]
-    best = hours.agg(ranked[0].alias("for_last"), ranked[1].alias("for_next"))
-    chosen = F.when(tomorrow, best.select("for_next").scalar()).otherwise(best.select("for_last").scalar())
-    forecast = F.coalesce(*[F.when(chosen == n, F.col(name)) for name, n in LOOK_BACK.items()])
-    return hours.where(F.col("hour") >= last_day).select("service", "hour", forecast.alias("forecast"), F.col("requests").alias("actual"))
+    past = F.col("hour") < last_day + F.expr("INTERVAL 1 DAY")
+    hours = grid.join(counts, ["service", "hour"], "left").select("service", "hour", F.when(past, F.coalesce("n", F.lit(0))).alias("actual"))
+    same_hour = Window.partitionBy("service", F.hour("hour")).orderBy("hour").rowsBetween(-days, -1)
+    return hours.withColumn("forecast", F.percentile("actual", F.lit(0.5)).over(same_hour)).where(F.col("hour") >= last_day).select(
+        "service", "hour", "forecast", "actual")

@@ -19,7 +19,7 @@ def naive(when: dt.datetime) -> dt.datetime:
     return when.astimezone(dt.timezone.utc).replace(tzinfo=None) if when.tzinfo else when
 
 
-@pytest.mark.parametrize("folder", ["sf_tiny", "sf_small", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf_tiny", "sf_small", "sf_large", "odd_dir"])
 def test_forecast_beats_the_day_before(spark, request, folder):
     folder = request.getfixturevalue(folder)
     known = {(s, naive(h)): n for s, h, n in duckdb_rows(folder, HOURLY_SQL)[1]}
