@@ -141,13 +141,13 @@ def training_rows(docs: DataFrame, labels: DataFrame, per_class: int = 4000) ->
         "text", F.col("_toxic").cast("int").alias("toxic"))
 
 
-def learn(rows: DataFrame, most_terms: int = 5000, least_lift: float = 3.0,
-          least_surprise: float = 36.0) -> tuple[dict[str, float], dict[str, float]]:
+def learn(rows: DataFrame, least_lift: float = 3.0, least_surprise: float = 36.0) -> tuple[dict[str, float], dict[str, float]]:
     """Insults and match weights from ``training_rows``.
 
     An insult is a word or stem that occurs in toxic texts in many different
     surroundings and hardly in others.  Counting surroundings instead of texts
-    keeps copies of one text from teaching its ordinary words.
+    keeps copies of one text from teaching its ordinary words.  Every term that
+    passes the test is kept; their number is bounded by that of the texts learned from.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,12 +176,12 @@ def learn(rows: DataFrame, most_terms: int = 5000, least_lift: float = 3.0,
     # Ordinary words with the stem of an insult are listed too, at a weight of 0.
     stems = F.transform(F.array(*map(F.lit, STEMS)), lambda n: F.concat(F.left("term", n), F.lit("-")))
     judged = counted.withColumn("lift", F.when((lift > least_lift) & (surprise > least_surprise), lift).otherwise(0.0))
-    insults = {row.term: row.lift for row in judged.where("lift > 0").orderBy(F.desc("toxic"), "term").limit(most_terms).collect()}
+    insults = {row.term: row.lift for row in judged.where("lift > 0").collect()}
     hostile_stems = [term for term in insults if term.endswith("-")]
     if hostile_stems:
         ordinary = judged.where((F.col("lift") == 0) & (F.col("clean") > 0) & ~F.col("term").endswith("-")
                                 & F.arrays_overlap(stems, F.array(*map(F.lit, hostile_stems))))
-        insults |= {row.term: 0.0 for row in ordinary.orderBy(F.desc("clean"), "term").limit(most_terms).collect()}
+        insults |= {row.term: 0.0 for row in ordinary.collect()}
 
     def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, seen = Lexicon(insults), Counter()
