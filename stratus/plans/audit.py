@@ -262,7 +262,7 @@ def least_privilege_policies(spark: SparkSession, base_dir: str, out_dir: str |
     unnamed = F.bool_or(F.col("arn").isNull())
     resources = F.when(unnamed, F.array(F.lit("*"))).otherwise(F.array_sort(F.collect_list("arn")))
     grants = uses.groupBy("principal", "action").agg(resources.alias("resources"), F.max("last_used").alias("last_used"))
-    grants.write.mode("overwrite").parquet(f"{root}/grants")
+    grants.write.parquet(f"{root}/grants")
     grants = spark.read.parquet(f"{root}/grants")
     statement = F.struct(F.lit("Allow").alias("Effect"), F.col("action").alias("Action"), F.col("resources").alias("Resource"))
     documents = grants.groupBy("principal").agg(F.struct(F.array_sort(F.collect_list(statement)).alias("Statement")).alias("policy"))

@@ -72,7 +72,7 @@ def access_log_pii_mask(spark: SparkSession, base_dir: str, out_dir: str | None
     path = f"{out_dir or job_folder(spark, 'access_log_masked')}/access_log_masked"
     raw = table(spark, base_dir, "access_log").distinct()  # equal trace_id rows are copies
     masked = raw.withColumn("n_masked", web.count_emails("url")).withColumn("url", web.mask_emails("url"))
-    masked.write.mode("overwrite").parquet(path)
+    masked.write.parquet(path)
     back = spark.read.parquet(path)
     return back.select("trace_id", F.col("url").alias("masked_url"), "n_masked")
 

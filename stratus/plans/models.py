@@ -108,7 +108,7 @@ def metric_anomaly_model(spark: SparkSession, base_dir: str, out_dir: str | None
     model = median_absolute_deviation(pts.select("service", "metric", "hour_of_day", "value"),
                                       ["service", "metric", "hour_of_day"], "value")
     path = f"{out_dir or job_folder(spark, 'metric_anomaly_model')}/model"
-    model.write.mode("overwrite").parquet(path)
+    model.write.parquet(path)
     model = spark.read.parquet(path)
     spread = F.col("mad") * F.lit(MAD_SCALE)
     scored = pts.join(model, ["service", "metric", "hour_of_day"], "left")

@@ -1,5 +1,6 @@
 """File-format round trips: CSV, JSON lines and ORC, written and read with
-declared schemas so that a read-back equals what was written."""
+declared schemas so that a read-back equals what was written.  A folder that
+already exists is never replaced."""
 
 from __future__ import annotations
 
@@ -30,7 +31,7 @@ def _texts(df: DataFrame) -> list[str]:
 
 def write_csv(df: DataFrame, path: str) -> None:
     marked = {c: F.when(F.col(f"`{c}`").rlike(r"^\\+N$"), F.concat(F.lit("\\"), f"`{c}`")).otherwise(F.col(f"`{c}`")) for c in _texts(df)}
-    df.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.withColumns(marked).write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -44,7 +45,7 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNul
 
 def write_jsonl(df: DataFrame, path: str) -> None:
     """One JSON object per line; nulls written explicitly, Unicode kept as is."""
-    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    df.write.options(**JSON_OPTIONS).json(path)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -55,9 +56,9 @@ def read_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_orc(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).orc(path)
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).orc(path)
     else:
-        df.write.mode("overwrite").orc(path)
+        df.write.orc(path)
 
 
 def read_orc(spark: SparkSession, path: str) -> DataFrame:
