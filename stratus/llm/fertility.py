@@ -1,21 +1,23 @@
 """Document quality rules: word statistics and tokeniser fertility.
 
-A public subword vocabulary splits well-formed prose of a script into pieces
-of a typical length.  Text that a vocabulary hardly knows (debris of markup,
-encoded data, random keys, one phrase over and over) needs more pieces or byte
-fallback, or has an unusual spread of pieces.  Per document three measures are
-taken: characters per token, the share of byte-fallback tokens and the entropy
-of its tokens relative to the highest possible for its length.  Bands per language
-or script, fitted on all documents, tell which values are usual.
-
-Far outliers are rejected by one measure alone.  Most junk lies only somewhat off
-in each, so the distances are also weighed together with the share of symbols, by
-weights learned from documents labelled good or bad.
+A public subword vocabulary splits well-formed prose into pieces of a typical
+length.  Text that a vocabulary hardly knows (debris of markup, encoded data,
+random keys, one phrase over and over) needs more pieces, falls back to single
+bytes, or repeats its pieces.  Under each vocabulary three measures are taken of a
+document: characters per token, the share of single-byte tokens, and the entropy
+of its tokens relative to the highest possible.  Entropy is taken over runs of 64
+tokens and averaged, so that it does not fall as texts grow.
+
+Bands per language or script, placed by the quartiles of all documents, tell which
+values are usual, and a document outside any band is rejected.  How many quartile
+distances a band spans on either side is learned from documents labelled good or bad.
+
+Null and empty texts have no words and fail the base rules.  Repeated rows are
+judged alike, each on its own.  Empty tables give empty results.
 """
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from collections import Counter
 from collections.abc import Callable
@@ -23,18 +25,19 @@ from functools import cache
 from itertools import chain
 
 import numpy as np
-import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.bpe import SPLIT_PATTERN, read_ranks
 from stratus.llm.columns import per_value
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-# The fertility measures, and how far a band reaches at least on either side of the median.
-LEAST_REACH = {"chars_per_token": 0.2, "byte_share": 0.02, "entropy": 0.1}
-RESULT = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long, "
-          "script: string, chars_per_token: double, byte_share: double, entropy: double>")
+# The fertility measures, and the least distance of a quartile from the median that a band counts with.
+LEAST_DISTANCE = {"chars_per_token": 0.02, "byte_share": 0.005, "entropy": 0.002}
+WIDEST = 20.0
+STATISTICS = "n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long, script: string"
 
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -52,16 +55,17 @@ def repeated_words(words: list[bytes], window: int = 3) -> int:
 
 
 class Vocabulary(dict):
-    """Token ids of words under a subword model; remembers them, since words repeat."""
+    """Token ids of words under a byte-level vocabulary; remembers them, since words repeat."""
 
     def __init__(self, path: str, remembered: int = 200_000) -> None:
         super().__init__()
-        self.model, self.remembered = sentencepiece.SentencePieceProcessor(model_file=path), remembered
-        self.numbers = list(range(self.model.get_piece_size()))  # shared by all remembered words
-        self.byte_ids = frozenset(filter(self.model.is_byte, self.numbers))
+        ranks = read_ranks(path)
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.remembered, self.is_byte = remembered, np.zeros(max(ranks.values()) + 1, bool)
+        self.is_byte[[rank for token, rank in ranks.items() if len(token) == 1]] = True
 
     def __missing__(self, word: bytes) -> list[int]:
-        ids = [self.numbers[i] for i in self.model.encode(word.decode())]
+        ids = self.encoding.encode_ordinary(" " + word.decode())
         if len(word) <= 64:
             if len(self) >= self.remembered:
                 self.clear()
@@ -74,6 +78,22 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def relative_entropy(ids: np.ndarray, run: int = 64) -> float:
+    """Mean entropy of the runs of a token sequence, as a share of the highest possible.
+
+    The last run ends with the text, so it may overlap the one before.
+    """
+    if len(ids) < 2:
+        return 0.0
+    run = min(run, len(ids))
+    starts = np.minimum(np.arange(0, len(ids), run), len(ids) - run)
+    runs = np.sort(ids[starts[:, None] + np.arange(run)], axis=1)
+    first = np.ones(runs.shape, bool)
+    first[:, 1:] = runs[:, 1:] != runs[:, :-1]
+    counts = np.diff(np.append(np.flatnonzero(first), first.size))
+    return float(1 - (counts * np.log(counts)).sum() / (first.size * np.log(run)))
+
+
 @cache
 def script(character: str) -> str | None:
     """The script of a letter, as the first word of its Unicode name: LATIN, CYRILLIC, CJK, ..."""
@@ -86,24 +106,28 @@ def main_script(text: str) -> str:
     return min(letters, key=lambda name: (-letters[name], name), default="NONE")
 
 
-def measure(path: str) -> Callable:
-    """A column function with the word statistics and fertility of a text; ``path`` names the vocabulary."""
+def measure(paths: list[str]) -> Callable:
+    """A column function with the word statistics of a text and its fertility under each vocabulary of ``paths``."""
 
     def one(text: str | None) -> tuple:
         text = text or ""
         words = text.encode().split()
         lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
-        known = vocabulary(path)
-        counts = Counter(chain.from_iterable(map(known.__getitem__, words)))
-        total, word_chars = sum(counts.values()), len(text) - sum(map(text.count, WHITE_SPACE))
-        entropy = math.log(total) - sum(n * math.log(n) for n in counts.values()) / total if total else 0.0
+        word_chars, fertility = len(text) - sum(map(text.count, WHITE_SPACE)), []
+        for known in map(vocabulary, paths):
+            ids = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+            total = max(len(ids), 1)
+            fertility += [word_chars / total, np.count_nonzero(known.is_byte[ids]) / total, relative_entropy(ids)]
         return (len(words), word_chars, sum(map(text.count, SYMBOLS)),
-                len(lines) - len(set(lines)), repeated_words(words), main_script(text),
-                word_chars / total if total else 0.0,
-                sum(counts[i] for i in known.byte_ids) / total if total else 0.0,
-                entropy / math.log(total) if total > 1 else 0.0)
+                len(lines) - len(set(lines)), repeated_words(words), main_script(text), *fertility)
+
+    fields = [f"{name}_{number}: double" for number in range(1, len(paths) + 1) for name in LEAST_DISTANCE]
+    return per_value(one, f"struct<{', '.join([STATISTICS, *fields])}>")
+
 
-    return per_value(one, RESULT)
+def measures(measured: DataFrame, column: str) -> list[str]:
+    """The fertility measures among the fields of a column made by ``measure``."""
+    return [name for name in measured.schema[column].dataType.names if name.rpartition("_")[0] in LEAST_DISTANCE]
 
 
 def base_failed(m: Column, least_words: int = 50, most_repeated: int = 50) -> Column:
@@ -111,74 +135,84 @@ def base_failed(m: Column, least_words: int = 50, most_repeated: int = 50) -> Co
     return (m.n_words < least_words) | (100 * m.n_repeat_words > most_repeated * m.n_words)
 
 
-def fit_bands(measured: DataFrame, group: Column, column: str = "m", spread: float = 8.0) -> DataFrame:
-    """Usual range of each measure per language or script, from all documents that pass the base rules.
-
-    A band reaches from the median to ``spread`` times the distance of either
-    quartile, so it adapts to skewed measures, and only far outliers lie outside.
+def fit_bands(measured: DataFrame, group: Column, column: str = "m") -> DataFrame:
+    """Median of each measure per language or script and the distances of its quartiles, from all
+    documents that pass the base rules.
     """
-    m = F.col(column)
-    quartiles = [F.percentile_approx(m[name], [0.25, 0.5, 0.75], 10_000).alias(name) for name in LEAST_REACH]
+    m, names = F.col(column), measures(measured, column)
+    quartiles = [F.percentile_approx(m[name], [0.25, 0.5, 0.75], 10_000).alias(name) for name in names]
     found = measured.where(~base_failed(m)).groupBy(group.alias("band_group")).agg(*quartiles)
 
     def band(name: str) -> Column:
-        q, least = F.col(name), F.lit(LEAST_REACH[name])
-        return F.struct((q[1] - F.greatest(spread * (q[1] - q[0]), least)).alias("low"), q[1].alias("middle"),
-                        (q[1] + F.greatest(spread * (q[2] - q[1]), least)).alias("high")).alias(f"band_{name}")
-
-    return found.select("band_group", *map(band, LEAST_REACH))
+        q, least = F.col(name), F.lit(LEAST_DISTANCE[name.rpartition("_")[0]])
+        return F.struct(q[1].alias("middle"), F.greatest(q[1] - q[0], least).alias("below"),
+                        F.greatest(q[2] - q[1], least).alias("above")).alias(f"band_{name}")
 
+    return found.select("band_group", *map(band, names))
 
-def distances(m: Column) -> list[Column]:
-    """How far each measure lies below and above its median, and the symbols in ten words.
 
-    The edge of a band has the distance 1; none counts more than 2.5, so that no
-    single outlier decides the weights.
-    """
-    found = [10 * m.n_symbols / F.greatest(m.n_words, F.lit(1))]
-    for name in LEAST_REACH:
+def distances(m: Column, names: list[str]) -> list[Column]:
+    """How far each measure lies below and above its median, in quartile distances; 0 without a band."""
+    found = []
+    for name in names:
         band = F.col(f"band_{name}")
-        found += [(band.middle - m[name]) / (band.middle - band.low), (m[name] - band.middle) / (band.high - band.middle)]
-    return [F.coalesce(F.least(F.greatest(d, F.lit(0.0)), F.lit(2.5)), F.lit(0.0)) for d in found]
+        found += [(band.middle - m[name]) / band.below, (m[name] - band.middle) / band.above]
+    return [F.coalesce(distance, F.lit(0.0)) for distance in found]
 
 
-def learn_weights(measured: DataFrame, bands: DataFrame, group: Column, labels: DataFrame, column: str = "m",
-                  most_labels: int = 10_000, ridge: float = 0.02) -> list[float]:
-    """Bias and weights of the distances, by logistic regression on ``labels`` (doc_id, quality 0 or 1).
+def fit_widths(distance: np.ndarray, bad: np.ndarray, cost: float = 4.0) -> list[float]:
+    """The width of each band side (a column of ``distance``) that rejects the most bad rows.
+
+    A good row rejected outweighs ``cost`` bad ones.  Sides are set in turn, each
+    for the rows that the others leave, until they settle.  An edge lies halfway
+    between two rows, and a side that gains nothing stays at the widest.
+    """
+    widths = np.full(distance.shape[1], WIDEST)
+    for _ in range(5):
+        before = widths.copy()
+        for side in range(len(widths)):
+            others = np.arange(len(widths)) != side
+            left = (distance[:, others] <= widths[others]).all(axis=1)
+            order = np.argsort(-distance[left, side], kind="stable")
+            values = distance[left, side][order]
+            gain = np.cumsum(np.where(bad[left][order], 1.0, -cost))
+            edges = (values[:-1] + values[1:]) / 2
+            usable = (values[:-1] > values[1:]) & (edges > 0) & (edges < WIDEST)
+            beyond = gain[np.count_nonzero(values > WIDEST) - 1] if (values > WIDEST).any() else 0.0
+            best = int(np.argmax(np.where(usable, gain[:-1], -np.inf))) if usable.any() else None
+            widths[side] = edges[best] if best is not None and gain[best] > beyond else WIDEST
+        if (widths == before).all():
+            break
+    return widths.tolist()
+
+
+def learn_widths(measured: DataFrame, bands: DataFrame, group: Column, labels: DataFrame, column: str = "m",
+                 most_labels: int = 10_000) -> list[float]:
+    """Band widths fitted on ``labels`` (doc_id, quality 0 or 1).
 
     The sample is the ``most_labels`` labels with the smallest hash of doc_id, so
     it keeps the share of bad documents; only their distances reach the driver.
-    Without both good and bad documents that pass the base rules the result is empty.
+    Without labelled documents that pass the base rules all bands are at their widest.
     """
-    m = F.col(column)
+    m, names = F.col(column), measures(measured, column)
     sample = (labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").alias("_id")).agg(F.min("quality").alias("_quality"))
               .orderBy(F.xxhash64("_id"), "_id").limit(most_labels))
     rows = (measured.where(~base_failed(m)).join(sample, F.col("doc_id") == F.col("_id"))
             .join(bands, group == F.col("band_group"), "left")
-            .groupBy("_id").agg(F.min(F.array(1.0 - F.col("_quality"), *distances(m))).alias("row")).orderBy("_id").collect())
-    table = np.array([r.row for r in rows])
-    if not len(table) or len(set(table[:, 0])) < 2:
-        return []
-    bad, table[:, 0] = table[:, 0].copy(), 1.0
-    weights, penalty = np.zeros(table.shape[1]), np.diag([1e-6] + [ridge] * (table.shape[1] - 1))
-    for _ in range(30):  # Newton steps
-        p = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
-        weights -= np.linalg.solve(table.T * (p * (1 - p)) @ table + penalty, table.T @ (p - bad) + penalty @ weights)
-    return weights.tolist()
+            .groupBy("_id").agg(F.min(F.array(F.col("_quality").cast("double"), *distances(m, names))).alias("row")).orderBy("_id").collect())
+    table = np.array([r.row for r in rows]).reshape(len(rows), 1 + 2 * len(names))
+    return fit_widths(table[:, 1:], table[:, 0] == 0)
 
 
 def judge(measured: DataFrame, bands: DataFrame, group: Column, column: str = "m", into: str = "kept",
-          weights: list[float] | None = None) -> DataFrame:
-    """Adds whether a document passes the base rules, lies in every band of its language or script and is not
-    more likely bad than good by the learned ``weights``.
+          widths: list[float] | None = None) -> DataFrame:
+    """Adds whether a document passes the base rules and lies in every band of its language or script.
 
-    Documents of a group without bands are judged by the base rules and their symbols alone.
+    ``widths`` are those of ``learn_widths``, by default the widest.  Documents of
+    a group without bands are judged by the base rules alone.
     """
-    m = F.col(column)
+    m, names = F.col(column), measures(measured, column)
     verdict = ~base_failed(m)
-    for name in LEAST_REACH:
-        band = F.col(f"band_{name}")
-        verdict &= F.coalesce(m[name].between(band.low, band.high), F.lit(True))
-    if weights:
-        verdict &= sum((w * d for w, d in zip(weights[1:], distances(m))), F.lit(weights[0])) <= 0
+    for distance, width in zip(distances(m, names), widths or [WIDEST] * 2 * len(names)):
+        verdict &= distance <= width
     return measured.join(bands, group == F.col("band_group"), "left").withColumn(into, verdict).drop(*bands.columns)

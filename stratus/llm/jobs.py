@@ -48,11 +48,12 @@ def judged_documents(docs: DataFrame, labels: DataFrame, columns: list[str]) ->
     """Each row of ``docs`` with the given columns (doc_id and lang among them),
     its quality measures ``m`` and whether it is ``kept``, as learned from four fifths of the labels.
     """
-    measure, group = fertility.measure(vocabulary("piece_bpe_32k.model")), F.coalesce("lang", "m.script")
+    measure = fertility.measure([vocabulary("byte_bpe_50k.tiktoken"), vocabulary("byte_bpe_multi_50k.tiktoken")])
+    group = F.coalesce("lang", "m.script")
     measured = written(docs.select(*columns, measure("text").alias("m")), "quality")
     bands = written(fertility.fit_bands(measured, group), "bands")
-    weights = fertility.learn_weights(measured, bands, group, labels.where(~toxicity.held_out(F.col("doc_id"))))
-    return fertility.judge(measured, bands, group, weights=weights)
+    widths = fertility.learn_widths(measured, bands, group, labels.where(~toxicity.held_out(F.col("doc_id"))))
+    return fertility.judge(measured, bands, group, widths=widths)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = judged_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), ["doc_id", "lang"])
     return judged.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
                          fertility.base_failed(F.col("m")).alias("base_failed"), "kept",
-                         "m.chars_per_token", "m.byte_share", "m.entropy")
+                         *(f"m.{name}" for name in fertility.measures(judged, "m")))
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import time
@@ -121,27 +122,51 @@ def test_quality_measures_and_verdicts(spark):
     prose = [" ".join(random.Random(i).choices(WORDS, k=100)) for i in range(60)]
     noise = " ".join("%x" % random.Random(i).getrandbits(64) for i in range(80))
     docs = documents(spark, prose + [noise, None, "", "a\n\na\nb\nb c", "x y z x y z"])
-    measured = docs.select("doc_id", fertility.measure(tokenizer_file("piece_bpe_32k.model"))("text").alias("m")).cache()
+    measure = fertility.measure([tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_multi_50k.tiktoken")])
+    measured = docs.select("doc_id", measure("text").alias("m")).cache()
     rows = {r.doc_id: r for r in fertility.judge(measured, fertility.fit_bands(measured, F.col("m.script")), F.col("m.script")).collect()}
     assert all(rows[i].kept for i in range(60))
     assert not rows[60].kept and rows[60].m.n_words == 80
     assert rows[61].m.n_words == rows[62].m.n_words == 0 and not rows[61].kept
     assert (rows[63].m.n_dup_lines, rows[63].m.word_chars) == (1, 5)
     assert rows[64].m.n_repeat_words == 6
+    none = measured.limit(0)
+    assert fertility.judge(none, fertility.fit_bands(none, F.col("m.script")), F.col("m.script")).count() == 0
+
+
+def test_relative_entropy_matches_counts_of_each_run():
+    def plain(run: list[int]) -> float:
+        shares = [run.count(i) / len(run) for i in set(run)]
+        return -sum(p * math.log(p) for p in shares) / math.log(len(run))
+
+    for size in (2, 5, 63, 64, 65, 128, 300):
+        ids = random.Random(size).choices(range(20), k=size)
+        runs = [ids[at:at + 64] if at + 64 <= size else ids[-64:] for at in range(0, size, 64)]
+        assert fertility.relative_entropy(np.array(ids)) == pytest.approx(sum(map(plain, runs)) / len(runs))
+    assert fertility.relative_entropy(np.array([], int)) == fertility.relative_entropy(np.array([3])) == 0
+    assert fertility.relative_entropy(np.zeros(200, int)) == pytest.approx(0)
+
+
+def test_band_widths_reject_bad_rows_and_spare_good_ones():
+    good = np.column_stack([np.linspace(-3, 3, 50), np.linspace(3, -3, 50)])
+    bad = np.array([[9.0, -9.0], [7.0, 0.0], [0.0, 1.0]])  # the last lies among the good ones
+    widths = fertility.fit_widths(np.vstack([good, bad]), np.arange(53) >= 50)
+    assert widths == [5.0, fertility.WIDEST]
+    assert fertility.fit_widths(good, np.zeros(50, bool)) == fertility.fit_widths(good[:0], np.zeros(0, bool)) == [fertility.WIDEST] * 2
 
 
 def test_quality_verdicts_agree_with_labels_that_were_not_learned(spark):
-    tokenizer_file("piece_bpe_32k.model")
+    tokenizer_file("byte_bpe_multi_50k.tiktoken")
     folder = os.path.join(data_root(), "sf0.1")
     labels = jobs.table(spark, folder, "labels").where(toxicity.held_out(F.col("doc_id")))
     rows = (jobs.document_quality(spark, folder).where("not base_failed").join(labels, "doc_id")
             .groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect())
     kept = {r.quality: r.kept for r in rows}
-    assert kept[0] < 0.05 and kept[1] > 0.98
+    assert kept[0] < 0.05 and kept[1] > 0.99
 
 
 def test_corpus_stages_judge_rows_without_or_with_repeated_ids(spark, sf_small):
-    tokenizer_file("piece_bpe_32k.model")
+    tokenizer_file("byte_bpe_multi_50k.tiktoken")
     prose = [" ".join(random.Random(i).choices(WORDS, k=100)) for i in range(40)]
     rows = [(None, prose[0]), (None, prose[1]), (-7, prose[2]), (-7, "too short"), (-6, prose[3]), (-6, prose[3]), (None, prose[3]),
             (-5, prose[3] + " end")] + [(-100 - i, text) for i, text in enumerate(prose[4:])]  # ids without labels
@@ -155,7 +180,7 @@ def test_corpus_stages_judge_rows_without_or_with_repeated_ids(spark, sf_small):
 
 def test_corpus_stages_hand_on_all_columns(spark, sf_small):
     """Nulls, empty texts, and columns named like those that the stages use themselves."""
-    tokenizer_file("piece_bpe_32k.model")
+    tokenizer_file("byte_bpe_multi_50k.tiktoken")
     names = ["doc_id", "text", "lang", "source", "n_chars", "m", "kept", "row", "row_key", "component_id", "band_group"]
     texts = [" ".join(random.Random(i).choices(WORDS, k=100)) for i in range(20)] + [None, ""]
     docs = spark.createDataFrame([(-1 - i, t, None, None, 3, *"abcdef") for i, t in enumerate(texts)],
