@@ -22,7 +22,6 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import tiktoken
@@ -54,28 +53,13 @@ def repeated_words(words: list[bytes], window: int = 3) -> int:
     return repeated
 
 
-class Vocabulary(dict):
-    """Token ids of words under a byte-level vocabulary; remembers them, since words repeat."""
-
-    def __init__(self, path: str, remembered: int = 200_000) -> None:
-        super().__init__()
-        ranks = read_ranks(path)
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.remembered, self.is_byte = remembered, np.zeros(max(ranks.values()) + 1, bool)
-        self.is_byte[[rank for token, rank in ranks.items() if len(token) == 1]] = True
-
-    def __missing__(self, word: bytes) -> list[int]:
-        ids = self.encoding.encode_ordinary(" " + word.decode())
-        if len(word) <= 64:
-            if len(self) >= self.remembered:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 @cache
-def vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
+def vocabulary(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The encoding by a file of ranks, and for each id whether its token is a single byte."""
+    ranks = read_ranks(path)
+    is_byte = np.zeros(max(ranks.values()) + 1, bool)
+    is_byte[[rank for token, rank in ranks.items() if len(token) == 1]] = True
+    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), is_byte
 
 
 def relative_entropy(ids: np.ndarray, run: int = 64) -> float:
@@ -114,10 +98,11 @@ def measure(paths: list[str]) -> Callable:
         words = text.encode().split()
         lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
         word_chars, fertility = len(text) - sum(map(text.count, WHITE_SPACE)), []
-        for known in map(vocabulary, paths):
-            ids = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+        spaced = b" ".join([b"", *words]).decode()  # white space costs no tokens of its own
+        for encoding, is_byte in map(vocabulary, paths):
+            ids = encoding.encode_to_numpy(spaced, disallowed_special=())
             total = max(len(ids), 1)
-            fertility += [word_chars / total, np.count_nonzero(known.is_byte[ids]) / total, relative_entropy(ids)]
+            fertility += [word_chars / total, np.count_nonzero(is_byte[ids]) / total, relative_entropy(ids)]
         return (len(words), word_chars, sum(map(text.count, SYMBOLS)),
                 len(lines) - len(set(lines)), repeated_words(words), main_script(text), *fertility)
 
