@@ -36,6 +36,8 @@ SYMBOLS = "#*$%&|<>"
 # The fertility measures, and the least distance of a quartile from the median that a band counts with.
 LEAST_DISTANCE = {"chars_per_token": 0.02, "byte_share": 0.005, "entropy": 0.002}
 WIDEST = 20.0
+# Words are joined by single spaces, so the lookahead for runs of white space, which slows matching, is not needed.
+WORD_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
 STATISTICS = "n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long, script: string"
 
 
@@ -59,7 +61,7 @@ def vocabulary(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     ranks = read_ranks(path)
     is_byte = np.zeros(max(ranks.values()) + 1, bool)
     is_byte[[rank for token, rank in ranks.items() if len(token) == 1]] = True
-    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), is_byte
+    return tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}), is_byte
 
 
 def relative_entropy(ids: np.ndarray, run: int = 64) -> float:
@@ -100,7 +102,7 @@ def measure(paths: list[str]) -> Callable:
         word_chars, fertility = len(text) - sum(map(text.count, WHITE_SPACE)), []
         spaced = b" ".join([b"", *words]).decode()  # white space costs no tokens of its own
         for encoding, is_byte in map(vocabulary, paths):
-            ids = encoding.encode_to_numpy(spaced, disallowed_special=())
+            ids = np.array(encoding.encode_ordinary(spaced), np.uint32)
             total = max(len(ids), 1)
             fertility += [word_chars / total, np.count_nonzero(is_byte[ids]) / total, relative_entropy(ids)]
         return (len(words), word_chars, sum(map(text.count, SYMBOLS)),

@@ -134,6 +134,13 @@ def test_quality_measures_and_verdicts(spark):
     assert fertility.judge(none, fertility.fit_bands(none, F.col("m.script")), F.col("m.script")).count() == 0
 
 
+def test_words_are_split_as_by_the_full_pattern():
+    encoding, _ = fertility.vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    full = packing.tokenizer(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    for text in ["", " it's 42 words, (really) %%% über 東京 x2", " " + "a" * 100_000, " <|endoftext|> \0 \U0001f600"]:
+        assert encoding.encode_ordinary(text) == full.encode_ordinary(text)
+
+
 def test_relative_entropy_matches_counts_of_each_run():
     def plain(run: list[int]) -> float:
         shares = [run.count(i) / len(run) for i in set(run)]
