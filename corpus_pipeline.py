@@ -43,9 +43,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     configure(spark)
     rows = jobs.written(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_key")), "rows")
     groups = jaccard.similar_components(rows.select(F.col("row_key").alias("doc_id"), "row.text"), words=5, percent=80, exact=False)
-    members = rows.select("row_key", "row.doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    members = jobs.written(rows.select("row_key", "row.doc_id").join(
+        groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key"), "members")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"))
-    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select("row.*")
+    # Copies are fewer than the rows that stay.  Written first, so that Spark knows their size, they leave texts unshuffled while small.
+    copies = jobs.written(members.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key"), "copies")
+    return rows.join(copies, "row_key", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

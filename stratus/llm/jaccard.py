@@ -187,7 +187,9 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, exact
     candidates = (pairs.withColumn("least", least)
                   .select("least", F.explode(F.array("doc_id", "first")).alias("doc_id")).where("least < doc_id").distinct())
     clusters = connected_components(candidates, "least", "doc_id")
-    links = written(verify(docs, sketches, clusters, words, percent, tile_shingles), "links")
+    # Written first, so that Spark knows its size: while it is small, only the texts of candidates are shuffled.
+    placed = written(place(sketches, clusters, percent, tile_shingles), "tiles")
+    links = written(verify(docs, placed, words, percent), "links")
     found = connected_components(links, "src", "dst")
 
     followed = copies.join(found, F.col("first") == F.col("vertex"), "left").select(
@@ -198,9 +200,8 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, exact
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def verify(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, words: int, percent: int,
-           tile_shingles: int) -> DataFrame:
-    """Links between the members of each candidate cluster."""
+def place(sketches: DataFrame, clusters: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+    """The tiles in which each member of a candidate cluster is compared: vertex, component and tile."""
     # Similar sets lie in the same or neighbouring size classes.
     size_class = F.floor(F.log("n_shingles") / float(np.log(100 / percent)) + 1e-9)
     members = (clusters.join(sketches.groupBy(F.col("doc_id").alias("vertex")).agg(F.max("n_shingles").alias("n_shingles")),
@@ -228,9 +229,13 @@ def verify(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, words: int
         tiles("above", lambda o: own, lambda o: block(F.col("class") + 1, o)),
         tiles("below", lambda o: block(F.col("class") - 1, o), lambda o: own))
     whole = F.array(F.struct(block(F.lit(-1), F.lit(0)).alias("lower"), block(F.lit(-1), F.lit(0)).alias("upper")))
-    placed = (members.join(plan, ["component", "class"])
-              .withColumn("number", F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int"))
-              .select("vertex", "component", F.explode(F.when(F.col("total").isNotNull(), whole).otherwise(spread)).alias("tile")))
+    return (members.join(plan, ["component", "class"])
+            .withColumn("number", F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int"))
+            .select("vertex", "component", F.explode(F.when(F.col("total").isNotNull(), whole).otherwise(spread)).alias("tile")))
+
+
+def verify(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the documents of each tile."""
     texts = docs.select(F.col("doc_id").cast("long").alias("vertex"), F.col("text").cast("string").alias("text"))
 
     def compare(table: pa.Table) -> pa.Table:
