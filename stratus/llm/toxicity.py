@@ -151,9 +151,10 @@ def learn(rows: DataFrame, least_lift: float = 3.0, least_surprise: float = 36.0
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few texts at a time: each has thousands of terms, and repeats are merged afterwards anyway.
+        for part in (batch.slice(at, 100) for batch in batches for at in range(0, batch.num_rows, 100)):
             found = set()
-            for text, toxic in zip(batch.column(0), batch.column(1)):
+            for text, toxic in zip(part.column(0), part.column(1)):
                 words = TOKEN((text.as_py() or "").lower())
                 first = dict(zip(reversed(words), zip(reversed(["", *words[:-1]]), reversed([*words[1:], ""]))))
                 found.update((term, toxic.as_py(), f"{before} {after}") for word, (before, after) in first.items()
