@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar days and adaptive execution
-# (runtime coalescing of shuffle partitions and skew-join splitting).
+# (runtime coalescing of shuffle partitions and skew-join splitting).  Python workers
+# get rows in batches bounded by size too, since 10,000 long texts fill much memory.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
