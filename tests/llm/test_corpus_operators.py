@@ -325,6 +325,13 @@ def test_no_links_in_an_empty_table(spark):
     assert jaccard.similar_components(documents(spark, []).where("false")).count() == 0
 
 
+def test_link_groups_send_no_table_through_the_driver(spark):
+    groups = jaccard.similar_components(documents(spark, ["a b c d e f"] * 3 + ["x y z", None]), 3, 90)
+    assert sorted((r.doc_id, r.component_id) for r in groups.collect()) == [(0, 0), (1, 0), (2, 0), (3, 3), (4, 4)]
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_toxicity_learns_insults_and_clauses(spark):
     rng = random.Random(8)
     def text(toxic: bool) -> str:
