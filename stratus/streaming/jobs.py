@@ -9,7 +9,7 @@ stopped, and returns the sink's final contents as a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions import web
@@ -207,6 +207,15 @@ def stream_order_payment_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
+# Keys with state of their own share groups: calling Python costs far more than one key's events do.
+STATE_GROUPS = 256
+
+
+def state_group(key: str) -> Column:
+    """The group that holds a key's state; it never changes, so that checkpoints stay valid."""
+    return F.pmod(F.xxhash64(key), F.lit(STATE_GROUPS)).alias("state_group")
+
+
 ORDER_STATE_SCHEMA = ("order_id LONG, status STRING, created_at TIMESTAMP, paid_at TIMESTAMP, "
                       "shipped_at TIMESTAMP, cancelled_at TIMESTAMP, events_seen INT, version LONG")
 ORDER_STATE_STORE = ("created_at TIMESTAMP, paid_at TIMESTAMP, shipped_at TIMESTAMP, cancelled_at TIMESTAMP, "
@@ -381,12 +390,13 @@ def access_log_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/requests").select(*web.REQUEST_COLUMNS)
 
 
-SESSION_OUT = "client_ip STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests LONG, version LONG"
-SESSION_STATE = "starts ARRAY<LONG>, ends ARRAY<LONG>, counts ARRAY<LONG>, version LONG"
+# Times are microseconds.  The state holds one entry per open session in each of its arrays.
+SESSION_OUT = "client_ip STRING, session_start LONG, session_end LONG, requests LONG, version LONG"
+SESSION_STATE = "clients ARRAY<STRING>, starts ARRAY<LONG>, ends ARRAY<LONG>, counts ARRAY<LONG>, version LONG"
 
 
 def _grow_sessions(gap_us: int):
-    """applyInPandasWithState body: merge a client's new activity segments into its open sessions.
+    """applyInPandasWithState body: merge new activity segments into the open sessions of their clients.
 
     Segments (start, end, requests) come pre-aggregated per micro-batch, so a busy
     client contributes a few rows per batch, not every request.  State holds only
@@ -396,45 +406,32 @@ def _grow_sessions(gap_us: int):
     def grow(key, frames, state):
         import pandas as pd
 
-        starts, ends, counts, version = [], [], [], 0
+        clients, version = {}, 0
         if state.exists:
-            st = state.get
-            starts, ends, counts, version = list(st[0]), list(st[1]), list(st[2]), st[3]
-        wm = state.getCurrentWatermarkMs() * 1000
-        if state.hasTimedOut:
-            keep = [i for i in range(len(starts)) if ends[i] + gap_us > wm]
-            if not keep:
-                state.remove()
-                return
-            starts, ends, counts = [starts[i] for i in keep], [ends[i] for i in keep], [counts[i] for i in keep]
-            state.update((starts, ends, counts, version))
-            state.setTimeoutTimestamp(int((max(ends) + gap_us) // 1000) + 1)
-            return
-        new = []
-        for f in frames:
-            s0 = pd.to_datetime(f["seg_start"], utc=True).astype("int64").to_numpy() // 1000
-            e0 = pd.to_datetime(f["seg_end"], utc=True).astype("int64").to_numpy() // 1000
-            new += [(int(a), int(b), int(c), True) for a, b, c in zip(s0, e0, f["requests"])]
-        items = sorted([(s, e, c, False) for s, e, c in zip(starts, ends, counts)] + new)
-        merged = []
-        for s0, e0, c0, fresh in items:
-            if merged and s0 - merged[-1][1] <= gap_us:
-                m = merged[-1]
-                merged[-1] = [m[0], max(m[1], e0), m[2] + c0, m[3] or fresh]
-            else:
-                merged.append([s0, e0, c0, fresh])
+            *columns, version = state.get
+            for client, *session in zip(*columns):
+                clients.setdefault(client, []).append((*session, False))
+        for f in () if state.hasTimedOut else frames:
+            for client, *segment in zip(f["client_ip"], f["start"], f["end"], f["requests"]):
+                clients.setdefault(client, []).append((*segment, True))
         version += 1
-        out = [m for m in merged if m[3]]
-        live = [m for m in merged if m[1] + gap_us > wm]
-        state.update(([m[0] for m in live], [m[1] for m in live], [m[2] for m in live], version))
+        merged = []
+        for client, items in clients.items():
+            last = None
+            for s0, e0, c0, fresh in sorted(items):
+                if last is not None and s0 - last[2] <= gap_us:
+                    last[2:] = max(last[2], e0), last[3] + c0, last[4] or fresh
+                else:
+                    last = [client, s0, e0, c0, fresh]
+                    merged.append(last)
+        watermark = state.getCurrentWatermarkMs() * 1000
+        live = [m for m in merged if m[2] + gap_us > watermark]
+        state.update((*([m[i] for m in live] for i in range(4)), version))
         if live:
-            state.setTimeoutTimestamp(int((max(m[1] for m in live) + gap_us) // 1000) + 1)
+            state.setTimeoutTimestamp((max(m[2] for m in live) + gap_us) // 1000 + 1)
+        out = [m[:4] + [version] for m in merged if m[4]]
         if out:
-            yield pd.DataFrame({
-                "client_ip": [key[0]] * len(out),
-                "session_start": pd.to_datetime([m[0] for m in out], unit="us", utc=True),
-                "session_end": pd.to_datetime([m[1] for m in out], unit="us", utc=True),
-                "requests": [m[2] for m in out], "version": [version] * len(out)})
+            yield pd.DataFrame(out, columns=["client_ip", "session_start", "session_end", "requests", "version"])
     return grow
 
 
@@ -467,7 +464,10 @@ def stream_web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
         # activity that another file of the same batch holds.
         new = (spark.readStream.schema("client_ip STRING, seg_start TIMESTAMP, seg_end TIMESTAMP, requests BIGINT")
                     .option("recursiveFileLookup", "true").parquet(f"{folder}/segments"))
-        sessions = new.withWatermark("seg_end", "7 hours").groupBy("client_ip").applyInPandasWithState(
+        new = new.withWatermark("seg_end", "7 hours").select(
+            state_group("client_ip"), "client_ip", "seg_end", F.unix_micros("seg_start").alias("start"),
+            F.unix_micros("seg_end").alias("end"), "requests")
+        sessions = new.groupBy("state_group").applyInPandasWithState(
             _grow_sessions(gap_s * 1_000_000), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
         run_available(sessions.writeStream.outputMode("update").foreachBatch(BatchLog(f"{folder}/sessions")),
                       f"{folder}/sessions_checkpoint")
@@ -475,8 +475,8 @@ def stream_web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     log = read_log(spark, f"{root}/sessions")
     best = F.max(F.struct("version", "session_end", "requests"))
     rows = log.groupBy("client_ip", "session_start").agg(best.alias("_b")).select(
-        "client_ip", "session_start", F.col("_b.session_end").alias("session_end"),
-        F.col("_b.requests").alias("requests"))
+        "client_ip", F.timestamp_micros("session_start").alias("session_start"),
+        F.timestamp_micros("_b.session_end").alias("session_end"), F.col("_b.requests").alias("requests"))
     return drop_covered(rows, ["client_ip"], "session_start", "session_end").select(
         "client_ip", "session_start", "session_end", "requests")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from stratus.sources.lake import Lake
@@ -44,3 +45,36 @@ def test_waves_hold_every_row_once_in_order(spark, tmp_path):
     landed = [sorted(r.id for r in spark.read.parquet(f"{tmp_path}/landing/wave-{wave:05d}").collect())
               for wave in replay.land_in_waves(rows, f"{tmp_path}/landing", "_file_order", 3)]
     assert [i for wave in landed for i in wave] == list(range(1000))
+
+
+class KeptState:
+    """State of one group between calls, with a watermark that the test sets."""
+
+    def __init__(self):
+        self.get, self.exists, self.hasTimedOut, self.watermark = None, False, False, 0
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def remove(self):
+        self.get, self.exists = None, False
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def setTimeoutTimestamp(self, time):
+        assert time > self.watermark
+
+
+def test_clients_of_one_state_group_keep_their_own_sessions():
+    grow, state = jobs._grow_sessions(gap_us=1_000_000), KeptState()
+
+    def batch(*segments):
+        frame = pd.DataFrame(segments, columns=["client_ip", "start", "end", "requests"])
+        return sorted(tuple(r)[:4] for out in grow((0,), iter([frame]), state) for r in out.itertuples(index=False))
+
+    assert batch(("x", 0, 10, 2), ("y", 5, 5, 1), ("x", 2_000_000, 2_000_000, 1)) == [
+        ("x", 0, 10, 2), ("x", 2_000_000, 2_000_000, 1), ("y", 5, 5, 1)]
+    assert batch(("x", 1_000_000, 1_000_000, 1)) == [("x", 0, 2_000_000, 4)]
+    state.watermark, state.hasTimedOut = 1500, True
+    assert batch() == [] and state.get[0] == ["x"]
