@@ -216,51 +216,60 @@ def state_group(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(STATE_GROUPS)).alias("state_group")
 
 
-ORDER_STATE_SCHEMA = ("order_id LONG, status STRING, created_at TIMESTAMP, paid_at TIMESTAMP, "
-                      "shipped_at TIMESTAMP, cancelled_at TIMESTAMP, events_seen INT, version LONG")
-ORDER_STATE_STORE = ("created_at TIMESTAMP, paid_at TIMESTAMP, shipped_at TIMESTAMP, cancelled_at TIMESTAMP, "
-                     "seen ARRAY<STRING>, version LONG, last_event TIMESTAMP")
+MILESTONES = {"ORDER_CREATED": "created_at", "PAYMENT_COMPLETED": "paid_at",
+              "ORDER_SHIPPED": "shipped_at", "ORDER_CANCELLED": "cancelled_at"}
+# Times are microseconds.  The state holds one entry per order in each of its arrays.
+ORDER_STATE_SCHEMA = ("order_id LONG, status STRING, created_at LONG, paid_at LONG, "
+                      "shipped_at LONG, cancelled_at LONG, events_seen INT, version LONG")
+ORDER_STATE_STORE = ("order_id ARRAY<LONG>, created_at ARRAY<LONG>, paid_at ARRAY<LONG>, shipped_at ARRAY<LONG>, "
+                     "cancelled_at ARRAY<LONG>, seen ARRAY<ARRAY<STRING>>, version ARRAY<LONG>, last_event ARRAY<LONG>")
 
 
-def _track_order():
-    """applyInPandasWithState body: fold an order's new events into its milestones."""
+def _track_orders(idle_us: int):
+    """applyInPandasWithState body: fold new events into the milestones of their orders.
+
+    An order leaves the state once the watermark is ``idle_us`` past its last event.
+    """
+    milestones = dict(MILESTONES)
+
     def track(key, frames, state):
         import pandas as pd
 
-        names = ["created_at", "paid_at", "shipped_at", "cancelled_at"]
-        kinds = {"ORDER_CREATED": "created_at", "PAYMENT_COMPLETED": "paid_at",
-                 "ORDER_SHIPPED": "shipped_at", "ORDER_CANCELLED": "cancelled_at"}
-        if state.hasTimedOut:
-            state.remove()
-            return
+        orders, changed = {}, set()
         if state.exists:
-            s = state.get
-            cur = {n: s[i] for i, n in enumerate(names)}
-            seen, version, last = set(s[4]), s[5], s[6]
-        else:
-            cur, seen, version, last = {n: None for n in names}, set(), 0, None
-        changed = False
-        for pdf in frames:
-            for eid, etype, etime in zip(pdf["event_id"], pdf["event_type"], pdf["event_time"]):
-                if eid in seen:
+            for order_id, *times, seen, version, last in zip(*state.get):
+                orders[order_id] = dict(zip(milestones.values(), times), seen=set(seen), version=version, last=last)
+        for pdf in () if state.hasTimedOut else frames:
+            for order_id, event_id, kind, time in zip(pdf["order_id"], pdf["event_id"], pdf["event_type"], pdf["time"]):
+                order = orders.get(order_id)
+                if order is None:
+                    order = orders[order_id] = dict.fromkeys(milestones.values()) | {"seen": set(), "version": 0, "last": time}
+                if event_id in order["seen"]:
                     continue
-                seen.add(eid)
-                changed = True
-                t = pd.Timestamp(etime).to_pydatetime()
-                col = kinds.get(etype)
-                if col is not None and (cur[col] is None or t < cur[col]):
-                    cur[col] = t
-                last = t if last is None or t > last else last
-        if not changed:
-            return
-        version += 1
-        state.update((cur["created_at"], cur["paid_at"], cur["shipped_at"], cur["cancelled_at"],
-                      sorted(seen), version, last))
-        state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + 72 * 3600 * 1000)
-        status = ("CANCELLED" if cur["cancelled_at"] else "SHIPPED" if cur["shipped_at"] else
-                  "PAID" if cur["paid_at"] else "CREATED" if cur["created_at"] else "UNKNOWN")
-        yield pd.DataFrame([{"order_id": key[0], "status": status, **cur, "events_seen": len(seen),
-                             "version": version}])
+                order["seen"].add(event_id)
+                changed.add(order_id)
+                name = milestones.get(kind)
+                if name is not None and (order[name] is None or time < order[name]):
+                    order[name] = time
+                order["last"] = max(order["last"], time)
+        for order_id in changed:
+            orders[order_id]["version"] += 1
+        watermark = state.getCurrentWatermarkMs() * 1000
+        live = {i: o for i, o in orders.items() if o["last"] + idle_us > watermark}
+        if live:
+            state.update((list(live), *([o[name] for o in live.values()] for name in milestones.values()),
+                          [list(o["seen"]) for o in live.values()], [o["version"] for o in live.values()],
+                          [o["last"] for o in live.values()]))
+            state.setTimeoutTimestamp((max(o["last"] for o in live.values()) + idle_us) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if changed:
+            rows = [orders[i] for i in changed]
+            status = ["CANCELLED" if o["cancelled_at"] is not None else "SHIPPED" if o["shipped_at"] is not None else
+                      "PAID" if o["paid_at"] is not None else "CREATED" if o["created_at"] is not None else "UNKNOWN" for o in rows]
+            yield pd.DataFrame({"order_id": list(changed), "status": status,
+                                **{name: pd.array([o[name] for o in rows], "Int64") for name in milestones.values()},
+                                "events_seen": [len(o["seen"]) for o in rows], "version": [o["version"] for o in rows]})
     return track
 
 
@@ -269,18 +278,17 @@ def stream_order_state(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     def start(stream, root):
-        e = _valid_events(stream).select("order_id", "event_id", "event_type", "event_time")
-        e = e.withWatermark("event_time", "72 hours")
-        out = e.groupBy("order_id").applyInPandasWithState(
-            _track_order(), ORDER_STATE_SCHEMA, ORDER_STATE_STORE, "update", GroupStateTimeout.EventTimeTimeout)
+        e = _valid_events(stream).withWatermark("event_time", "72 hours").select(
+            state_group("order_id"), "order_id", "event_id", "event_type", "event_time", F.unix_micros("event_time").alias("time"))
+        out = e.groupBy("state_group").applyInPandasWithState(
+            _track_orders(72 * 3600 * 1_000_000), ORDER_STATE_SCHEMA, ORDER_STATE_STORE, "update", GroupStateTimeout.EventTimeTimeout)
         run_available(out.writeStream.outputMode("update").foreachBatch(BatchLog(f"{root}/out")),
                       f"{root}/checkpoint")
     root = _replay(spark, base_dir, "order_stream", "arrival_ts", start, job_folder(spark, "stream_order_state"))
     log = read_log(spark, f"{root}/out")
-    best = F.max(F.struct("version", "status", "created_at", "paid_at", "shipped_at", "cancelled_at", "events_seen"))
+    best = F.max(F.struct("version", "status", *MILESTONES.values(), "events_seen"))
     g = log.groupBy("order_id").agg(best.alias("_b"))
-    return g.select("order_id", *[F.col(f"_b.{c}").alias(c) for c in
-                                  ["status", "created_at", "paid_at", "shipped_at", "cancelled_at", "events_seen"]])
+    return g.select("order_id", "_b.status", *[F.timestamp_micros(f"_b.{c}").alias(c) for c in MILESTONES.values()], "_b.events_seen")
 
 
 # ------------------------------------------------------------ request stream

@@ -66,6 +66,23 @@ class KeptState:
         assert time > self.watermark
 
 
+def test_orders_of_one_state_group_are_tracked_in_one_call():
+    track, state = jobs._track_orders(idle_us=1_000_000), KeptState()
+
+    def batch(*events):
+        frame = pd.DataFrame(events, columns=["order_id", "event_id", "event_type", "time"])
+        rows = [r for out in track((0,), iter([frame]), state) for r in out.itertuples(index=False)]
+        return {r.order_id: (r.status, r.events_seen, r.version) for r in rows}
+
+    first = [(1, "a", "ORDER_CREATED", 1000), (2, "b", "ORDER_CREATED", 2000), (1, "a", "ORDER_CREATED", 1000)]
+    assert batch(*first) == {1: ("CREATED", 1, 1), 2: ("CREATED", 1, 1)}
+    assert batch((2, "c", "PAYMENT_COMPLETED", 900_000), first[0]) == {2: ("PAID", 2, 2)}
+    state.watermark, state.hasTimedOut = 1500, True
+    assert batch() == {} and state.get[0] == [2]
+    state.watermark = 2500
+    assert batch() == {} and not state.exists
+
+
 def test_clients_of_one_state_group_keep_their_own_sessions():
     grow, state = jobs._grow_sessions(gap_us=1_000_000), KeptState()
 
