@@ -7,7 +7,8 @@ shares an n-gram.  The similarity join additionally uses prefix filtering
 (Vernica, Carey and Li, SIGMOD 2010): with n-grams ordered rarest first, two
 sets with Jaccard >= t must share one of the first |s| - ceil(t*|s|) + 1 of
 each set, so only those prefix n-grams are joined and common boilerplate
-n-grams never generate candidate pairs.
+n-grams never generate candidate pairs.  It moves 64-bit hashes of the n-grams,
+and only the texts of candidate pairs are compared word by word.
 
 N-gram tables are many times larger than the texts they come from, and Spark
 cannot see that from the input size, so their joins are pinned to sort-merge
@@ -74,44 +75,68 @@ def similar_pairs(df: DataFrame, id_col: str, text_col: str, n: int, num: int, d
     Returns (a, b, common, union).  Texts of the same words are compared once, and
     their pairs are made at the end.
     """
-    words_of = df.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w")).where(F.size("w") >= n)
-    members = words_of.select("id", F.sha2(F.array_join("w", " "), 256).alias("same"))
-    members = members.join(members.groupBy("same").agg(F.min("id").alias("first")), "same").select("id", "first")
-    different = df.join(members.where("id = first").select(F.col("id").alias(id_col)), id_col, "left_semi")
-    g = ngrams(different, id_col, text_col, n)
-    pairs = _similar_sets(g, id_col, num, den)
-    sizes = g.groupBy(F.col(id_col).alias("a")).agg(F.count(F.lit(1)).alias("common"))
-    itself = sizes.select("a", F.col("a").alias("b"), "common", F.col("common").alias("union"))
+    spark, folder = df.sparkSession, new_work_dir(df.sparkSession, "texts")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    # Splitting texts into words is the dearest step, so its results are kept.
+    digest = F.when(F.size("w") >= n, F.unhex(F.sha2(F.array_join("w", " "), 256)))
+    digests = written(df.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w")).select("id", digest.alias("same")), "digests")
+    digests = digests.where(F.col("same").isNotNull())
+    members = written(digests.join(digests.groupBy("same").agg(F.min("id").alias("first")), "same").select("id", "first"), "members")
+    # The words of an id that is there more than once make one set.
+    firsts = members.where("id = first").select(F.col("id").alias(id_col))
+    different = written(df.join(firsts.hint("merge"), id_col, "left_semi").groupBy(F.col(id_col).alias("id"))
+                          .agg(F.collect_set(text_col).alias("texts")), "different")
+    pairs = _similar_sets(different, n, num, den)
+    size = F.size(ngram_set(F.col("texts"), n)).cast("long")
+    copied = members.where("id <> first").select(F.col("first").alias("id")).distinct()
+    itself = different.join(copied.hint("merge"), "id", "left_semi").select(
+        F.col("id").alias("a"), F.col("id").alias("b"), size.alias("common"), size.alias("union"))
     a, b = (members.select(F.col("id").alias(f"id_{side}"), F.col("first").alias(side)) for side in "ab")
     every = pairs.unionByName(itself).join(a, "a").join(b, "b").where("a <> b OR id_a < id_b")
     return every.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), "common", "union")
 
 
-def _similar_sets(g: DataFrame, id_col: str, num: int, den: int) -> DataFrame:
-    """Similar pairs of the n-gram sets in ``g`` (id, ngram)."""
-    freq = g.groupBy("ngram").agg(F.count(F.lit(1)).alias("_df"))
-    g = g.join(freq.hint("merge"), "ngram")
-    size = Window.partitionBy(id_col)
-    order = Window.partitionBy(id_col).orderBy("_df", F.xxhash64("ngram"), "ngram")
-    g = g.withColumn("_size", F.count(F.lit(1)).over(size)).withColumn("_pos", F.row_number().over(order))
+def ngram_set(texts: Column, n: int) -> Column:
+    """The distinct n-grams of some texts, as an array."""
+    grams = F.transform(F.transform(texts, words), lambda w: F.when(F.size(w) >= n, F.transform(
+        F.sequence(F.lit(1), F.size(w) - n + 1), lambda i: F.array_join(F.slice(w, i, n), " "))).otherwise(F.array().cast("array<string>")))
+    return F.array_distinct(F.flatten(grams))
+
+
+def _similar_sets(texts: DataFrame, n: int, num: int, den: int) -> DataFrame:
+    """Similar pairs of the n-gram sets of ``texts`` (id, texts).
+
+    Candidates are found by hashes of the n-grams, of which only those in more than
+    one set go on; the sets of a candidate pair are then compared themselves.
+    """
+    g = texts.select("id", F.transform(ngram_set(F.col("texts"), n), lambda gram: F.xxhash64(gram)).alias("_grams"))
+    g = g.select("id", F.size("_grams").alias("_size"), F.explode("_grams").alias("gram"))
+    g = g.withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where(F.col("_df") > 1)
+    # The n-grams of one set only are the rarest, so they come first in its order.
+    order = Window.partitionBy("id").orderBy("_df", "gram")
+    alone = F.col("_size") - F.count(F.lit(1)).over(Window.partitionBy("id"))
+    g = g.withColumn("_pos", alone + F.row_number().over(order))
     # Prefix length |s| - ceil(t*|s|) + 1 with t = num/den, in integers.
     prefix_len = F.col("_size") - F.floor((F.col("_size") * num + den - 1) / den) + 1
-    pre = g.where(F.col("_pos") <= prefix_len).select(id_col, "ngram", "_size", "_pos")
-    l = pre.select(F.col(id_col).alias("a"), "ngram", F.col("_size").alias("_sa"), F.col("_pos").alias("_pa"))
-    r = pre.select(F.col(id_col).alias("b"), "ngram", F.col("_size").alias("_sb"), F.col("_pos").alias("_pb"))
+    pre = g.where(F.col("_pos") <= prefix_len)
+    l = pre.select(F.col("id").alias("a"), "gram", F.col("_size").alias("_sa"), F.col("_pos").alias("_pa"))
+    r = pre.select(F.col("id").alias("b"), "gram", F.col("_size").alias("_sb"), F.col("_pos").alias("_pb"))
     # Position filter: from their first common n-gram on, two sets share at most what the shorter rest holds.
     most = 1 + F.least(F.col("_sa") - F.col("_pa"), F.col("_sb") - F.col("_pb"))
     # Length filter: |B| * den >= |A| * num and vice versa for Jaccard >= num/den.
-    cand = (l.join(r.hint("merge"), "ngram").where((F.col("a") < F.col("b"))
+    cand = (l.join(r.hint("merge"), "gram").where((F.col("a") < F.col("b"))
                                      & (F.col("_sb") * den >= F.col("_sa") * num)
                                      & (F.col("_sa") * den >= F.col("_sb") * num)
                                      & (most * (num + den) >= (F.col("_sa") + F.col("_sb")) * num))
              .select("a", "b", "_sa", "_sb").distinct())
-    # Exact verification: count common n-grams of each candidate pair by joining on n-grams.
-    ga = g.select(F.col(id_col).alias("a"), "ngram")
-    gb = g.select(F.col(id_col).alias("b"), "ngram")
-    common = (cand.join(ga.hint("merge"), "a").join(gb.hint("merge"), ["b", "ngram"])
-                  .groupBy("a", "b", "_sa", "_sb").agg(F.count(F.lit(1)).alias("common")))
+    # Exact verification: the texts of a pair travel, not their n-grams, which are many times larger.
+    ta, tb = (texts.select(F.col("id").alias(side), F.col("texts").alias(f"_t{side}")) for side in "ab")
+    shared = F.size(F.array_intersect(ngram_set(F.col("_ta"), n), ngram_set(F.col("_tb"), n))).cast("long")
+    common = cand.join(ta.hint("merge"), "a").join(tb.hint("merge"), "b").select("a", "b", "_sa", "_sb", shared.alias("common"))
     union = F.col("_sa") + F.col("_sb") - F.col("common")
     return (common.withColumn("union", union).where(F.col("common") * den >= F.col("union") * num)
                   .select("a", "b", "common", "union"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -136,6 +137,17 @@ def test_similar_pairs_of_many_copies(spark):
     assert found == expected
 
 
+def test_texts_of_similar_pairs_are_not_shuffled_as_ngrams(spark):
+    rnd = random.Random(5)
+    texts = [" ".join(f"w{rnd.randrange(10**6)}" for _ in range(100)) for _ in range(20)]
+    df = spark.createDataFrame(list(enumerate(texts + [t + " end" for t in texts])), "id long, text string")
+    pairs = similar_pairs(df, "id", "text", 5, 4, 5)
+    assert {(r.a, r.b, r.common, r.union) for r in pairs.collect()} == {(i, i + 20, 96, 97) for i in range(20)}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    kinds = re.findall(r"hashpartitioning\(\w*gram#\d+(L?),", plan)
+    assert kinds and all(kinds), "n-grams are shuffled as numbers, not as words"
+
+
 def test_trailing_sums_of_a_hot_key(spark):
     rnd = random.Random(4)
     rows = [(i, k, rnd.randrange(600), rnd.choice([1, 2, None])) for i, k in enumerate(["hot"] * 500 + ["cold"] * 3 + [None] * 9)]
