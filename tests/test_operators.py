@@ -148,6 +148,12 @@ def test_texts_of_similar_pairs_are_not_shuffled_as_ngrams(spark):
     assert kinds and all(kinds), "n-grams are shuffled as numbers, not as words"
 
 
+def test_copies_of_vectors_grow_with_their_number():
+    from stratus.operators.vectors import block_count
+    few, many = (block_count(n, 64, 12, 4096) for n in (50_000, 600_000))
+    assert 45 <= few * (few + 1) / 2 and many <= few + 1
+
+
 def test_trailing_sums_of_a_hot_key(spark):
     rnd = random.Random(4)
     rows = [(i, k, rnd.randrange(600), rnd.choice([1, 2, None])) for i, k in enumerate(["hot"] * 500 + ["cold"] * 3 + [None] * 9)]
