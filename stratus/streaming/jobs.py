@@ -41,7 +41,12 @@ def _replay(spark: SparkSession, base_dir: str, name: str, order: str, start_que
     landing = f"{root}/landing"
     src = table(spark, base_dir, name)
     if order == "_file_order":
-        src = src.withColumn("_file_order", F.monotonically_increasing_id())
+        # Spark reads large files first, so places are taken from the files themselves.
+        src = src.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        files = sorted(r[0] for r in src.select("_file").distinct().collect())
+        places = spark.createDataFrame(list(enumerate(files)), "_place LONG, _file STRING")
+        src = src.join(F.broadcast(places), "_file").withColumn("_file_order", F.col("_place") * F.lit(1 << 33) + F.col("_row"))
+        src = src.drop("_file", "_row", "_place")
     for _ in land_in_waves(src, landing, order, WAVES):
         start_query(file_stream(spark, landing, SCHEMAS[name]), root)
     return root

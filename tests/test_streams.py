@@ -95,3 +95,15 @@ def test_clients_of_one_state_group_keep_their_own_sessions():
     assert batch(("x", 1_000_000, 1_000_000, 1)) == [("x", 0, 2_000_000, 4)]
     state.watermark, state.hasTimedOut = 1500, True
     assert batch() == [] and state.get[0] == ["x"]
+
+
+def test_requests_are_read_in_the_order_of_their_files(spark, sf_small, tmp_path):
+    log = spark.read.parquet(f"{sf_small}/access_log.parquet").orderBy("ts").limit(900).toPandas()
+    (tmp_path / "access_log.parquet").mkdir()
+    for number, rows in enumerate([log[:50], log[50:300], log[300:]]):  # later files are larger
+        spark.createDataFrame(rows, spark.read.parquet(f"{sf_small}/access_log.parquet").schema).coalesce(1).write.parquet(f"{tmp_path}/{number}")
+        next((tmp_path / str(number)).glob("part-*")).rename(tmp_path / "access_log.parquet" / f"{number}.parquet")
+    seen = []
+    jobs._replay(spark, str(tmp_path), "access_log", "_file_order", lambda stream, root: seen.append(
+        spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/landing").agg(F.min("ts")).first()[0]), f"{tmp_path}/run")
+    assert len(seen) == jobs.WAVES and len(set(seen)) == 1, "the earliest requests come first"
