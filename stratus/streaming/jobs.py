stream_web_sessions: work out the new requests of a batch once

Symptom: From the second batch on, every batch looked up the requests of earlier batches twice and joined them twice, once to land the new requests and once more to cut them into sessions.
Evidence: The new requests are cached, but they were written into the same folder that the earlier ones had been read from, and Spark empties a cache whose source folder is written to. Over 1,306,500 requests the join gave 1,950,014 rows in 72 tasks.
Fix: Each batch writes its own folder, partitioned by day, so the cache stays valid. Landed rows keep their batch and day.
Effect: at 1 GB of input CPU 2256 -> 1938 s, shuffle 6.03 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 7.79 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5880 -> 4591 s, shuffle 35.62 -> 28.38 GB, spill 0.00 -> 0.00 GB, read 54.57 -> 44.93 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2370 -> 1912 s, shuffle 5.84 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 7.39 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -382,8 +382,8 @@ def _dedup_batch(root: str, key: str, cols: list[str], time_col: str, after=None
                 raise
             rows_new = rows
         rows_new = rows_new.persist()
-        (rows_new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
+        # Writing to the folder that ``prior`` was read from would empty this cache; the batch's own folder does not.
+        rows_new.write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch_id}")
         if after is not None:
             after(rows_new, batch_id)
         rows_new.unpersist()

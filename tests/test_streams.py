@@ -40,6 +40,25 @@ def test_revenue_table_is_current_after_every_batch(spark, tmp_path):
     assert seen == [[(1, 10)], [(2, 11)], [(2, 11)], [(2, 11)]]
 
 
+def test_new_rows_of_a_batch_are_worked_out_once(spark, tmp_path):
+    found = []
+
+    def after(new_rows, number):
+        # Rows worked out a second time would look for those of earlier batches here.
+        (tmp_path / "rows").rename(tmp_path / "elsewhere")
+        found.append(sorted((r.id or "", r.v) for r in new_rows.collect()))
+        (tmp_path / "elsewhere").rename(tmp_path / "rows")
+
+    land = jobs._dedup_batch(str(tmp_path), "id", ["v", "at"], "at", after=after)
+    for number, rows in enumerate([[("a", 1), ("a", 1), ("b", 1), (None, 1)], [("a", 1), ("c", 2), ("c", 3), (None, 1)], []]):
+        for _ in range(2):  # a batch may be run again
+            land(spark.createDataFrame(rows, "id string, v int").withColumn("at", F.timestamp_seconds(F.lit(0))), number)
+    first, second = [("", 1), ("a", 1), ("b", 1)], [("", 1), ("c", 2), ("c", 3)]
+    assert found == [first, first, second, second, [], []]
+    landed = spark.read.parquet(f"{tmp_path}/rows").groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in landed} == {0: 3, 1: 3}
+
+
 def test_waves_hold_every_row_once_in_order(spark, tmp_path):
     rows = spark.range(1000).withColumn("_file_order", F.monotonically_increasing_id())
     landed = [sorted(r.id for r in spark.read.parquet(f"{tmp_path}/landing/wave-{wave:05d}").collect())
