near_duplicate_documents: make each text's n-gram set once for its hashes

Symptom: Hashing the n-grams was the dearest stage, and all texts were read and shuffled twice: once to compare pairs, and once more to count the n-grams of copied texts.
Evidence: Exploding a column makes Spark filter out empty arrays first. That filter moved below the column and built every n-gram set again. The join with copied texts had other column names than the joins with pairs, so Spark did not see that both need the same shuffle.
Fix: The outer explode adds no such filter; empty sets are dropped after it. All three joins now take the texts in the same form and share one shuffle.
Effect: at 1 GB of input CPU 1716 -> 1222 s, shuffle 7.37 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.82 GB, longest task 53 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 10144 -> 7900 s, shuffle 46.85 -> 40.85 GB, spill 0.00 -> 0.00 GB, read 28.70 -> 23.19 GB, longest task 108 -> 65 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -91,10 +91,11 @@ def similar_pairs(df: DataFrame, id_col: str, text_col: str, n: int, num: int, d
     different = written(df.join(firsts.hint("merge"), id_col, "left_semi").groupBy(F.col(id_col).alias("id"))
                           .agg(F.collect_set(text_col).alias("texts")), "different")
     pairs = _similar_sets(different, n, num, den)
-    size = F.size(ngram_set(F.col("texts"), n)).cast("long")
-    copied = members.where("id <> first").select(F.col("first").alias("id")).distinct()
-    itself = different.join(copied.hint("merge"), "id", "left_semi").select(
-        F.col("id").alias("a"), F.col("id").alias("b"), size.alias("common"), size.alias("union"))
+    size = F.size(ngram_set(F.col("_ta"), n)).cast("long")
+    copied = members.where("id <> first").select(F.col("first").alias("a")).distinct()
+    # An inner join, as a semi join would move below the new column names and shuffle the texts once more.
+    itself = _side(different, "a").join(copied.hint("merge"), "a").select(
+        "a", F.col("a").alias("b"), size.alias("common"), size.alias("union"))
     a, b = (members.select(F.col("id").alias(f"id_{side}"), F.col("first").alias(side)) for side in "ab")
     every = pairs.unionByName(itself).join(a, "a").join(b, "b").where("a <> b OR id_a < id_b")
     return every.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), "common", "union")
@@ -107,6 +108,11 @@ def ngram_set(texts: Column, n: int) -> Column:
     return F.array_distinct(F.flatten(grams))
 
 
+def _side(texts: DataFrame, side: str) -> DataFrame:
+    """The texts as one side of a pair; joins that take them from here share one shuffle of them."""
+    return texts.select(F.col("id").alias(side), F.col("texts").alias(f"_t{side}"))
+
+
 def _similar_sets(texts: DataFrame, n: int, num: int, den: int) -> DataFrame:
     """Similar pairs of the n-gram sets of ``texts`` (id, texts).
 
@@ -114,7 +120,8 @@ def _similar_sets(texts: DataFrame, n: int, num: int, den: int) -> DataFrame:
     one set go on; the sets of a candidate pair are then compared themselves.
     """
     g = texts.select("id", F.transform(ngram_set(F.col("texts"), n), lambda gram: F.xxhash64(gram)).alias("_grams"))
-    g = g.select("id", F.size("_grams").alias("_size"), F.explode("_grams").alias("gram"))
+    # For a plain explode, Spark first filters out empty sets, and would make every set again for that filter.
+    g = g.select("id", F.size("_grams").alias("_size"), F.explode_outer("_grams").alias("gram")).where(F.col("gram").isNotNull())
     g = g.withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where(F.col("_df") > 1)
     # The n-grams of one set only are the rarest, so they come first in its order.
     order = Window.partitionBy("id").orderBy("_df", "gram")
@@ -134,9 +141,9 @@ def _similar_sets(texts: DataFrame, n: int, num: int, den: int) -> DataFrame:
                                      & (most * (num + den) >= (F.col("_sa") + F.col("_sb")) * num))
              .select("a", "b", "_sa", "_sb").distinct())
     # Exact verification: the texts of a pair travel, not their n-grams, which are many times larger.
-    ta, tb = (texts.select(F.col("id").alias(side), F.col("texts").alias(f"_t{side}")) for side in "ab")
     shared = F.size(F.array_intersect(ngram_set(F.col("_ta"), n), ngram_set(F.col("_tb"), n))).cast("long")
-    common = cand.join(ta.hint("merge"), "a").join(tb.hint("merge"), "b").select("a", "b", "_sa", "_sb", shared.alias("common"))
+    common = (cand.join(_side(texts, "a").hint("merge"), "a").join(_side(texts, "b").hint("merge"), "b")
+                  .select("a", "b", "_sa", "_sb", shared.alias("common")))
     union = F.col("_sa") + F.col("_sb") - F.col("common")
     return (common.withColumn("union", union).where(F.col("common") * den >= F.col("union") * num)
                   .select("a", "b", "common", "union"))

@@ -148,6 +148,18 @@ def test_texts_of_similar_pairs_are_not_shuffled_as_ngrams(spark):
     assert kinds and all(kinds), "n-grams are shuffled as numbers, not as words"
 
 
+def test_ngram_sets_and_shuffled_texts_of_similar_pairs_are_made_once(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(0, long), (1, long), (2, long + " end"), (3, "a b c d e f"), (3, "a b c d e f"), (3, "v w x y z"), (4, "one two"), (5, ""), (6, None), (None, long)]
+    pairs = similar_pairs(spark.createDataFrame(rows, "id long, text string"), "id", "text", 5, 4, 5)
+    # The text without an id is paired too, and the pair then names the other text twice.
+    assert sorted(tuple(r) for r in pairs.collect()) == [(0, 1, 56, 56), (0, 2, 56, 57), (1, 2, 56, 57), (2, 2, 56, 57)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    assert not [line for line in plan if " Filter " in line and "regexp_extract_all" in line]
+    # The texts are read to hash their n-grams, and once more for a shuffle that all joins with them share.
+    assert len([line for line in plan if "FileScan" in line and "texts:array" in line]) == 2
+
+
 def test_copies_of_vectors_grow_with_their_number():
     from stratus.operators.vectors import block_count
     few, many = (block_count(n, 64, 12, 4096) for n in (50_000, 600_000))
