@@ -59,6 +59,18 @@ def test_order_record_cut_anywhere_is_invalid(spark):
     assert [r.sequence_number for r in parse_order_events(raw).where("valid").collect()] == [str(len(data))]
 
 
+def test_a_filter_on_order_events_shares_one_parse(spark):
+    good = '{"event_id": "e", "type": "ORDER_CREATED", "order_id": "7", "event_time": "2026-03-01T10:00:00Z"}'
+    # Made up for the test: one good record, then null, empty, cut off, not an object and incomplete ones.
+    data = [good, None, "", good[:-1], f"[{good}]", "null", good.replace('"7"', "null"), good.replace("event_id", "id")]
+    events = parse_order_events(spark.createDataFrame(list(enumerate(data)), "sequence_number int, data string"))
+    fields = {r.sequence_number: (r.event_id, r.event_type, r.order_id, r.valid) for r in events.collect()}
+    kind, nothing = "ORDER_CREATED", (None, None, None, False)
+    assert fields == {**dict.fromkeys(range(1, 6), nothing), 0: ("e", kind, 7, True), 6: ("e", kind, None, False), 7: (None, kind, 7, False)}
+    plan = events.where("valid")._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and "THEN isnotnull(from_json" not in plan, "Spark shares no expression that only a branch of a condition holds"
+
+
 def test_balancer_name_without_cluster(spark):
     names = spark.createDataFrame([("plain",), ("app/main/1",)], "lb_name string")
     assert [r.c for r in names.select(web.lb_cluster().alias("c")).collect()] == [None, "main"]
